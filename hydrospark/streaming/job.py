@@ -1,0 +1,114 @@
+"""What all streaming jobs share: saved progress, and writes that are safe to replay."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from hydrospark.sources import files
+from hydrospark.sources.monthly_table import MonthlyTable, empty_frame, months_in
+
+
+class StreamJob(ABC):
+    """A streaming query together with the folder that holds its tables and its progress.
+
+    After a stop Spark replays the unfinished micro-batch under the same id. `apply` must leave the
+    same tables however far the earlier attempt got, which makes the job exactly-once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder)
+
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Parse and narrow the sources into one stream, without state."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one micro-batch of the prepared stream."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Resume from the saved progress: ``every`` so often, or else until nothing new is left."""
+        trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        return (
+            self.prepare(*streams)
+            .writeStream.foreachBatch(self.apply)
+            .option("checkpointLocation", files.child(self.folder, "progress"))
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Process everything that has arrived since the last run, and return the `result`."""
+        self.start(*streams).awaitTermination()
+        return self.result()
+
+    def table(self, name: str, schema: str, date_column: str) -> MonthlyTable:
+        """One of the job's month-partitioned tables."""
+        return MonthlyTable(self.spark, files.child(self.folder, name), schema, date_column)
+
+    def store(self, rows: DataFrame, name: str) -> None:
+        """Replace a small table that is derived entirely from the job's other tables."""
+        rows.write.mode("overwrite").parquet(files.child(self.folder, name))
+
+    def set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Add a batch's rows to a side table; a replay replaces them."""
+        self.store(rows, files.child(name, f"batch_id={batch_id}"))
+
+    def stored(self, name: str, schema: str) -> DataFrame:
+        """A table written by `store` or `set_aside`, which is empty before the first batch."""
+        path = files.child(self.folder, name)
+        if not files.exists(self.spark, path):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame while a batch uses it more than once. Lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def accumulate(
+    table: MonthlyTable,
+    partial: DataFrame,
+    keys: Sequence[str],
+    merged: Mapping[str, Column],
+    batch_id: int,
+) -> list[int]:
+    """Fold a batch's partial aggregates into a table, once, and return the months touched."""
+
+    def fold(stored: DataFrame) -> DataFrame:
+        both = stored.select(*partial.columns).unionByName(partial)
+        return both.groupBy(*keys).agg(*(total.alias(name) for name, total in merged.items()))
+
+    with cached(partial):
+        months = months_in(partial, table.date_column)
+        table.update(months, fold, batch_id)
+    return months
+
+
+def append_unseen(table: MonthlyTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key the table does not hold yet. Two nulls are equal.
+
+    ``rows`` must be `cached` and have one row per key. Spark then knows its true size, and if it is
+    small filters the stored months against it where they lie instead of shuffling them.
+    """
+    if months := months_in(rows, table.date_column):
+        stored = table.read(months).select(*(F.col(key).alias(f"seen_{key}") for key in keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"seen_{key}")) for key in keys]
+        table.append(rows.join(stored.join(rows, same_key, "semi"), same_key, "left_anti"))
