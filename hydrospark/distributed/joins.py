@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hydrospark.distributed.execution import materialize
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_GROUP_ROWS = 20_000
+MAX_GROUP_ROWS = 50_000
 MEMBERS_PER_SLICE = 32
 
 
@@ -50,24 +50,48 @@ def fan_out(
     return salted.hint("merge").join(copied, [key, "_slice"]).drop("_slice")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow frame marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
+def compute_now(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a frame of narrow rows that is expected to be small, and cut its lineage.
+
+    Up to ``max_rows`` rows are held in memory. If there are more, all go to the shared folder.
+    """
+    if df.isLocal():
+        return df
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+        return materialize(df)
+    return df.sparkSession.createDataFrame(head, df.schema)
+
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast if `compute_now` finds it small, and shuffled otherwise."""
+    computed = compute_now(df, max_rows)
+    return F.broadcast(computed) if computed.isLocal() else computed
+
+
+def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join in which two null keys are equal."""
+    renamed = listed.select(*(F.col(key).alias(f"_listed_{key}") for key in keys))
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
 
-def split_by_size(
-    df: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit in one task from those that must stay spread out.
 
-    Returns the rows of groups with at most ``max_rows`` rows, and those of all other groups, or
-    ``None`` if there is no other.
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Callable[[DataFrame], DataFrame],
+    spread_out: Callable[[DataFrame], DataFrame],
+    max_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Give each group to the method that suits its size, and put the results together.
+
+    The groups are counted first, which reads only the keys. Those with at most ``max_rows`` rows go
+    to ``in_one_task``, which may gather them. The others, if any, go to ``spread_out``.
     """
-    rows = materialize(df)
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-    if large.count() == 0:
-        return rows, None
-    return lookup(rows, large, keys, "left_anti"), materialize(lookup(rows, large, keys, "semi"))
+    sizes = df.groupBy(*keys).count()
+    large = compute_now(sizes.where(F.col("count") > max_rows).select(*keys))
+    if large.isEmpty():
+        return in_one_task(df)
+    large = broadcast_if_small(large)
+    return in_one_task(filter_by_keys(df, large, keys, "anti")).unionByName(
+        spread_out(filter_by_keys(df, large, keys, "semi"))
+    )

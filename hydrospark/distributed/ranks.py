@@ -7,7 +7,7 @@ Each band is sorted on its own, and only one row per band meets the rest of its
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +30,13 @@ def running_counts(
     result adds ``w_below``, its sum over the group's smaller values, and ``w_total``.
     """
     banded = counts.withColumn("_band", _band(F.col("value")))
-    group = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    up_to_band = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bands = banded.groupBy(*keys, "_band").agg(*(F.sum(w).alias(w) for w in weights))
     # One opening row per band, without a value, carries in what the lower bands hold.
-    openings = (
-        banded.groupBy(*keys, "_band")
-        .agg(*(F.sum(w).alias(w) for w in weights))
-        .select(
-            *keys,
-            "_band",
-            *((F.sum(w).over(up_to_band) - F.col(w)).alias(w) for w in weights),
-            *(F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights),
-        )
+    openings = _accumulate(bands, keys, "_band", weights).select(
+        *keys,
+        "_band",
+        *(F.col(f"{w}_below").alias(w) for w in weights),
+        *(f"{w}_total" for w in weights),
     )
     up_to_value = (
         Window.partitionBy(*keys, "_band")
@@ -59,34 +53,44 @@ def running_counts(
     )
 
 
-def quantiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles of `value_counts`, one column per named share.
+def running_counts_in_one_task(
+    counts: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("n",)
+) -> DataFrame:
+    """`running_counts` by a single window, for groups that are known to be small."""
+    return _accumulate(counts, keys, "value", weights)
+
 
-    A quantile lies at ``share * (n - 1)`` among the sorted values, counted from 0, and is
-    interpolated linearly between its two neighbours.
+def value_at(spot: Column) -> Column:
+    """An aggregate over `running_counts`: the value at a sorted position, counted from 0.
+
+    A fractional position is interpolated linearly between its two neighbours.
     """
-    return (
-        running_counts(counts, keys)
-        .groupBy(*keys)
-        .agg(*(_quantile(share).alias(name) for name, share in shares.items()))
-    )
+    lower = F.max(F.when(F.col("n_below") <= F.floor(spot), F.col("value")))
+    upper = F.max(F.when(F.col("n_below") <= F.ceil(spot), F.col("value")))
+    return interpolate(lower, upper, F.max(spot % 1))
 
 
-def centred_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rank`` of each counted value minus its group's mean rank; ties share their mean."""
-    rank = F.col("n_below") + (F.col("n") - F.col("n_total")) / 2
-    return running_counts(counts, keys).select(*keys, "value", rank.alias("rank"))
+def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
+    """The point a fraction of the way from one value to another; exact if they are equal."""
+    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
+
+
+def centred_rank() -> Column:
+    """In `running_counts`, a value's rank minus its group's mean rank; ties share their mean."""
+    return F.col("n_below") + (F.col("n") - F.col("n_total")) / 2
+
+
+def _accumulate(
+    df: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = {f"{w}_below": F.sum(w).over(so_far) - F.col(w) for w in weights}
+    return df.withColumns(below | {f"{w}_total": F.sum(w).over(whole) for w in weights})
 
 
 def _band(value: Column) -> Column:
     """A number that never decreases with the value and changes every 0.07 %, in any unit."""
     magnitude = F.rint((F.log2(F.abs(value)) + _OCTAVES_BELOW_ONE) * _BANDS_PER_OCTAVE)
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
-
-
-def _quantile(share: float) -> Column:
-    spot = (F.col("n_total") - 1) * share
-    lower = F.max(F.when(F.col("n_below") <= F.floor(spot), F.col("value")))
-    upper = F.max(F.when(F.col("n_below") <= F.ceil(spot), F.col("value")))
-    fraction = F.max(spot - F.floor(spot))
-    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)

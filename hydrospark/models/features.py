@@ -12,6 +12,7 @@ from hydrospark.operators.cleaning import timed
 from hydrospark.operators.rainfall import with_day
 from hydrospark.schemas import DAILY_MM, DAY, DEPTH, READING_TIME, STATION, STATION_DAY
 
+SEASON_FEATURES = ("season_sin", "season_cos")
 RAIN_FEATURES = (
     "wet_today",
     "rain_today",
@@ -21,8 +22,7 @@ RAIN_FEATURES = (
     "rain_yesterday",
     "rain_two_days_ago",
     "wet_share_of_month",
-    "season_sin",
-    "season_cos",
+    *SEASON_FEATURES,
 )
 
 # Greater daily totals are gauge faults, and must not dominate a fit.

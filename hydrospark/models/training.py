@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
+from hydrospark.models.features import SEASON_FEATURES
 from hydrospark.sources import files
 
 logger = logging.getLogger(__name__)
 
 _RIDGE = 1e-4
+_TOLERANCE = 1e-3
 _AUC_DECIMALS = 4
 
 
@@ -49,7 +51,7 @@ class GroupedModel:
         level = self._level(F.col("label_sum") - F.col("label"), F.col("label_count") - 1, mean)
         examples = training.join(levels, self.group).select("label", self._vector(level))
         if self.logistic:
-            estimator = LogisticRegression(family="binomial", regParam=_RIDGE)
+            estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE)
         else:
             estimator = LinearRegression(solver="normal", regParam=_RIDGE)
         estimator.fit(examples).save(self.path("regression"))
@@ -64,7 +66,8 @@ class GroupedModel:
             guess = F.lit(0.5 if self.logistic else 0.0)
             return cases.withColumns({"prediction": guess, "baseline": guess})
         level = self._level(F.zeroifnull("label_sum"), F.zeroifnull("label_count"), mean)
-        examples = cases.join(levels, self.group, "left").select(*cases.columns, self._vector(level))
+        with_levels = cases.join(levels, self.group, "left")
+        examples = with_levels.select(*cases.columns, self._vector(level))
         if self.logistic:
             model = LogisticRegressionModel.load(self.path("regression"))
             prediction = vector_to_array(F.col("probability"))[1]
@@ -101,7 +104,11 @@ def train_and_score(model: GroupedModel, cases: DataFrame, day: str, split: date
     """
     spark = cases.sparkSession
     cases = materialize(cases)
-    model.fit(cases.where((F.col(day) < split) & F.col("label").isNotNull()))
+    training = cases.where((F.col(day) < split) & F.col("label").isNotNull())
+    if training.select(F.month(day)).distinct().count() < 12:
+        # A yearly cycle fitted to part of a year swings wildly in the rest of it.
+        training = training.withColumns(dict.fromkeys(SEASON_FEATURES, F.lit(0.0)))
+    model.fit(training)
     scored = model.predict(cases.where(F.col(day) >= split)).drop(*model.features)
     scored.write.parquet(model.path("predictions"))
     scored = spark.read.schema(scored.schema).parquet(model.path("predictions"))

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize, ship_with_tasks
-from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small, split_by_size
-from hydrospark.distributed.ranks import value_counts
-from hydrospark.operators.fields import long_form
-from hydrospark.operators.outliers import FENCE_DECIMALS, FENCE_DISTANCE, fences
+from hydrospark.distributed.joins import (
+    MAX_GROUP_ROWS,
+    broadcast_if_small,
+    by_group_size,
+    compute_now,
+)
+from hydrospark.distributed.ranks import value_at
+from hydrospark.operators.distributions import ranked_values, sorted_values
+from hydrospark.operators.outliers import FENCE_DECIMALS, FENCE_DISTANCE, fence_bounds
 from hydrospark.schemas import SITE
 
 ship_with_tasks(__name__)
@@ -28,79 +35,89 @@ _RESULT = {
 }
 
 
-def baseline_ranges(samples: DataFrame, max_values: int = MAX_GROUP_ROWS) -> DataFrame:
+def baseline_ranges(samples: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The range that remains once repeated quartile fences remove nothing more.
 
-    A series of at most ``max_values`` distinct values is trimmed to the end inside one task.
-    Longer ones stay spread over the cluster and take one Spark pass per trimming.
+    A site with at most ``max_rows`` samples is trimmed to the end inside one task.
     """
-    counts = value_counts(long_form(samples, [SITE]), _SERIES)
-    short, long = split_by_size(counts, _SERIES, max_values)
+    return by_group_size(samples, [SITE], _trim_in_one_task, _trim_spread_out, max_rows)
+
+
+def _trim_in_one_task(samples: DataFrame) -> DataFrame:
     trim = F.pandas_udf(_trim_each, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
-    ranges = (
-        short.groupBy(*_SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "n"))).alias("counts"))
-        .select(*_SERIES, trim("counts.value", "counts.n").alias("range"))
-        .select(*_SERIES, "range.*")
-    )
-    return ranges if long is None else ranges.unionByName(_trim_spread_out(long))
-
-
-def _trim_spread_out(counts: DataFrame) -> DataFrame:
-    remains = F.col("removed_in").isNull()
-    counts = counts.withColumn("removed_in", F.lit(None).cast("int"))
-    unsettled, trimming = counts, 0
-    while True:
-        trimming += 1
-        bounds = broadcast_if_small(materialize(fences(unsettled.drop("removed_in"), _SERIES)))
-        outside = ~F.col("value").between(F.col("low_fence"), F.col("high_fence"))
-        counts = materialize(
-            counts.join(bounds, _SERIES, "left")
-            .withColumn("removed_in", F.coalesce("removed_in", F.when(outside, trimming)))
-            .select(*counts.columns)
+    trimmed = sorted_values(samples, [SITE]).withColumn("range", trim("values"))
+    return trimmed.select(*_SERIES, "range.*")
+
+
+def _trim_spread_out(samples: DataFrame) -> DataFrame:
+    """Trim large sites without moving their values again once they are ranked.
+
+    What remains of a series is always one stretch of sorted positions. Each trimming reads the
+    quartiles of that stretch, and then the new stretch between their fences.
+    """
+    ranked = materialize(ranked_values(samples, [SITE]))
+    value = F.col("value")
+    remains = value.between(F.col("baseline_min"), F.col("baseline_max"))
+
+    def stretch(inside: Column) -> list[Column]:
+        kept = F.sum(F.when(inside, F.col("n")).otherwise(0))
+        return [
+            F.min(F.when(inside, value)).alias("baseline_min"),
+            F.max(F.when(inside, value)).alias("baseline_max"),
+            kept.alias("kept"),
+            (F.max("n_total") - kept).alias("removed"),
+            F.min(F.when(inside, F.col("n_below"))).alias("first"),
+        ]
+
+    quartiles = (value_at(F.col("first") + (F.col("kept") - 1) * share) for share in (0.25, 0.75))
+    bounds = [bound.alias(name) for name, bound in fence_bounds(*quartiles).items()]
+    inside = value.between(F.col("low_fence"), F.col("high_fence"))
+    shrank = F.bool_or(~inside)
+
+    unsettled = ranked.groupBy(*_SERIES).agg(*stretch(F.lit(True)), F.lit(0).alias("rounds"))
+    settled = []
+    while not (unsettled := compute_now(unsettled)).isEmpty():
+        remaining = ranked.join(broadcast_if_small(unsettled), _SERIES).where(remains)
+        fences = broadcast_if_small(remaining.groupBy(*_SERIES).agg(*bounds))
+        trimmed = compute_now(
+            remaining.join(fences, _SERIES)
+            .groupBy(*_SERIES)
+            .agg(
+                *stretch(inside),
+                (F.max("rounds") + shrank.cast("int")).alias("rounds"),
+                (shrank & F.bool_or(inside)).alias("again"),
+            )
         )
-        trimmed = counts.where(F.col("removed_in") == trimming).select(*_SERIES).distinct()
-        if trimmed.isEmpty():
-            break
-        unsettled = counts.where(remains).join(broadcast_if_small(trimmed), _SERIES, "semi")
-    return counts.groupBy(*_SERIES).agg(
-        F.min(F.when(remains, F.col("value"))).alias("baseline_min"),
-        F.max(F.when(remains, F.col("value"))).alias("baseline_max"),
-        F.sum(F.when(remains, F.col("n")).otherwise(0)).alias("kept"),
-        F.sum(F.when(remains, 0).otherwise(F.col("n"))).alias("removed"),
-        F.zeroifnull(F.max("removed_in")).alias("rounds"),
-    )
-
-
-def _trim_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_trim, values, counts), columns=list(_RESULT))
-
-
-def _trim(values: np.ndarray, counts: np.ndarray) -> tuple:
-    """Trim sorted, counted values. What remains is always one stretch of sorted positions."""
-    ends = counts.cumsum()
-    starts = np.r_[0, ends]
-    first, stop, trimmings = 0, ends[-1], 0
-    while first < stop:
-        spots = first + np.array([0.25, 0.75]) * (stop - first - 1)
-        below = values[ends.searchsorted(np.floor(spots), "right")]
-        above = values[ends.searchsorted(np.ceil(spots), "right")]
-        lower, upper = below + spots % 1 * (above - below)
+        settled.append(trimmed.where(~F.col("again")).select(*_SERIES, *_RESULT))
+        unsettled = trimmed.where("again").drop("again")
+    return reduce(DataFrame.unionByName, settled or [unsettled.select(*_SERIES, *_RESULT)])
+
+
+def _trim_each(values: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_trim, values), columns=list(_RESULT))
+
+
+def _trim(values: np.ndarray) -> tuple:
+    kept, trimmings = values, 0
+    while len(kept):
+        lower, upper = _quantile(kept, 0.25), _quantile(kept, 0.75)
         reach = FENCE_DISTANCE * (upper - lower)
-        inside = (
-            max(first, starts[values.searchsorted(_round(lower - reach), "left")]),
-            min(stop, starts[values.searchsorted(_round(upper + reach), "right")]),
-        )
-        if inside == (first, stop):
-            least, greatest = values[ends.searchsorted([first, stop - 1], "right")]
-            return least, greatest, stop - first, ends[-1] - (stop - first), trimmings
-        (first, stop), trimmings = inside, trimmings + 1
-    return None, None, 0, ends[-1], trimmings
+        first = kept.searchsorted(_round(lower - reach), "left")
+        stop = kept.searchsorted(_round(upper + reach), "right")
+        if stop - first == len(kept):
+            return kept[0], kept[-1], len(kept), len(values) - len(kept), trimmings
+        kept, trimmings = kept[first:stop], trimmings + 1
+    return None, None, 0, len(values), trimmings
+
+
+def _quantile(values: np.ndarray, share: float) -> float:
+    spot = (len(values) - 1) * share
+    lower, upper = values.item(math.floor(spot)), values.item(math.ceil(spot))
+    return lower if lower == upper else (1 - spot % 1) * lower + spot % 1 * upper
 
 
 def _round(fence: float) -> float:
-    """Round half away from zero, as Spark does."""
-    scale = 10.0**FENCE_DECIMALS
-    if not abs(fence) * scale < 2**52:
+    """Round as Spark does: the shortest decimal form of the double, half away from zero."""
+    if not abs(fence) < 2**52:
         return fence
-    return math.copysign(math.floor(abs(fence) * scale + 0.5) / scale, fence)
+    return float(Decimal(repr(fence)).quantize(Decimal(10) ** -FENCE_DECIMALS, ROUND_HALF_UP))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize, ship_with_tasks
-from hydrospark.distributed.joins import MAX_GROUP_ROWS
+from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small
 from hydrospark.operators.fields import per_field
 from hydrospark.schemas import DRY, MEASURES, RAINY, SITE, WEATHER
 
@@ -40,7 +40,7 @@ def wet_dry_bootstrap(
     result depends on the seed but not on the partitioning.
     """
     effects = materialize(site_effects(samples))
-    # Both broadcasts below have one row per measure.
+    # One row per measure, and so safe to broadcast.
     totals = effects.groupBy("parameter").agg(
         F.count("*").alias("sites"), F.avg("effect").alias("mean_effect")
     )
@@ -56,7 +56,8 @@ def wet_dry_bootstrap(
 
     @F.pandas_udf("array<double>")
     def partial_sums(values: pd.Series, index: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([_resample(*block, resamples, seed) for block in zip(values, index, sizes)])
+        blocks = zip(values, index, sizes)
+        return pd.Series([_resample(*block, resamples, seed) for block in blocks])
 
     sums = partial_sums(
         "members.effect", F.array_position("layout.block", F.col("block")) - 1, "layout.count"
@@ -65,7 +66,7 @@ def wet_dry_bootstrap(
     return (
         members.groupBy(*totals.columns, "block")
         .agg(F.sort_array(F.collect_list(F.struct(SITE, "effect"))).alias("members"))
-        .join(F.broadcast(layout), "parameter")
+        .join(broadcast_if_small(layout), "parameter")
         .select(*totals.columns, F.posexplode(sums).alias("resample", "sum"))
         .groupBy(*totals.columns, "resample")
         .agg(F.sum("sum").alias("sum"))
@@ -90,4 +91,7 @@ def _resample(
             return np.array([values[random.integers(len(values), size=n)].sum() for n in draws])
         middle = (first + stop) // 2
         left = random.binomial(draws, sizes[first:middle].sum() / sizes[first:stop].sum())
-        first, stop, draws = (first, middle, left) if index < middle else (middle, stop, draws - left)
+        if index < middle:
+            stop, draws = middle, left
+        else:
+            first, draws = middle, draws - left

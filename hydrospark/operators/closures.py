@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.joins import lookup
-from hydrospark.functions.clock import month_number
+from hydrospark.functions.clock import hours_between, month_number
+from hydrospark.operators.corrections import mark_listed
 from hydrospark.operators.fields import as_rows
 from hydrospark.operators.intensity import trailing_rain
 from hydrospark.operators.rainfall import dated
@@ -26,6 +27,7 @@ from hydrospark.schemas import (
 )
 
 ALERT_THRESHOLDS_MM = (5, 10, 20, 30, 50)
+TURBIDITY_BANDS_NTU = (0, 5, 10, 25, 50, 100, 250)
 
 _PERIOD = [SITE, "first_day", "last_day"]
 
@@ -41,6 +43,44 @@ def distinct_closures(announcements: DataFrame) -> DataFrame:
     return announcements.groupBy(SITE, "closed_at").agg(F.max(plausible).alias("reopened_at"))
 
 
+def supply_outages(announcements: DataFrame) -> DataFrame:
+    """The periods in which a site had no supply: closures that overlap or touch, merged.
+
+    A closure without a reopening joins an outage that it falls in. Otherwise it stands alone, and
+    its end and length are unknown.
+    """
+    closures = _with_earlier_max(distinct_closures(announcements), "reopened_at", "shut_until")
+    opening = F.when(F.col("closed_at") <= F.col("shut_until"), None).otherwise(F.col("closed_at"))
+    return (
+        _with_earlier_max(closures.withColumn("opening", opening), "opening", "last_opening")
+        .groupBy(SITE, F.coalesce("opening", "last_opening").alias("closed_at"))
+        .agg(F.max("reopened_at").alias("reopened_at"), F.count("*").alias("closures"))
+        .withColumn("hours", hours_between("closed_at", "reopened_at"))
+    )
+
+
+def closure_rate_by_turbidity(
+    announcements: DataFrame, samples: DataFrame, bands: Sequence[int] = TURBIDITY_BANDS_NTU
+) -> DataFrame:
+    """How often the supply was shut on the day of a visit, by the turbidity measured on it.
+
+    Each band runs from its ``from_ntu`` to the next. A visit counts once, at its highest value.
+    """
+    closing_days = announcements.select(SITE, F.col("closed_at").cast("date").alias(SAMPLE_DATE))
+    visits = (
+        samples.where(F.col(SAMPLE_DATE).isNotNull() & (F.col(TURBIDITY) >= min(bands)))
+        .groupBy(*VISIT)
+        .agg(F.max(TURBIDITY).alias(TURBIDITY))
+    )
+    band = F.array_max(F.filter(F.lit(list(bands)), lambda start: start <= F.col(TURBIDITY)))
+    return (
+        mark_listed(visits, closing_days, "closed")
+        .groupBy(band.alias("from_ntu"))
+        .agg(F.count("*").alias("visits"), F.count_if("closed").alias("closed_visits"))
+        .withColumn("closure_rate", F.col("closed_visits") / F.col("visits"))
+    )
+
+
 def closure_rain_context(
     announcements: DataFrame,
     sites: DataFrame,
@@ -118,6 +158,24 @@ def threshold_backtest(
     return cases.agg(as_rows(map(outcomes, thresholds)))
 
 
+def _with_earlier_max(closures: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` of the site's earlier closures, sorting only one day at a time."""
+
+    def before(keys: Sequence[str], order: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    by_day = closures.withColumn(DAY, F.col("closed_at").cast("date"))
+    earlier_days = (
+        by_day.groupBy(SITE, DAY)
+        .agg(F.max(value).alias(value))
+        .select(SITE, DAY, before([SITE], DAY).alias(name))
+    )
+    return by_day.join(earlier_days, [SITE, DAY]).withColumn(
+        name, F.greatest(name, before([SITE, DAY], "closed_at"))
+    )
+
+
 def _peak_turbidity(closures: DataFrame, samples: DataFrame) -> DataFrame:
     """The highest turbidity of each distinct site and period.
 

@@ -1,29 +1,88 @@
-"""The network-wide distribution of each parameter."""
+"""Quantiles of the parameters: exact within sites, estimated across the network."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.operators.fields import long_form
-from hydrospark.schemas import DRY, RAINY, WEATHER
+from hydrospark.distributed import ranks
+from hydrospark.distributed.joins import MAX_GROUP_ROWS, by_group_size
+from hydrospark.operators.fields import long_form, per_field
+from hydrospark.schemas import DRY, MEASURES, RAINY, WEATHER
 
 _SHARES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
+def sorted_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = MEASURES) -> DataFrame:
+    """The sorted non-null ``values`` of each small group and ``parameter`` that has any."""
+
+    def gathered(name: str) -> dict[str, Column]:
+        return {"values": F.collect_list(name)}
+
+    return (
+        per_field(df, keys, cols, gathered, "parameter")
+        .where(F.size("values") > 0)
+        .withColumn("values", F.sort_array("values"))
+    )
+
+
+def ranked_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = MEASURES) -> DataFrame:
+    """The `running_counts` of each group and ``parameter``, however large."""
+    series = [*keys, "parameter"]
+    return ranks.running_counts(ranks.value_counts(long_form(df, keys, cols), series), series)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    max_rows: int = MAX_GROUP_ROWS,
+    **shares: float,
+) -> DataFrame:
+    """One row per group and ``parameter`` with a value, and a column for each named share.
+
+    A quantile lies at ``share * (n - 1)`` among the sorted values, counted from 0, and is
+    interpolated linearly between its two neighbours.
+    """
+
+    def pick(share: float) -> Column:
+        spot = (F.size("values") - 1) * share
+        lower, upper = (F.get("values", near(spot).cast("int")) for near in (F.floor, F.ceil))
+        return ranks.interpolate(lower, upper, spot % 1)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        picked = (pick(share).alias(name) for name, share in shares.items())
+        return sorted_values(rows, keys, cols).select(*keys, "parameter", *picked)
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        last = F.col("n_total") - 1
+        picked = (ranks.value_at(last * share).alias(name) for name, share in shares.items())
+        return ranked_values(rows, keys, cols).groupBy(*keys, "parameter").agg(*picked)
+
+    return by_group_size(df, keys, in_one_task, spread_out, max_rows)
+
+
 def parameter_quantiles(samples: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Estimated quantiles of each parameter in dry weather, in rain and over ``all`` samples.
 
     Each task sends one mergeable sketch per group, whose rank error is ``1 / accuracy``.
     """
     label = F.when(F.col(WEATHER).isin(DRY, RAINY), F.col(WEATHER))
-    groups = F.explode(F.array_compact(F.array(label, F.lit("all"))))
-    estimates = F.percentile_approx("value", list(_SHARES.values()), accuracy)
+    grouped = samples.withColumn("weather", F.explode(F.array(label, F.lit("all"))))
+
+    def sketch(name: str) -> dict[str, Column]:
+        estimates = F.percentile_approx(name, list(_SHARES.values()), accuracy)
+        return {"measured": F.count(name), "estimates": estimates}
+
     return (
-        long_form(samples.withColumn("weather", groups), ["weather"])
-        .groupBy("parameter", "weather")
-        .agg(
-            F.count("*").alias("measured"),
-            *(estimates[index].alias(name) for index, name in enumerate(_SHARES)),
+        per_field(grouped.dropna(subset="weather"), ["weather"], MEASURES, sketch, "parameter")
+        .where(F.col("measured") > 0)
+        .select(
+            "parameter",
+            "weather",
+            "measured",
+            *(F.col("estimates")[index].alias(name) for index, name in enumerate(_SHARES)),
         )
     )

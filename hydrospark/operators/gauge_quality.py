@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.joins import lookup
+from hydrospark.functions.rain import exact_total
 from hydrospark.operators.cleaning import timed
 from hydrospark.operators.rainfall import dated, with_day
 from hydrospark.operators.sample_quality import duplicate_keys
-from hydrospark.schemas import ADEQUATE, COVERAGE, DAY, DEPTH, LOW, READING_TIME, STATION
+from hydrospark.schemas import ADEQUATE, COVERAGE, DAILY_MM, DAY, DEPTH, LOW, READING_TIME, STATION
 
 # 2^14 registers give a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -71,6 +72,74 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def suspect_days(
+    daily: DataFrame,
+    gauges: DataFrame,
+    spike_mm: float = 50.0,
+    spike_ratio: float = 10.0,
+    soaking_mm: float = 10.0,
+    min_peers: int = 2,
+) -> DataFrame:
+    """Daily totals that the other well-covered gauges of the municipality contradict.
+
+    A ``spike`` is at least ``spike_mm`` and ``spike_ratio`` times the mean of those peers. A gauge
+    looks ``blocked`` if it caught nothing while every peer caught at least ``soaking_mm``. Peers
+    are the day's aggregate minus the gauge itself, so gauges are never compared in pairs.
+    """
+    area_day = ["municipality", DAY]
+    total, soaked = exact_total(DAILY_MM), F.col(DAILY_MM) >= soaking_mm
+    days = (
+        dated(daily)
+        .where((F.col(COVERAGE) == ADEQUATE) & F.col(DAILY_MM).isNotNull())
+        .join(gauges.select(STATION, "municipality").dropna(), STATION)
+    )
+    areas = days.groupBy(*area_day).agg(
+        (F.count("*") - 1).alias("peers"),
+        F.sum(total).alias("area_mm"),
+        F.count_if(soaked).alias("soaked"),
+    )
+    peers, peer_mm = F.col("peers"), (F.col("area_mm") - total).cast("double")
+    towers = (total * peers).cast("double") >= spike_ratio * peer_mm
+    finding = F.when((total >= spike_mm) & towers, "spike").when(
+        (total <= 0) & (F.col("soaked") == peers), "blocked"
+    )
+    return (
+        lookup(days, areas.where(peers >= min_peers), area_day, "inner")
+        .withColumns({"peer_mean_mm": F.try_divide(peer_mm, peers), "finding": finding})
+        .dropna(subset="finding")
+        .select(STATION, DAY, DAILY_MM, "municipality", "peers", "peer_mean_mm", "finding")
+    )
+
+
+def unlisted_names(gauge_lines: DataFrame, sheets: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Station names in use that the register lacks, with the rows each costs its real station.
+
+    Everything else matches names exactly, so a stray capital splits a gauge's series or leaves a
+    sample without rain. ``registered_name`` is the one listed name that differs only in case,
+    accents or spacing, and null if there is none or several.
+    """
+    uses = gauge_lines.select(STATION, F.lit(True).alias("is_reading")).union(
+        sheets.select(STATION, F.lit(False))
+    )
+    spelling = F.collate(F.trim(F.regexp_replace(STATION, r"\s+", " ")), "UNICODE_CI_AI")
+    register = gauges.groupBy(spelling.alias("spelling")).agg(
+        F.when(F.count("*") == 1, F.min(STATION)).alias("registered_name")
+    )
+    return (
+        uses.where(F.col(STATION) != "")
+        .groupBy(STATION)
+        .agg(
+            F.count_if("is_reading").alias("readings"),
+            F.count_if(~F.col("is_reading")).alias("samples"),
+        )
+        .withColumn("spelling", spelling)
+        .join(register, "spelling", "left")
+        .join(gauges.select(STATION, F.lit(True).alias("listed")), STATION, "left")
+        .where(F.col("listed").isNull())
+        .select(STATION, "readings", "samples", "registered_name")
+    )
+
+
 def network_size(readings: DataFrame) -> DataFrame:
     """Estimated distinct stations, station-days and readings per month, and overall (null month).
 

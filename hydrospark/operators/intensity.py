@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.clock import interval, slot_number, slot_start
 from hydrospark.operators.cleaning import timed
+from hydrospark.operators.fields import as_rows
 from hydrospark.operators.rainfall import with_day
 from hydrospark.schemas import DEPTH, READING_TIME, STATION, STATION_DAY
 
@@ -138,18 +139,27 @@ def trailing_rain(readings: DataFrame, moments: DataFrame, span: timedelta) -> D
 def sliding_totals(depths: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
     """Rain in windows of one length that start at every multiple of ``step`` on the clock.
 
-    Readings are summed per step first, so only those sums are copied to the windows they share.
+    The windows that start in one slot of that length are summed side by side, so a reading is
+    copied to two slots rather than to each of its windows.
     """
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
-    first_window = F.col("step") - (length // step - 1)
+    steps = length // step
+    own_slot = F.floor(F.col("step") / steps)
+
+    def window(first: int) -> dict[str, Column]:
+        depth = F.when(F.col("offset").between(first, first + steps - 1), F.col(DEPTH))
+        return {"first": F.lit(first), DEPTH: F.sum(depth), "readings": F.count(depth)}
+
+    start = slot_start(F.col("slot") * steps + F.col("first"), step)
     return (
-        depths.groupBy(STATION, slot_number(READING_TIME, step).alias("step"))
-        .agg(F.sum(DEPTH).alias(DEPTH), F.count("*").alias("readings"))
-        .withColumn("window", F.explode(F.sequence(first_window, "step")))
-        .groupBy(STATION, slot_start("window", step).alias("window_start"))
-        .agg(F.sum(DEPTH).alias(DEPTH), F.sum("readings").alias("readings"))
-        .withColumn("window_end", F.col("window_start") + interval(length))
+        depths.withColumn("step", slot_number(READING_TIME, step))
+        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .withColumn("offset", F.col("step") - F.col("slot") * steps)
+        .groupBy(STATION, "slot")
+        .agg(as_rows(map(window, range(steps))))
+        .where(F.col("readings") > 0)
+        .withColumns({"window_start": start, "window_end": start + interval(length)})
         .select(STATION, "window_start", "window_end", DEPTH, "readings")
     )
 

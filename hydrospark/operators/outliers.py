@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import lookup
-from hydrospark.distributed.ranks import quantiles, value_counts
+from hydrospark.distributed.joins import MAX_GROUP_ROWS, lookup
 from hydrospark.operators.corrections import mark_listed
-from hydrospark.operators.fields import as_rows, by_parameter, long_form
+from hydrospark.operators.distributions import exact_quantiles
+from hydrospark.operators.fields import by_parameter, long_form
 from hydrospark.schemas import (
     DAILY_MM,
     DAYS_SINCE_RAIN,
@@ -32,14 +32,13 @@ FENCE_DISTANCE = 1.5
 FENCE_DECIMALS = 6
 
 
-def fences(counts: DataFrame, keys: Sequence[str], k: float = FENCE_DISTANCE) -> DataFrame:
-    """Per group of `value_counts`, the bounds ``k`` interquartile ranges outside its quartiles."""
-    reach = k * (F.col("upper") - F.col("lower"))
-    return quantiles(counts, keys, {"lower": 0.25, "upper": 0.75}).select(
-        *keys,
-        F.round(F.col("lower") - reach, FENCE_DECIMALS).alias("low_fence"),
-        F.round(F.col("upper") + reach, FENCE_DECIMALS).alias("high_fence"),
-    )
+def fence_bounds(lower: Column, upper: Column, k: float = FENCE_DISTANCE) -> dict[str, Column]:
+    """The two fences, ``k`` interquartile ranges outside the lower and the upper quartile."""
+    reach = k * (upper - lower)
+    return {
+        "low_fence": F.round(lower - reach, FENCE_DECIMALS),
+        "high_fence": F.round(upper + reach, FENCE_DECIMALS),
+    }
 
 
 def with_fences(
@@ -47,17 +46,13 @@ def with_fences(
     cols: Sequence[str] = MEASURES,
     keys: Sequence[str] = (SITE,),
     k: float = FENCE_DISTANCE,
+    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Add ``fences``, a map from each measure to the `fences` of the sample's site."""
-    series = [*keys, "parameter"]
-    bounds = fences(value_counts(long_form(samples, keys, cols), series), series, k)
-    return lookup(samples, by_parameter(bounds, keys, "fences", "low_fence", "high_fence"), keys)
-
-
-def within_fences(value: Column, measure: str) -> Column:
-    """Whether a value would be ordinary for a measure, in a frame `with_fences`."""
-    bounds = F.col("fences")[measure]
-    return value.between(bounds["low_fence"], bounds["high_fence"])
+    """Add ``fences``, a map from each measure to the `fence_bounds` of the sample's site."""
+    bounds = fence_bounds(F.col("lower"), F.col("upper"), k)
+    quartiles = exact_quantiles(samples, keys, cols, max_rows, lower=0.25, upper=0.75)
+    fences = by_parameter(quartiles.withColumns(bounds), keys, "fences", *bounds)
+    return lookup(samples, fences, keys)
 
 
 def outliers(
@@ -65,32 +60,36 @@ def outliers(
     cols: Sequence[str] = MEASURES,
     keys: Sequence[str] = (SITE,),
     k: float = FENCE_DISTANCE,
+    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Every value strictly outside its site's fences, with the weather and rain of its day."""
-    cells = as_rows(
-        {
-            "parameter": F.lit(name),
-            "value": F.col(name),
-            "low_fence": F.col("fences")[name]["low_fence"],
-            "high_fence": F.col("fences")[name]["high_fence"],
-        }
-        for name in cols
-    )
+    context = (WEATHER, DAILY_MM, DAYS_SINCE_RAIN)
+    fenced = with_fences(fact, cols, keys, k, max_rows)
     return (
-        with_fences(fact, cols, keys, k)
-        .select(*keys, SAMPLE_DATE, cells, WEATHER, DAILY_MM, DAYS_SINCE_RAIN)
+        long_form(fenced, [*keys, SAMPLE_DATE, *context, "fences"], cols)
+        .withColumn("own", F.col("fences")[F.col("parameter")])
+        .select(*keys, SAMPLE_DATE, "parameter", "value", "own.*", *context)
         .where(~F.col("value").between(F.col("low_fence"), F.col("high_fence")))
     )
 
 
+def outlier_count(cols: Sequence[str] = MEASURES) -> Column:
+    """In a frame `with_fences`, how many of a row's values lie outside theirs."""
+
+    def outlying(cell: Column) -> Column:
+        bounds = F.col("fences")[cell["parameter"]]
+        return ~cell["value"].between(bounds["low_fence"], bounds["high_fence"])
+
+    cells = F.arrays_zip(F.lit(list(cols)).alias("parameter"), F.array(*cols).alias("value"))
+    return F.size(F.filter(cells, outlying))
+
+
 def transposition_suspects(
     samples: DataFrame, reports: DataFrame, a: str = SALINITY, b: str = DISSOLVED_SOLIDS
 ) -> DataFrame:
     """Samples whose values in two columns all lie nearer to the other column's site median."""
-    series = [SITE, "parameter"]
-    counts = value_counts(long_form(samples, [SITE], (a, b)), series)
     medians = (
-        quantiles(counts, series, {"median": 0.5})
+        exact_quantiles(samples, [SITE], (a, b), median=0.5)
         .groupBy(SITE)
         .agg(
             *(

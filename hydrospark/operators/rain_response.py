@@ -7,22 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrospark.distributed import ranks
 from hydrospark.distributed.execution import materialize
-from hydrospark.distributed.ranks import centred_ranks, running_counts
-from hydrospark.operators.fields import long_form
-from hydrospark.operators.rainfall import dated
-from hydrospark.operators.sample_rain import STATION_DATE
-from hydrospark.schemas import (
-    DAILY_MM,
-    DAY,
-    DRY,
-    MEASURES,
-    RAINY,
-    SAMPLE_DATE,
-    SITE,
-    STATION,
-    WEATHER,
-)
+from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small, by_group_size
+from hydrospark.operators.fields import as_rows, long_form, per_field
+from hydrospark.operators.sample_rain import STATION_DATE, calendar_days, station_calendar
+from hydrospark.schemas import DAILY_MM, DRY, MEASURES, RAINY, SAMPLE_DATE, SITE, WEATHER
+
+_LAG_SERIES = ["parameter", "lag_days"]
+_LAGGED_RAIN = ["lag_days", DAILY_MM]
 
 
 def rain_correlation(
@@ -52,47 +45,41 @@ def rain_correlation(
 def lag_response(samples: DataFrame, daily: DataFrame, max_lag: int = 5) -> DataFrame:
     """Spearman's correlation of each parameter with the rain 0 to ``max_lag`` days earlier.
 
-    All sites are pooled, so every group is as large as the network. The pairs are counted by
-    value and rain first, and ranked from those counts.
+    All sites are pooled, so every group is as large as the network. Rain totals are ranked from
+    their counts and attached to the samples. Summing those ranks per measured value then leaves one
+    row per value, which is all that ranking the values needs.
     """
-    series = ["parameter", "lag_days"]
-    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days")
-    earlier_rain = (
-        dated(daily)
-        .where(F.col(DAILY_MM).isNotNull())
-        .select(STATION, DAY, DAILY_MM, lags)
-        .withColumn(SAMPLE_DATE, F.date_add(DAY, F.col("lag_days")))
+    paired = _with_earlier_rain(samples, daily, max_lag)
+    cells = as_rows(
+        {"parameter": F.lit(name), "value": F.col(name), "y": F.col(f"{name}_y")}
+        for name in MEASURES
     )
-    pairs = materialize(
-        long_form(samples.join(earlier_rain, STATION_DATE), ["lag_days", DAILY_MM])
-        .groupBy(*series, "value", DAILY_MM)
-        .agg(F.count("*").alias("n"))
+    n, x, y = F.col("n"), ranks.centred_rank(), F.col("y")
+    by_value = (
+        paired.join(broadcast_if_small(_rain_ranks(paired)), _LAGGED_RAIN)
+        .select("lag_days", cells)
+        .dropna(subset="value")
+        .groupBy(*_LAG_SERIES, "value")
+        .agg(F.count("*").alias("n"), F.sum(y).alias("y"), F.sum(y * y).alias("yy"))
     )
-
-    def ranks_of(name: str, alias: str) -> DataFrame:
-        counts = pairs.groupBy(*series, F.col(name).alias("value")).agg(F.sum("n").alias("n"))
-        return centred_ranks(counts, series).toDF(*series, name, alias)
-
-    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    correlation = F.try_divide(F.sum(x * y), F.sqrt(F.sum(n * x * x) * F.sum("yy")))
     correlations = (
-        pairs.join(ranks_of("value", "x"), [*series, "value"])
-        .join(ranks_of(DAILY_MM, "y"), [*series, DAILY_MM])
-        .groupBy(*series)
-        .agg(
-            F.sum(n).alias("pairs"),
-            F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y))).alias(
-                "rank_correlation"
-            ),
-        )
+        ranks.running_counts(materialize(by_value), _LAG_SERIES)
+        .groupBy(*_LAG_SERIES)
+        .agg(F.sum(n).alias("pairs"), correlation.alias("rank_correlation"))
     )
     every_series = samples.sparkSession.tvf.explode(F.lit(list(MEASURES))).select(
-        F.col("col").alias("parameter"), lags
+        F.col("col").alias("parameter"),
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"),
     )
-    return every_series.join(correlations, series, "left").fillna({"pairs": 0})
+    return every_series.join(correlations, _LAG_SERIES, "left").fillna({"pairs": 0})
 
 
 def wet_dry_significance(
-    samples: DataFrame, keys: Sequence[str] = (SITE,), critical_z: float = 1.96
+    samples: DataFrame,
+    keys: Sequence[str] = (SITE,),
+    critical_z: float = 1.96,
+    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """A Mann-Whitney test of each parameter on rainy against dry sampling days.
 
@@ -100,18 +87,25 @@ def wet_dry_significance(
     ties but not for continuity, and is null if all values are equal.
     """
     series = [*keys, "parameter"]
-    counts = (
-        long_form(samples.where(F.col(WEATHER).isin(DRY, RAINY)), [*keys, WEATHER])
-        .groupBy(*series, "value")
-        .agg(
-            F.count_if(F.col(WEATHER) == RAINY).alias("wet"),
-            F.count_if(F.col(WEATHER) == DRY).alias("dry"),
-        )
-    )
+    labels = {"wet": RAINY, "dry": DRY}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = (F.count_if(F.col(WEATHER) == label).alias(name) for name, label in labels.items())
+        return long_form(rows, [*keys, WEATHER]).groupBy(*series, "value").agg(*counts)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        # Moving the rows while they are wide is the only shuffle that a small site needs.
+        counts = counted(rows.repartition(*keys))
+        return ranks.running_counts_in_one_task(counts, series, list(labels))
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        return ranks.running_counts(counted(rows), series, list(labels))
+
+    labelled = samples.where(F.col(WEATHER).isin(DRY, RAINY))
+    placed = by_group_size(labelled, keys, in_one_task, spread_out, max_rows)
     tied = (F.col("wet") + F.col("dry")).cast("double")
     sums = (
-        running_counts(counts, series, ("wet", "dry"))
-        .groupBy(*series)
+        placed.groupBy(*series)
         .agg(
             F.max("wet_total").alias("wet_values"),
             F.max("dry_total").alias("dry_values"),
@@ -136,3 +130,34 @@ def wet_dry_significance(
         z_score.alias("z_score"),
         F.coalesce(F.abs(z_score) > critical_z, F.lit(False)).alias("significant"),
     )
+
+
+def _with_earlier_rain(samples: DataFrame, daily: DataFrame, max_lag: int) -> DataFrame:
+    """Each sample's measures once for every lag at which its station's total is known."""
+    day = F.struct(F.col(SAMPLE_DATE).alias("day"), DAILY_MM)
+    known_days = F.collect_list(F.when(F.col(DAILY_MM).isNotNull(), day))
+    recent = (
+        station_calendar(samples, daily)
+        .withColumn("recent", known_days.over(calendar_days(-max_lag, 0)))
+        .where("sampled")
+        .select(*STATION_DATE, "recent")
+    )
+    return (
+        materialize(samples.select(*STATION_DATE, *MEASURES).join(recent, STATION_DATE))
+        .select(SAMPLE_DATE, *MEASURES, F.inline("recent"))
+        .withColumn("lag_days", F.datediff(SAMPLE_DATE, "day"))
+    )
+
+
+def _rain_ranks(paired: DataFrame) -> DataFrame:
+    """Per lag and total, its centred rank ``<measure>_y`` among the pairs of each measure."""
+    counts = per_field(paired, _LAGGED_RAIN, MEASURES, lambda m: {"n": F.count(m)}, "parameter")
+    rank_for = (
+        F.max(F.when(F.col("parameter") == name, ranks.centred_rank())).alias(f"{name}_y")
+        for name in MEASURES
+    )
+    return (
+        ranks.running_counts(counts.withColumn("value", F.col(DAILY_MM)), _LAG_SERIES)
+        .groupBy(*_LAGGED_RAIN)
+        .agg(*rank_for)
+    )

@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize, ship_with_tasks
-from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small, split_by_size
+from hydrospark.distributed.joins import (
+    MAX_GROUP_ROWS,
+    broadcast_if_small,
+    by_group_size,
+    compute_now,
+)
 from hydrospark.schemas import DAILY_MM, SITE, TURBIDITY
 
 ship_with_tasks(__name__)
@@ -33,19 +38,18 @@ Values = TypeVar("Values", Column, np.ndarray)
 
 
 def robust_turbidity_fit(
-    fact: DataFrame, min_points: int = 10, max_points: int = MAX_GROUP_ROWS
+    fact: DataFrame, min_points: int = 10, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Per site, the Huber line of ``ln(1 + turbidity)`` on ``ln(1 + rain)``, and its loss.
 
-    A site with at most ``max_points`` distinct points is fitted inside one task. Larger ones stay
+    A site with at most ``max_rows`` distinct points is fitted inside one task. Larger ones stay
     spread over the cluster and take one aggregation per iteration.
     """
-    points = (
+    points = materialize(
         fact.where((F.col(DAILY_MM) >= 0) & (F.col(TURBIDITY) >= 0))
         .groupBy(SITE, F.log1p(DAILY_MM).alias("x"), F.log1p(TURBIDITY).alias("y"))
         .agg(F.count("*").alias("n"))
     )
-    ordinary, large = split_by_size(points, [SITE], max_points)
 
     def fittable(rows: DataFrame, *extra: Column) -> DataFrame:
         return (
@@ -55,13 +59,18 @@ def robust_turbidity_fit(
             .drop("varies")
         )
 
-    fit = F.pandas_udf(_fit_each, "intercept double, slope double, loss double")
-    lines = (
-        fittable(ordinary, F.sort_array(F.collect_list(F.struct("x", "y", "n"))).alias("cloud"))
-        .withColumn("line", fit("cloud.x", "cloud.y", "cloud.n"))
-        .select(SITE, "points", "line.*")
-    )
-    return lines if large is None else lines.unionByName(_fit_spread_out(large, fittable(large)))
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        fit = F.pandas_udf(_fit_each, "intercept double, slope double, loss double")
+        return (
+            fittable(rows, F.sort_array(F.collect_list(F.struct("x", "y", "n"))).alias("cloud"))
+            .withColumn("line", fit("cloud.x", "cloud.y", "cloud.n"))
+            .select(SITE, "points", "line.*")
+        )
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        return _fit_spread_out(materialize(rows), fittable(rows))
+
+    return by_group_size(points, [SITE], in_one_task, spread_out, max_rows)
 
 
 def _terms(x: Values, n: Values, residual: Values, weight: Values, inlier: Values) -> dict:
@@ -113,10 +122,10 @@ def _fit_spread_out(points: DataFrame, sites: DataFrame) -> DataFrame:
     improving = F.col("loss") < F.col("previous") * (1 - _MIN_GAIN)
 
     start = {"blend": 1.0, "intercept": 0.0, "slope": 0.0, "previous": np.inf}
-    trials = materialize(sites.withColumns({name: F.lit(value) for name, value in start.items()}))
+    trials = sites.withColumns({name: F.lit(value) for name, value in start.items()})
     settled = []
     while True:
-        best = materialize(
+        best = compute_now(
             points.join(broadcast_if_small(trials), SITE)
             .groupBy(*trials.columns)
             .agg(*(F.sum(term).alias(name) for name, term in terms.items()))

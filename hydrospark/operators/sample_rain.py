@@ -65,9 +65,9 @@ def quality_fact(
 def sample_report(fact: DataFrame, keys: Sequence[str] = (SITE,)) -> DataFrame:
     """The key water parameters beside the day's rain, in date order for each site.
 
-    The other columns break ties, which lets the sort spread a crowded date over tasks.
+    Ties are ordered by the input partition, which lets the sort spread a crowded visit over tasks.
     """
-    return fact.select(*keys, *REPORT_COLUMNS).orderBy(*keys, *REPORT_COLUMNS)
+    return fact.select(*keys, *REPORT_COLUMNS).orderBy(*keys, SAMPLE_DATE, F.spark_partition_id())
 
 
 def station_calendar(samples: DataFrame, daily: DataFrame) -> DataFrame:
@@ -98,6 +98,7 @@ def unmatched_samples(samples: DataFrame, daily: DataFrame) -> DataFrame:
         station_calendar(samples, daily)
         .withColumn("known", F.max("observed").over(Window.partitionBy(STATION)))
         .where("sampled")
+        .select(*STATION_DATE, "known", "observed")
     )
     reason = (
         F.when(F.col(SAMPLE_DATE).isNull(), "no_date")
@@ -183,7 +184,7 @@ def rain_recency(fact: DataFrame, recent_days: int = rain.RECENT_DAYS) -> DataFr
 
 
 def reconcile_rain(fact: DataFrame, recent_days: int = rain.RECENT_DAYS) -> DataFrame:
-    """Add whether it ``rained``: by the gauge if its coverage is adequate, else by the field team."""
+    """Add whether it ``rained``: by the gauge if its coverage is adequate, else by the team."""
     trusted, in_field = F.col(COVERAGE) == ADEQUATE, rain.field_saw_rain(WEATHER)
     rained = F.when(trusted, F.col(WET)).otherwise(in_field)
     decided_by = F.when(trusted, "gauge").when(in_field.isNotNull(), "field").otherwise("none")

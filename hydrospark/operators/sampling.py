@@ -54,7 +54,8 @@ def sampling_calendar(samples: DataFrame, daily: DataFrame) -> DataFrame:
 def rain_targeted_visits(
     samples: DataFrame, daily: DataFrame, flexible_days: int = FLEXIBLE_DAYS
 ) -> DataFrame:
-    """For each visit, the wettest day within a few days of it; ties go to the nearer, then earlier."""
+    """For each visit, the wettest day nearby; ties go to the nearer, then to the earlier day."""
+    nearby = calendar_days(-flexible_days, flexible_days)
     wet_day = F.when(is_wet(DAILY_MM), F.struct(SAMPLE_DATE, DAILY_MM))
 
     def ranked(day: Column) -> Column:
@@ -63,7 +64,7 @@ def rain_targeted_visits(
 
     choices = (
         station_calendar(samples, daily)
-        .withColumn("near", F.collect_list(wet_day).over(calendar_days(-flexible_days, flexible_days)))
+        .withColumn("near", F.collect_list(wet_day).over(nearby))
         .where("sampled")
         .select(*STATION_DATE, DAILY_MM, F.array_min(F.transform("near", ranked)).alias("best"))
     )
@@ -117,7 +118,8 @@ def sampling_plan(
     site = Window.partitionBy(SITE)
     shortfall = F.sum(wet_share - by_luck).over(site)
     gained_before = F.sum("gain").over(site.orderBy(F.desc("gain"), "visit_no")) - F.col("gain")
-    probability = by_luck + F.when(F.col("on_call"), F.col("gain")).otherwise(0.0)
+    on_call = F.col("on_call")
+    probability = by_luck + F.when(on_call, F.col("gain")).otherwise(0.0)
     return (
         _with_rain_chances(visits, daily)
         .withColumn("gain", gain)
@@ -127,9 +129,9 @@ def sampling_plan(
             "visit_no",
             STATION,
             "planned_date",
-            F.when(F.col("on_call"), "on_call").otherwise("fixed").alias("mode"),
-            F.when(F.col("on_call"), F.date_sub("planned_date", flexible_days)).alias("window_start"),
-            F.when(F.col("on_call"), F.date_add("planned_date", flexible_days)).alias("window_end"),
+            F.when(on_call, "on_call").otherwise("fixed").alias("mode"),
+            F.when(on_call, F.date_sub("planned_date", flexible_days)).alias("window_start"),
+            F.when(on_call, F.date_add("planned_date", flexible_days)).alias("window_end"),
             probability.alias("wet_probability"),
             F.avg(probability).over(site).alias("expected_wet_share"),
         )

@@ -7,17 +7,9 @@ from pyspark.sql import functions as F
 
 from hydrospark.functions.rain import field_saw_rain
 from hydrospark.operators.fields import count_true
-from hydrospark.operators.outliers import with_fences, within_fences
+from hydrospark.operators.outliers import outlier_count, with_fences
 from hydrospark.operators.sample_quality import outside_domain
-from hydrospark.schemas import (
-    MEASURES,
-    OBSERVATIONS,
-    READING_COUNT,
-    SAMPLE_DATE,
-    SITE,
-    WEATHER,
-    WET,
-)
+from hydrospark.schemas import OBSERVATIONS, READING_COUNT, SAMPLE_DATE, SITE, WEATHER, WET
 
 
 def quality_scorecard(fact: DataFrame) -> DataFrame:
@@ -25,20 +17,22 @@ def quality_scorecard(fact: DataFrame) -> DataFrame:
 
     ``fact`` must be built from `typed_samples_with_losses`, which counts the unreadable cells.
     """
-    nulls = count_true(F.col(name).isNull() for name in OBSERVATIONS)
-    impossible = count_true(outside_domain(name, F.col(name)) for name in OBSERVATIONS)
-    outlying = count_true(~within_fences(F.col(name), name) for name in MEASURES)
+    faults = {
+        "null_cells": count_true(F.col(name).isNull() for name in OBSERVATIONS),
+        "unreadable_cells": F.col("unreadable_cells"),
+        "out_of_domain_cells": count_true(outside_domain(n, F.col(n)) for n in OBSERVATIONS),
+    }
+    # A site's set of dates is no larger than the calendar.
+    surplus = F.count(SAMPLE_DATE) - F.size(F.collect_set(SAMPLE_DATE))
     return (
         with_fences(fact)
         .groupBy(SITE)
         .agg(
             F.count("*").alias("samples"),
-            F.sum(nulls).alias("null_cells"),
-            F.sum("unreadable_cells").alias("unreadable_cells"),
-            F.sum(impossible).alias("out_of_domain_cells"),
-            (F.count(SAMPLE_DATE) - F.count_distinct(SAMPLE_DATE)).alias("surplus_rows"),
+            *(F.sum(count).alias(name) for name, count in faults.items()),
+            surplus.alias("surplus_rows"),
             F.count_if(F.col(READING_COUNT).isNull()).alias("without_rain_data"),
             F.count_if(field_saw_rain(WEATHER) != F.col(WET)).alias("weather_conflicts"),
-            F.sum(outlying).alias("outlier_cells"),
+            F.sum(outlier_count()).alias("outlier_cells"),
         )
     )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import ship_with_tasks
-from hydrospark.distributed.ranks import quantiles, value_counts
+from hydrospark.distributed.joins import MAX_GROUP_ROWS
 from hydrospark.functions.clock import month_number
-from hydrospark.operators.fields import long_form
-from hydrospark.schemas import SAMPLE_DATE, SITE
+from hydrospark.operators.distributions import exact_quantiles
+from hydrospark.schemas import MEASURES, SAMPLE_DATE, SITE
 
 ship_with_tasks(__name__)
 
@@ -19,17 +19,16 @@ ship_with_tasks(__name__)
 _SHORT_SERIES = 256
 
 
-def parameter_trends(samples: DataFrame, min_months: int = 4) -> DataFrame:
+def parameter_trends(
+    samples: DataFrame, min_months: int = 4, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Each site's trend in each parameter, from its monthly medians.
 
     Spark reduces the samples to medians, so a series is never longer than the calendar, and no
     pair of months ever becomes a row.
     """
-    monthly = [SITE, "parameter", "month"]
     dated = samples.withColumn("month", month_number(SAMPLE_DATE)).dropna(subset="month")
-    medians = quantiles(
-        value_counts(long_form(dated, [SITE, "month"]), monthly), monthly, {"median": 0.5}
-    )
+    medians = exact_quantiles(dated, [SITE, "month"], MEASURES, max_rows, median=0.5)
     point = F.struct("month", F.round("median", 6).alias("median"))
     trend = F.pandas_udf(_trend_of_each, "kendall_s bigint, slope_per_month double")
     return (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
 from hydrospark.operators.corrections import backfill_labels, mark_listed
-from hydrospark.operators.fields import as_rows
+from hydrospark.operators.fields import as_rows, long_form
 from hydrospark.operators.outliers import with_fences
 from hydrospark.operators.sample_quality import outside_domain
 from hydrospark.operators.sample_rain import reconcile_rain
@@ -24,131 +26,121 @@ from hydrospark.schemas import (
 TRANSCRIPTION_EVIDENCE = ("reported_swap", "impossible_value", "unreported_swap", "decimal_slip")
 RAIN_EVIDENCE = ("gauge_rain", "field_rain", "rain_the_day_before")
 
+_PARTNERS = {SALINITY: DISSOLVED_SOLIDS, DISSOLVED_SOLIDS: SALINITY}
 _MAY_BE_NEGATIVE = ("temperatura_agua_c", "temperatura_ar_c")
-_DECIMAL_SHIFTS = (0.01, 0.1, 10.0)
+# A lost decimal point is only suspected of a value this many times its upper fence.
+_FAR_OUT = 3
 
 
 def triage_outliers(
     fact: DataFrame, notes: DataFrame, reports: DataFrame, min_lift: float = 2.0
 ) -> DataFrame:
-    """Give every outlier a ``verdict``, and the first ``evidence`` found for it.
+    """Give every outlier a ``verdict``, and the strongest ``evidence`` found for it.
 
     ``transcription_error``
-        Exchanging salinity and dissolved solids would make the value ordinary, reported or not;
-        or the value is impossible; or, failing a rain response, moving its decimal point would
-        make it ordinary. ``suggested_value`` is the ordinary value, where there is one.
+        Salinity and dissolved solids look exchanged, whether reported or not; or the value is
+        impossible; or it is far too high and would be ordinary with a decimal point.
+        ``suggested_value`` is what was probably meant, where that can be told.
     ``rain_response``
         It rained that day, by the gauge or the field team's labels and later notes, or on the day
         before; and across the network such outliers (same measure, same side) are at least
-        ``min_lift`` times as frequent after rain as otherwise.
+        ``min_lift`` times as frequent after rain as otherwise. That ratio is the ``rain_lift``.
     ``unexplained``
         Neither. These are the ones to check against the paper sheet.
     """
-    rain_evidence = (
+    rain = (
         F.when(F.col("rained") & (F.col("decided_by") == "gauge"), "gauge_rain")
         .when(F.col("rained"), "field_rain")
         .when(F.col(DAYS_SINCE_RAIN) == 1, "rain_the_day_before")
     )
-    informed = reconcile_rain(backfill_labels(with_fences(fact), notes))
-    cells = _cells(
-        materialize(
-            mark_listed(informed, reports, "reported").select(
-                *VISIT, *MEASURES, DAILY_MM, "fences", "reported", rain_evidence.alias("rain")
-            )
-        )
+    informed = reconcile_rain(backfill_labels(with_fences(fact), notes)).withColumn("rain", rain)
+    context = [*VISIT, DAILY_MM, "rain", "reported", "fences"]
+    samples = materialize(mark_listed(informed, reports, "reported").select(*context, *MEASURES))
+    value = F.col("value")
+    side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
+    cells = (
+        long_form(samples, [*context, *_PARTNERS])
+        .withColumn("own", F.col("fences")[F.col("parameter")])
+        .select("*", "own.*")
+        .withColumn("side", side)
     )
+    # Two rows per measure, and so safe to broadcast.
+    lifts = F.broadcast(_rain_lift(cells))
+    outlying = cells.dropna(subset="side").join(lifts, ["parameter", "side"])
 
-    slipped = F.coalesce(*(_if_ordinary(F.col("value") * shift) for shift in _DECIMAL_SHIFTS))
-    transposed = F.col("value").between(F.col("other.low_fence"), F.col("other.high_fence"))
-    partner_fits = _if_ordinary(F.col("other_value")).isNotNull()
-    evidence = (
-        F.when(F.col("reported") & (transposed | partner_fits), "reported_swap")
-        .when(_impossible(), "impossible_value")
-        .when(transposed & (partner_fits | F.col("other_value").isNull()), "unreported_swap")
-        .when(F.col("rain").isNotNull() & (F.col("rain_lift") >= min_lift), F.col("rain"))
-        .when(slipped.isNotNull(), "decimal_slip")
-    )
-    found = F.col("evidence")
+    evidence = F.col("evidence")
     verdict = (
-        F.when(found.isin(*TRANSCRIPTION_EVIDENCE), "transcription_error")
-        .when(found.isin(*RAIN_EVIDENCE), "rain_response")
+        F.when(evidence.isin(*TRANSCRIPTION_EVIDENCE), "transcription_error")
+        .when(evidence.isin(*RAIN_EVIDENCE), "rain_response")
         .otherwise("unexplained")
     )
-    suggestion = F.when(found.endswith("_swap"), F.col("other_value")).when(
-        found == "decimal_slip", F.round(slipped, 6)
+    suggestion = F.when(evidence.endswith("_swap"), F.col("partner_value")).when(
+        evidence.isin(*TRANSCRIPTION_EVIDENCE), F.round("with_point", 6)
     )
-    return (
-        cells.where(F.col("side").isNotNull())
-        # At most two rows per measure.
-        .join(F.broadcast(_rain_lift(cells)), ["parameter", "side"], "left")
-        .withColumn("evidence", evidence)
-        .select(
-            *VISIT,
-            "parameter",
-            "value",
-            "own.low_fence",
-            "own.high_fence",
-            DAILY_MM,
-            "rain_lift",
-            verdict.alias("verdict"),
-            "evidence",
-            suggestion.alias("suggested_value"),
-        )
+    return _with_evidence(outlying, min_lift).select(
+        *VISIT,
+        "parameter",
+        "value",
+        "low_fence",
+        "high_fence",
+        DAILY_MM,
+        "rain_lift",
+        verdict.alias("verdict"),
+        "evidence",
+        suggestion.alias("suggested_value"),
     )
 
 
-def _cells(samples: DataFrame) -> DataFrame:
-    """One row per measured value, with its fences, its partner column's and its outlier side."""
-    parameter = F.col("parameter")
-    partners = {SALINITY: DISSOLVED_SOLIDS, DISSOLVED_SOLIDS: SALINITY}
-    return (
-        samples.select("*", as_rows({"parameter": F.lit(m), "value": F.col(m)} for m in MEASURES))
-        .where(F.col("value").isNotNull())
-        .withColumns(
-            {
-                "own": F.col("fences")[parameter],
-                "other": F.coalesce(
-                    *(F.when(parameter == a, F.col("fences")[b]) for a, b in partners.items())
-                ),
-                "other_value": F.coalesce(
-                    *(F.when(parameter == a, F.col(b)) for a, b in partners.items())
-                ),
-            }
-        )
-        .withColumn(
-            "side",
-            F.when(F.col("value") < F.col("own.low_fence"), "low").when(
-                F.col("value") > F.col("own.high_fence"), "high"
-            ),
-        )
+def _with_evidence(outlying: DataFrame, min_lift: float) -> DataFrame:
+    """Weigh the clues. Those that rain could also have produced count only if it did not."""
+    parameter, value = F.col("parameter"), F.col("value")
+
+    def of_partner(read: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(parameter == a, read(b)) for a, b in _PARTNERS.items()))
+
+    def fits(candidate: Column, fences: Column) -> Column:
+        return candidate.between(fences["low_fence"], fences["high_fence"])
+
+    own = F.col("own")
+    with_point = F.coalesce(*(F.when(fits(value / n, own), value / n) for n in (10, 100, 1000)))
+    clues = outlying.withColumns(
+        {
+            "partner_value": of_partner(F.col),
+            "partner_fences": F.col("fences")[of_partner(F.lit)],
+            "with_point": F.when(value > _FAR_OUT * F.col("high_fence"), with_point),
+        }
+    )
+    belongs_to_partner = fits(value, F.col("partner_fences"))
+    partner_belongs_here = fits(F.col("partner_value"), own)
+    return clues.withColumn(
+        "evidence",
+        F.when(F.col("reported") & (belongs_to_partner | partner_belongs_here), "reported_swap")
+        .when(_impossible(parameter, value), "impossible_value")
+        .when(belongs_to_partner & partner_belongs_here, "unreported_swap")
+        .when(F.col("rain").isNotNull() & (F.col("rain_lift") >= min_lift), F.col("rain"))
+        .when(belongs_to_partner & F.col("partner_value").isNull(), "unreported_swap")
+        .when(F.col("with_point").isNotNull(), "decimal_slip"),
     )
 
 
 def _rain_lift(cells: DataFrame) -> DataFrame:
     """Per measure and side, how many times as frequent outliers are after rain as otherwise.
 
-    One is added to the dry outliers, which keeps the ratio finite and modest on thin evidence.
+    One outlier is moved from the wet to the dry count, so that none can vouch for itself.
     """
     wet = F.col("rain").isNotNull()
 
     def lift(side: str) -> Column:
         outlying = F.col("side") == side
-        wet_rate = F.try_divide(F.count_if(wet & outlying), F.count_if(wet))
+        others = F.greatest(F.count_if(wet & outlying) - 1, F.lit(0))
+        wet_rate = F.try_divide(others, F.count_if(wet))
         return wet_rate * (F.count_if(~wet) + 1) / (F.count_if(~wet & outlying) + 1)
 
     sides = ({"side": F.lit(side), "rain_lift": lift(side)} for side in ("low", "high"))
     return cells.groupBy("parameter").agg(as_rows(sides))
 
 
-def _if_ordinary(value: Column) -> Column:
-    """The value if it lies in the middle half of the span between the cell's fences."""
-    low, high = F.col("own.low_fence"), F.col("own.high_fence")
-    centre, reach = (low + high) / 2, (high - low) / 4
-    return F.when((F.abs(value - centre) <= reach + 1e-9) & (value >= centre / 2), value)
-
-
-def _impossible() -> Column:
-    parameter, value = F.col("parameter"), F.col("value")
+def _impossible(parameter: Column, value: Column) -> Column:
     impossible = (value < 0) & ~parameter.isin(*_MAY_BE_NEGATIVE)
     for name in NUMBER_DOMAINS:
         impossible |= (parameter == name) & outside_domain(name, value)

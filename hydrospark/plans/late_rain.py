@@ -81,7 +81,8 @@ def refresh_gold(warehouse: Warehouse, revised: DataFrame | None = None) -> Data
             name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in RAIN_CONTEXT
         }
         patches = changes.select(*STATION_DATE, "new").distinct()
-        return stored.join(patches, STATION_DATE, "left").withColumns(patched).select(stored.columns)
+        joined = stored.join(patches, STATION_DATE, "left")
+        return joined.withColumns(patched).select(*stored.columns)
 
     gold.update(months_in(changes, SAMPLE_DATE), revise)
     warehouse.refresh(GOLD_FACT)

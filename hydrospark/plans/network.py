@@ -11,6 +11,9 @@ from hydrospark.schemas import SOURCE_TABLES
 from hydrospark.session import apply_defaults
 from hydrospark.sources import files
 
+# A stream works off a large backlog in steps of this size, each of which saves its progress.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 class Network:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per source table."""
@@ -24,9 +27,11 @@ class Network:
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._pattern(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A source table as a stream of its files, present and future."""
+        """A source table as a stream of its files, present and future, in bounded batches."""
         reader = self.spark.readStream.schema(SOURCE_TABLES[name])
-        if files_per_batch is not None:
+        if files_per_batch is None:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream source must be a folder or a glob; only a glob can also match a single file.
         folder, _, file_name = self._pattern(name).rpartition("/")

@@ -40,6 +40,20 @@ def gauge_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge_quality.coverage_summary(Network(spark, data_dir).daily())
 
 
+def suspect_gauge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find spikes and blocked gauges by comparing each day with the municipality's other gauges."""
+    network = Network(spark, data_dir)
+    return gauge_quality.suspect_days(network.daily(), network.table("gauges"))
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the station names that the register lacks, and the listed name each probably means."""
+    network = Network(spark, data_dir)
+    return gauge_quality.unlisted_names(
+        network.raw("rain_readings"), network.raw("water_samples"), network.raw("gauges")
+    )
+
+
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the readings into rain events with their start, end and depth."""
     return intensity.rain_events(Network(spark, data_dir).readings())

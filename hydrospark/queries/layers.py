@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.execution import run_together, scratch_folder
+from hydrospark.distributed.execution import run_together
 from hydrospark.operators import cleaning, rainfall, sample_rain
 from hydrospark.plans import documentation, intake, late_rain, medallion, reloads, tables
 from hydrospark.plans.network import Network
@@ -45,9 +45,10 @@ def correction_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the corrected samples as a new version of all layers and list the changed cells."""
     network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark)
     delivered = cleaning.typed_samples_with_losses(network.raw("water_samples"))
+    versions = reloads.sample_versions(warehouse)
     run_together(
         spark,
-        lambda: reloads.sample_versions(warehouse).reload_snapshot(delivered, 1, note="as delivered"),
+        lambda: versions.reload_snapshot(delivered, 1, note="as delivered"),
         lambda: medallion.publish_daily_rainfall(warehouse, network.raw("rain_readings")),
     )
     return reloads.reload_corrected(

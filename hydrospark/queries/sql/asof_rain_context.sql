@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT * FROM (SELECT DISTINCT nomeestacao, data_coleta FROM samples) JOIN daily USING (nomeestacao)
+    SELECT * FROM (SELECT DISTINCT nomeestacao, data_coleta FROM samples)
+    JOIN daily USING (nomeestacao)
     WHERE data <= data_coleta
 ),
 latest AS (

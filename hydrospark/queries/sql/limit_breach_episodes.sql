@@ -5,7 +5,8 @@ WITH dates AS (
     GROUP BY ALL
 ),
 runs AS (
-    SELECT *, count(*) FILTER (NOT breach) OVER series AS run, lead(data_coleta) OVER series AS next_date
+    SELECT *, count(*) FILTER (NOT breach) OVER series AS run,
+           lead(data_coleta) OVER series AS next_date
     FROM dates
     WINDOW series AS (PARTITION BY site_id, parameter ORDER BY data_coleta)
 )

@@ -18,9 +18,13 @@ distances AS (
       AND abs(g.latitude) <= 90 AND abs(g.longitude) <= 180
 ),
 nearest AS (
-    SELECT * FROM uncovered JOIN distances USING (site_id) JOIN reliable USING (nomeestacao, data_coleta)
+    SELECT * FROM uncovered
+    JOIN distances USING (site_id)
+    JOIN reliable USING (nomeestacao, data_coleta)
     WHERE distance_km <= 20
-    QUALIFY row_number() OVER (PARTITION BY site_id, data_coleta ORDER BY distance_km, nomeestacao) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY site_id, data_coleta ORDER BY distance_km, nomeestacao
+    ) = 1
 )
 SELECT site_id, data_coleta, nomeestacao, distance_km, precipitacao_mm
 FROM uncovered LEFT JOIN nearest USING (site_id, data_coleta)

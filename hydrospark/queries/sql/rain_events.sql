@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(reading_time >= lag(reading_time) OVER series + INTERVAL 6 HOUR, true) AS opens
+    SELECT *,
+           coalesce(reading_time >= lag(reading_time) OVER series + INTERVAL 6 HOUR, true) AS opens
     FROM wet_readings
     WINDOW series AS (PARTITION BY nomeestacao ORDER BY reading_time)
 ),

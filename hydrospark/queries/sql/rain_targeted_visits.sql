@@ -5,5 +5,6 @@ LEFT JOIN (SELECT * FROM daily WHERE precipitacao_mm > 0) AS wet
     ON wet.nomeestacao = visit.nomeestacao AND data BETWEEN data_coleta - 3 AND data_coleta + 3
 WHERE visit.nomeestacao IS NOT NULL AND data_coleta IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY site_id, visit.nomeestacao, data_coleta ORDER BY best_mm DESC, abs(shift_days), data
+    PARTITION BY site_id, visit.nomeestacao, data_coleta
+    ORDER BY best_mm DESC, abs(shift_days), data
 ) = 1

@@ -5,7 +5,8 @@ SELECT file_name, received_at,
        CASE
            WHEN NOT file_name GLOB 'data_*.csv' THEN 'ignored'
            WHEN lines = [''] THEN 'empty'
-           WHEN list_sort([name FOR name IN header IF name IN ('nomeestacao', 'datahora', 'valormedida')])
-               <> ['datahora', 'nomeestacao', 'valormedida'] THEN 'bad_header'
+           WHEN list_sort([
+               name FOR name IN header IF name IN ('nomeestacao', 'datahora', 'valormedida')
+           ]) <> ['datahora', 'nomeestacao', 'valormedida'] THEN 'bad_header'
        END AS fault
 FROM rain_bulletins

@@ -6,52 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrospark.distributed.execution import scratch_folder
 from hydrospark.plans.network import Network
-from hydrospark.streaming.alerts import HeavyRainAlerts, LimitAlerts
-from hydrospark.streaming.gauges import GaugeSilence, StationStatus
-from hydrospark.streaming.job import StreamJob
-from hydrospark.streaming.rainfall import DailyRainfall, DistinctReadings, SampleRainJoin
+from hydrospark.streaming.jobs import open_job
 
 
 def stream_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily rain table current while readings stream in, late ones included."""
-    return _follow_readings(DailyRainfall, spark, data_dir)
+    return _caught_up("daily_rainfall", spark, data_dir)
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land streaming readings exactly once, although files overlap and lines are sent again."""
-    return _follow_readings(DistinctReadings, spark, data_dir)
+    return _caught_up("reading_dedup", spark, data_dir)
 
 
 def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a gauge reports 20 mm or more within an hour, in time to warn anyone."""
-    return _follow_readings(HeavyRainAlerts, spark, data_dir)
+    return _caught_up("heavy_rain_alerts", spark, data_dir)
 
 
 def stream_gauge_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when gauges stop delivering for more than a day, and when they come back."""
-    return _follow_readings(GaugeSilence, spark, data_dir)
+    return _caught_up("gauge_silence", spark, data_dir)
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each gauge's newest reading, that day's rain and the days since it last rained."""
-    return _follow_readings(StationStatus, spark, data_dir)
+    return _caught_up("station_status", spark, data_dir)
 
 
 def stream_sample_rain_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each streaming sample with its day's rain, whichever arrives first."""
-    network = Network(spark, data_dir)
-    job = SampleRainJoin(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(network.stream("water_samples"), network.stream("rain_readings"))
+    return _caught_up("sample_rain_join", spark, data_dir)
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for each incoming sample value outside its expected range."""
-    network = Network(spark, data_dir)
-    limits, sites = network.table("parameter_limits"), network.table("sampling_sites")
-    job = LimitAlerts(spark, scratch_folder(spark, "stream"), limits, sites)
-    return job.catch_up(network.stream("water_samples"))
+    return _caught_up("limit_alerts", spark, data_dir)
 
 
-def _follow_readings(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = Network(spark, data_dir).stream("rain_readings")
-    return job(spark, scratch_folder(spark, "stream")).catch_up(lines)
+def _caught_up(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    job, streams = open_job(name, Network(spark, data_dir), scratch_folder(spark, name))
+    return job.catch_up(*streams)

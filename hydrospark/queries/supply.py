@@ -14,6 +14,17 @@ from hydrospark.plans.network import Network
 FIRST_TEST_DAY = date(2025, 10, 1)
 
 
+def supply_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge overlapping closure announcements into the periods that each site was without water."""
+    return closures.supply_outages(Network(spark, data_dir).raw("supply_closures"))
+
+
+def turbidity_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which measured turbidity the supply tends to be shut."""
+    network = Network(spark, data_dir)
+    return closures.closure_rate_by_turbidity(network.raw("supply_closures"), network.samples())
+
+
 def closure_rain_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each closure to the rain of the 24 hours before it and the turbidity during it."""
     network = Network(spark, data_dir)

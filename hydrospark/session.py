@@ -28,10 +28,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("hydrospark")
+    builder = SparkSession.builder.appName("hydrospark").config(map=STARTUP_DEFAULTS)
     if master is not None:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate())
+    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -93,8 +93,8 @@ class MonthlyTable:
 
     def recover(self) -> None:
         """Put back the months that an interrupted `update` may have left incomplete."""
-        finished = self._marker("FINISHED")
-        if files.exists(self.spark, self._marker("SAVED")) and not files.exists(self.spark, finished):
+        saved, finished = self._marker("SAVED"), self._marker("FINISHED")
+        if files.exists(self.spark, saved) and not files.exists(self.spark, finished):
             self.overwrite_months(self._read_saved())
             files.touch(self.spark, finished)
 

@@ -34,6 +34,13 @@ class Table:
     month_of: str | None = None
     partition: tuple[str, str] | None = None
 
+    @property
+    def partition_column(self) -> str | None:
+        """The column that names the table's subfolders, if it has any."""
+        if self.month_of:
+            return MONTH
+        return self.partition[0] if self.partition else None
+
 
 class Warehouse:
     """The three layers below one root folder. ``prefix`` keeps several apart in one catalog."""
@@ -42,13 +49,10 @@ class Warehouse:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a prefix may hold only letters, digits and underscores: {prefix!r}")
         self.spark = spark
-        self.root = str(root)
+        self.root = files.absolute(spark, str(root))
         self.prefix = f"{prefix}_" if prefix else ""
         for layer in LAYERS:
-            spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :folder",
-                args={"folder": files.child(self.root, layer)},
-            )
+            self._create_schema(self.prefix + layer, files.child(self.root, layer))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -98,13 +102,12 @@ class Warehouse:
 
     def monthly(self, table: Table) -> MonthlyTable:
         """The files of a table laid out by month, for updates. Call `refresh` after one."""
-        fields = self.read_table(table).dtypes
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in fields)
+        schema = _ddl(self.read_table(table))
         return MonthlyTable(self.spark, self.location(table), schema, table.month_of)
 
     def refresh(self, table: Table) -> None:
         """Make the catalog see the files and partitions that the table's folder now holds."""
-        if table.month_of or table.partition:
+        if table.partition_column:
             self.spark.catalog.recoverPartitions(self.catalog_name(table))
         self.spark.catalog.refreshTable(self.catalog_name(table))
 
@@ -132,11 +135,17 @@ class Warehouse:
                 args={"comment": comment},
             )
 
+    def _create_schema(self, name: str, folder: str) -> None:
+        if not self.spark.catalog.databaseExists(name):
+            self.spark.sql(f"CREATE SCHEMA {name} LOCATION :folder", args={"folder": folder})
+        elif (taken := self.spark.catalog.getDatabase(name).locationUri) != folder:
+            raise ValueError(f"schema {name} already lies at {taken}; choose another prefix")
+
     def _overwriter(self, df: DataFrame, table: Table, partition_mode: str) -> DataFrameWriter:
         if table.month_of:
             writer = monthly_writer(df, table.month_of)
         elif table.partition:
-            writer = df.write.format("parquet").partitionBy(table.partition[0])
+            writer = df.write.format("parquet").partitionBy(table.partition_column)
         else:
             writer = df.write.format("parquet")
         return writer.mode("overwrite").options(
@@ -166,6 +175,15 @@ class Warehouse:
         if table.partition:
             column, data_type = table.partition
             stored = stored.withColumn(column, F.col(column).cast(data_type))
-        self.spark.catalog.createTable(self.catalog_name(table), location, "parquet", stored.schema)
+        layout = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.catalog_name(table)} ({_ddl(stored)}) USING parquet {layout} "
+            "LOCATION :folder",
+            args={"folder": location},
+        )
         self.refresh(table)
         return True
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in df.dtypes)

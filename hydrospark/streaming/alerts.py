@@ -14,7 +14,7 @@ from hydrospark.operators import cleaning, intensity
 from hydrospark.operators.limits import breaches
 from hydrospark.schemas import DEPTH, READING_TIME, SAMPLE_DATE, SITE, STATION, VISIT
 from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.job import StreamJob, accumulate, append_unseen, cached
+from hydrospark.streaming.base import StreamJob, accumulate, append_unseen, cached
 
 
 class HeavyRainAlerts(StreamJob):
@@ -84,7 +84,10 @@ class HeavyRainAlerts(StreamJob):
 
 
 class LimitAlerts(StreamJob):
-    """One alert per visit, parameter and value outside its expected range, with the site's river."""
+    """One alert per visit, parameter and value out of its range, with the site's river."""
+
+    STREAMED_TABLES = ("water_samples",)
+    STATIC_TABLES = ("parameter_limits", "sampling_sites")
 
     _KEY = (*VISIT, "parameter", "value")
 

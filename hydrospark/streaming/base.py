@@ -7,9 +7,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hydrospark.distributed.joins import filter_by_keys
 from hydrospark.sources import files
 from hydrospark.sources.monthly_table import MonthlyTable, empty_frame, months_in
 
@@ -21,6 +21,10 @@ class StreamJob(ABC):
     same tables however far the earlier attempt got, which makes the job exactly-once.
     """
 
+    # The source tables that `prepare` takes as streams, and those that the constructor takes.
+    STREAMED_TABLES: tuple[str, ...] = ("rain_readings",)
+    STATIC_TABLES: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
@@ -109,6 +113,5 @@ def append_unseen(table: MonthlyTable, rows: DataFrame, keys: Sequence[str]) ->
     small filters the stored months against it where they lie instead of shuffling them.
     """
     if months := months_in(rows, table.date_column):
-        stored = table.read(months).select(*(F.col(key).alias(f"seen_{key}") for key in keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"seen_{key}")) for key in keys]
-        table.append(rows.join(stored.join(rows, same_key, "semi"), same_key, "left_anti"))
+        seen = filter_by_keys(table.read(months), rows, keys, "semi")
+        table.append(filter_by_keys(rows, seen, keys, "anti"))

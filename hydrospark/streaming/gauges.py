@@ -23,7 +23,7 @@ from hydrospark.schemas import (
     STATION_DAY,
 )
 from hydrospark.sources.monthly_table import month_key, months_in
-from hydrospark.streaming.job import StreamJob, accumulate, cached
+from hydrospark.streaming.base import StreamJob, accumulate, cached
 
 ONE_DAY = timedelta(hours=24)
 
@@ -127,7 +127,8 @@ class StationStatus(StreamJob):
             "last_reading_at": F.max("last_reading_at"),
             **{name: F.sum(name) for name in (DEPTH, "readings", "late_readings")},
         }
-        partial = batch.groupBy(*STATION_DAY).agg(*(agg.alias(name) for name, agg in merged.items()))
+        totals = (total.alias(name) for name, total in merged.items())
+        partial = batch.groupBy(*STATION_DAY).agg(*totals)
         months = accumulate(self.days, partial, STATION_DAY, merged, batch_id)
 
         total = rain.round_total(DEPTH)

@@ -27,7 +27,7 @@ from hydrospark.schemas import (
     WET,
 )
 from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.job import StreamJob, accumulate, append_unseen, cached
+from hydrospark.streaming.base import StreamJob, accumulate, append_unseen, cached
 
 
 class DailyRainfall(StreamJob):
@@ -70,6 +70,8 @@ class SampleRainJoin(StreamJob):
     both streams feed one query, which joins the samples of the months touched to the daily totals.
     """
 
+    STREAMED_TABLES = ("water_samples", "rain_readings")
+
     _SAMPLE = (SITE, STATION, SAMPLE_DATE, TURBIDITY)
     _RAIN = (DAILY_MM, WET, READING_COUNT, COVERAGE)
 
