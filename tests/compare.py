@@ -28,7 +28,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SOURCE_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -38,13 +39,15 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(with_shared_views(statement)).fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the statement's column names, types and rows, in any row order."""
+def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> int:
+    """The frame has the statement's columns and rows, in any row order. Returns the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(df, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(df, rows)
+    return len(rows)
 
 
 def assert_same_rows(
