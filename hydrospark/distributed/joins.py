@@ -43,7 +43,9 @@ def fan_out(
     salted = lookup(members, slices, [key], "inner").select(
         *members.columns, F.pmod(F.xxhash64(member_id), "_slices").alias("_slice")
     )
-    copied = lookup(series, slices, [key], "inner").select(
+    # The series is dealt out first, so that no one task makes all the copies for a hot key.
+    dealt = lookup(series, slices, [key], "inner").hint("rebalance")
+    copied = dealt.select(
         *series.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     )
     # A broadcast would ignore the salt and expand the hot key where it lies.

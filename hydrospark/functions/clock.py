@@ -6,13 +6,20 @@ session's time zone, which moves it across daylight-saving changes. These do not
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hydrospark.functions import ColumnOrName, as_column
 
+EPOCH = datetime(1970, 1, 1)
+
+
+def time_literal(time: datetime) -> Column:
+    """A literal zoneless timestamp; ``lit`` would make it an instant in the machine's zone."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
 
 def interval(length: timedelta) -> Column:
     """A literal interval that can be added to a timestamp."""
@@ -30,7 +37,7 @@ def slot_number(time: ColumnOrName, length: timedelta) -> Column:
 
 def slot_start(number: ColumnOrName, length: timedelta) -> Column:
     """The first instant of a slot numbered by `slot_number`."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") + interval(length) * as_column(number)
+    return time_literal(EPOCH) + interval(length) * as_column(number)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.execution import materialize
 from hydrospark.distributed.joins import lookup
 from hydrospark.functions.clock import hours_between, month_number
 from hydrospark.operators.corrections import mark_listed
@@ -96,9 +97,9 @@ def closure_rain_context(
             "last_day": F.coalesce("reopened_at", "closed_at").cast("date"),
         }
     )
-    gauged = closures.join(public_gauges(sites), SITE, "left")
+    gauged = materialize(closures.join(public_gauges(sites), SITE, "left"))
     with_rain = lookup(gauged, trailing_rain(readings, gauged, span), [STATION, "moment"])
-    return lookup(with_rain, _peak_turbidity(closures, samples), _PERIOD).select(
+    return lookup(with_rain, _peak_turbidity(gauged, samples), _PERIOD).select(
         SITE,
         "closed_at",
         "reopened_at",

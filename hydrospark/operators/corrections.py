@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed.joins import lookup
 from hydrospark.functions.cells import is_filled
+from hydrospark.functions.clock import EPOCH, time_literal
 from hydrospark.operators.fields import as_rows, count_true
 from hydrospark.schemas import DISSOLVED_SOLIDS, LABELS, SALINITY, STATION, VISIT
 
@@ -46,7 +47,7 @@ def backfill_labels(
     Each label takes the latest note that gives it. A note without a time is the oldest, and among
     equally late ones the smallest text wins. A label that is already there always stays.
     """
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("noted_at")
+    age = time_literal(EPOCH) - F.col("noted_at")
 
     def latest(name: str) -> Column:
         ranked = F.struct(F.col("noted_at").isNull(), age, name)

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.joins import broadcast_if_small
 from hydrospark.functions.clock import interval, slot_number, slot_start
 from hydrospark.operators.cleaning import timed
 from hydrospark.operators.fields import as_rows
@@ -120,7 +121,10 @@ def trailing_rain(readings: DataFrame, moments: DataFrame, span: timedelta) -> D
     markers = closing.withColumns({READING_TIME: F.col("moment"), "sign": F.lit(1)}).unionByName(
         wanted.withColumns({"slice": first_slice, READING_TIME: start, "sign": F.lit(-1)})
     )
-    depths = distinct_depths(readings).withColumn("slice", slot_number(READING_TIME, _SLICE))
+    own_slice = slot_number(READING_TIME, _SLICE)
+    needed = broadcast_if_small(closing.select(STATION, "slice").distinct())
+    relevant = readings.withColumn("slice", own_slice).join(needed, [STATION, "slice"], "semi")
+    depths = distinct_depths(relevant).withColumn("slice", own_slice)
     # A range frame takes in the readings made at the very time of a marker.
     so_far = Window.partitionBy(STATION, "slice").orderBy(READING_TIME)
     return (

@@ -22,7 +22,7 @@ from hydrospark.operators import (
     trends,
 )
 from hydrospark.plans.network import Network
-from hydrospark.queries import check_sql
+from hydrospark.queries import check_sql, history
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import reading, sample, write_network
 
@@ -99,6 +99,18 @@ def test_a_very_long_series_gets_the_same_trend_without_listing_its_slopes(spark
     assert assert_matches_sql(found, network.folder, check_sql("parameter_trends")) == 2
 
 
+@pytest.mark.parametrize("query", [history.load_diff, history.sample_version_history])
+def test_history_spans_more_loads_than_one_word_has_bits(spark, tmp_path, query):
+    draw = random.Random(0)
+    loads = [
+        sample(site, "2025-01-01", od=draw.choice([7, 7, 7, 8])) | {"load_id": 2**40 + 3 * load}
+        for load in range(130)
+        for site in draw.sample(range(6), 5)
+    ]
+    folder = write_network(tmp_path, sample_loads=loads)
+    assert_matches_sql(query(spark, folder), folder, check_sql(query.__name__))
+
+
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
     """Made-up gauges and sites in tight clusters that lie just about within reach of each other."""

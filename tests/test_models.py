@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hydrospark.functions.clock import time_literal
 from hydrospark.models import forecasts
 from hydrospark.plans.network import Network
 from hydrospark.queries import supply
@@ -104,7 +105,7 @@ def test_predictions_do_not_change_with_the_future(awkward, tmp_path, kind):
     scored = forecast(kind, awkward, split, tmp_path / "plain").collect()
     outcomes(kind, awkward.folder, scored, split)
 
-    tomorrow = F.lit(str(datetime(2025, 3, 11))).cast("timestamp_ntz")
+    tomorrow = time_literal(datetime(2025, 3, 11))
     hidden = F.when(F.col("data_coleta") < split, F.col("turbidez"))
     blind = forecast(
         kind,
