@@ -14,6 +14,11 @@ MAX_GROUP_ROWS = 50_000
 MEMBERS_PER_SLICE = 32
 
 
+def deal_out(df: DataFrame) -> DataFrame:
+    """Spread rows evenly over tasks, ahead of a step that does much work for each."""
+    return df.hint("repartition")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -44,8 +49,7 @@ def fan_out(
         *members.columns, F.pmod(F.xxhash64(member_id), "_slices").alias("_slice")
     )
     # The series is dealt out first, so that no one task makes all the copies for a hot key.
-    dealt = lookup(series, slices, [key], "inner").hint("rebalance")
-    copied = dealt.select(
+    copied = deal_out(lookup(series, slices, [key], "inner")).select(
         *series.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     )
     # A broadcast would ignore the salt and expand the hot key where it lies.

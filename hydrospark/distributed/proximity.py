@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
-from hydrospark.functions import geo
+from hydrospark.distributed.joins import broadcast_if_small, compute_now, lookup
+from hydrospark.functions import evaluated_once, geo
 
 MAX_PLACES_PER_CELL = 128
 
@@ -40,51 +41,55 @@ def nearest_candidates(
     pairs = []
     while True:
         places = places.withColumn("cell", geo.grid_cell("position", edge_km))
-        crowded = _describe_cells(places, on).where(F.col("places") > max_places)
-        if edge_km < _TIE_KM or crowded.count() == 0:
+        crowded = compute_now(places.groupBy(*on).count().where(F.col("count") > max_places))
+        if crowded.isEmpty() or edge_km < _TIE_KM:
             pairs.append(probes.join(places, on))
             break
-        crowded = materialize(crowded)
-        pairs.append(probes.join(places.join(crowded, on, "left_anti"), on))
-        edge_km /= _SUBDIVISION
+        crowded = broadcast_if_small(crowded)
+        pairs.append(probes.join(places.join(crowded, on, "anti"), on))
         places = materialize(places.join(crowded, on, "semi"))
-        probes = materialize(_descend(probes, crowded, on, edge_km, radius_km))
+        edge_km /= _SUBDIVISION
+        probes = materialize(_descend(probes, places, on, edge_km, radius_km))
     return (
         reduce(DataFrame.unionByName, pairs)
         .drop("cell")
-        .withColumn("distance_km", geo.distance_km("origin", "position"))
+        .withColumn("distance_km", evaluated_once(geo.distance_km("origin", "position")))
         .where(F.col("distance_km") <= radius_km + _TIE_KM)
     )
 
 
-def _describe_cells(places: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per cell: how many places it has, the box around them, and one of them."""
-    point = geo.cartesian("position")
-    return places.groupBy(*on).agg(
-        F.count("*").alias("places"),
-        F.array(*map(F.min, point)).alias("low"),
-        F.array(*map(F.max, point)).alias("high"),
-        F.min("position").alias("example"),
-    )
-
-
 def _descend(
-    probes: DataFrame, crowded: DataFrame, on: Sequence[str], edge_km: float, radius_km: float
+    probes: DataFrame, places: DataFrame, on: Sequence[str], edge_km: float, radius_km: float
 ) -> DataFrame:
     """Replace each crowded cell that is still worth a probe's while by its finer cells."""
+    coordinates = geo.cartesian("position")
+    boxes = places.groupBy(*on).agg(
+        F.array(*map(F.min, coordinates)).alias("low"),
+        F.array(*map(F.max, coordinates)).alias("high"),
+        _point(F.min("position")).alias("example"),
+    )
     identity = [name for name in probes.columns if name != "cell"]
-    origin, example = geo.cartesian("origin"), geo.cartesian("example")
-    low, high = ([F.col(corner)[axis] for axis in range(3)] for corner in ("low", "high"))
-    known = F.min(_gap_km(origin, example, example)).over(Window.partitionBy(*identity))
+    start = F.col("start")
+    low, high = _axes(F.col("low")), _axes(F.col("high"))
+    in_box = F.array(*(F.least(F.greatest(c, a), b) for c, a, b in zip(_axes(start), low, high)))
+    known = F.min(_gap_km(start, F.col("example"))).over(Window.partitionBy(*identity))
     return (
-        probes.join(crowded, list(on))
+        lookup(probes.withColumn("start", _point("origin")), boxes, on, "inner")
         .withColumn("reach_km", F.least(known, F.lit(radius_km)) + _TIE_KM)
-        .where(_gap_km(origin, low, high) <= F.col("reach_km"))
+        .where(_gap_km(start, in_box) <= F.col("reach_km"))
         .select(*identity, F.explode(geo.cells_in_box(low, high, edge_km)).alias("cell"))
     )
 
 
-def _gap_km(point: Sequence[Column], low: Sequence[Column], high: Sequence[Column]) -> Column:
-    """Straight-line distance from a point to a box."""
-    gaps = (F.greatest(a - c, c - b, F.lit(0.0)) for c, a, b in zip(point, low, high))
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def _point(position: Column | str) -> Column:
+    return F.array(*geo.cartesian(position))
+
+
+def _axes(point: Column) -> list[Column]:
+    return [point[axis] for axis in range(len(geo.AXES))]
+
+
+def _gap_km(a: Column, b: Column) -> Column:
+    """The straight-line distance of two points, which orders places as the surface one does."""
+    x, y, z = (p - q for p, q in zip(_axes(a), _axes(b)))
+    return F.sqrt(x * x + y * y + z * z)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import fan_out
+from hydrospark.distributed.joins import deal_out, fan_out
 from hydrospark.models.features import RAIN_FEATURES, rain_features
 from hydrospark.models.training import GroupedModel, train_and_score
 from hydrospark.operators.closures import public_gauges
@@ -55,7 +55,7 @@ def turbidity_from_rain(
     ).select(*VISIT, DAILY_MM, TURBIDITY, label.alias("label"), *RAIN_FEATURES)
     model = GroupedModel(folder, SITE, RAIN_FEATURES, logistic=False, prior_cases=3)
     estimate = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return train_and_score(model, cases, SAMPLE_DATE, split).select(
+    return train_and_score(model, deal_out(cases), SAMPLE_DATE, split).select(
         *VISIT, DAILY_MM, TURBIDITY, estimate.alias("predicted_turbidez")
     )
 

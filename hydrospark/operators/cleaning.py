@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.functions import cells
+from hydrospark.functions import cells, evaluated_once
 from hydrospark.operators.fields import count_true
 from hydrospark.schemas import (
     DEPTH,
@@ -25,15 +25,6 @@ from hydrospark.schemas import (
 )
 
 
-def evaluated_once(expression: Column) -> Column:
-    """The expression, shielded from being copied into the filters and joins that use it.
-
-    Catalyst pushes a filter below a projection by repeating the projected expression, which
-    doubles the cost of a parser. It pushes nothing below a generator.
-    """
-    return F.explode(F.array(expression))
-
-
 def blanks_to_null(df: DataFrame) -> DataFrame:
     """Turn empty text and NaN, the sources' other ways of saying "nothing", into null."""
     cleaners = {"string": cells.text, "double": cells.without_nan}

@@ -23,6 +23,8 @@ from hydrospark.schemas import (
     VISIT,
 )
 
+_MM_PER_KM = 1e6
+
 
 def preferred_gauge_rainfall(sites: DataFrame, daily: DataFrame) -> DataFrame:
     """Each site's daily rain from its own gauge, unless the public one covered the day better.
@@ -76,7 +78,7 @@ def nearest_reporting_gauge(
         .select(STATION, F.col(DAY).alias(SAMPLE_DATE), DAILY_MM)
         .join(gauges.select(STATION, geo.position().alias("position")), STATION, "left")
     )
-    uncovered = (
+    uncovered = materialize(
         samples.join(reliable, STATION_DATE, "left")
         .where(F.col(SAMPLE_DATE).isNotNull())
         .groupBy(*VISIT)
@@ -97,7 +99,7 @@ def nearest_reporting_gauge(
     )
     nearest = (
         nearest_candidates(probes, places, [SAMPLE_DATE], edge_km, radius_km, max_gauges_per_cell)
-        .withColumn("distance_km", F.round("distance_km", 6))
+        .withColumn("distance_km", F.rint(F.col("distance_km") * _MM_PER_KM) / _MM_PER_KM)
         .where(F.col("distance_km") <= radius_km)
         .groupBy(*VISIT)
         .agg(F.min(F.struct("distance_km", "gauge.*")).alias("best"))

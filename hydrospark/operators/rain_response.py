@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed import ranks
 from hydrospark.distributed.execution import materialize
-from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small, by_group_size
+from hydrospark.distributed.joins import (
+    MAX_GROUP_ROWS,
+    broadcast_if_small,
+    by_group_size,
+    deal_out,
+)
 from hydrospark.operators.fields import as_rows, long_form, per_field
 from hydrospark.operators.sample_rain import STATION_DATE, calendar_days, station_calendar
 from hydrospark.schemas import DAILY_MM, DRY, MEASURES, RAINY, SAMPLE_DATE, SITE, WEATHER
@@ -143,7 +148,7 @@ def _with_earlier_rain(samples: DataFrame, daily: DataFrame, max_lag: int) -> Da
         .select(*STATION_DATE, "recent")
     )
     return (
-        materialize(samples.select(*STATION_DATE, *MEASURES).join(recent, STATION_DATE))
+        materialize(deal_out(samples.select(*STATION_DATE, *MEASURES).join(recent, STATION_DATE)))
         .select(SAMPLE_DATE, *MEASURES, F.inline("recent"))
         .withColumn("lag_days", F.datediff(SAMPLE_DATE, "day"))
     )
