@@ -100,8 +100,7 @@ def sampling_plan(
 
     ``wet_probability`` comes from a wet/dry Markov chain for the site's gauge and calendar month.
     """
-    if start is None:
-        start = samples.agg(F.date_add(F.max(SAMPLE_DATE), 1)).first()[0] or date.today()
+    start = start or _day_after_the_record(samples)
     window_days = 2 * flexible_days + 1
     spacing = F.greatest(F.least("spacing", F.lit(horizon_days)), F.lit(window_days))
     opens = F.date_add(F.lit(start), (F.col("visit_no") - 1) * spacing)
@@ -142,14 +141,25 @@ def _visits(samples: DataFrame) -> DataFrame:
     return samples.select(SITE, *STATION_DATE).dropna().distinct()
 
 
+def _day_after_the_record(samples: DataFrame) -> date:
+    """The day after the last sample. A date over a year later than nearly all others is a typo."""
+    cutoff = samples.agg(F.date_add(F.percentile_approx(SAMPLE_DATE, 0.95), 365)).scalar()
+    plausible = samples.where(F.col(SAMPLE_DATE) <= cutoff)
+    return plausible.agg(F.date_add(F.max(SAMPLE_DATE), 1)).first()[0] or date.today()
+
+
 def _site_habits(samples: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every listed or sampled site with its gauge and its usual days between visits.
+    """Every listed or sampled site with its gauge and its median days between visits.
 
     A site that the register gives no gauge uses the station that its sheet names most often.
     """
-    span = F.datediff(F.max(SAMPLE_DATE), F.min(SAMPLE_DATE))
-    spacings = samples.groupBy(SITE).agg(
-        F.round(F.try_divide(span, F.count_distinct(SAMPLE_DATE) - 1)).cast("int").alias("spacing")
+    previous = F.lag(SAMPLE_DATE).over(Window.partitionBy(SITE).orderBy(SAMPLE_DATE))
+    spacings = (
+        samples.select(SITE, SAMPLE_DATE)
+        .distinct()
+        .withColumn("gap", F.datediff(SAMPLE_DATE, previous))
+        .groupBy(SITE)
+        .agg(F.round(F.median("gap")).cast("int").alias("spacing"))
     )
     named = (
         samples.where(F.col(STATION).isNotNull())

@@ -57,6 +57,8 @@ _ODD_TIMES = [
     "2025-03-09 02:30:00",
     "2000-01-01 00:00:00.0",
     "1969-12-31 23:59:59.5",
+    "1582-10-10 12:00:00",
+    "9025-03-01 10:00:00",
 ]
 _NUMBERS = ["7", "7.0", "7", "6.5", "7.5", "7.25", "8", "6", "+7.", " 7.9 ", "0", "14", ".5", "113"]
 _ODD_NUMBERS = [None, None, "", " ", "7,2", "NaN", "<0.02", "1e1", "7d", "7\t", "-1", "-0", "14.01"]
@@ -95,6 +97,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """A small network drawn from few values, so that ties and boundary cases are common."""
     draw = random.Random(seed)
     sheets = _repeat_some(draw, [_sheet_line(draw) for _ in range(420)])
+    sheets += [sample(1, day, "Cais", od=3, turbidez=9) for day in ("0225-03-01", "9025-03-01")]
     sheets += [sample(90, None), sample(91, "2025-03-01", "Cais", od="0.1234567")]
     sheets += [
         sample(92, f"2025-03-0{day}", "Cais", od=7, condicao_tempo=("seco", "chuvoso")[day % 2])

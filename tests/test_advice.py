@@ -86,7 +86,9 @@ def test_every_known_site_gets_a_plan_of_future_visits_that_do_not_overlap(spark
     listed = awkward.raw("sampling_sites").toPandas()
     assert set(plan.site_id) == {*samples.site_id, *listed.site_id}
     assert plan.wet_probability.between(0, 1).all()
-    assert plan.window_start.fillna(plan.planned_date).min() > samples.data_coleta.dropna().max()
+    *_, last_visit, typo = sorted(set(samples.data_coleta.dropna()))
+    assert last_visit < plan.window_start.fillna(plan.planned_date).min()
+    assert plan.planned_date.max() <= last_visit + timedelta(days=182) < typo
     for _, site in plan.sort_values("visit_no").groupby("site_id"):
         assert (np.diff(site.planned_date) >= timedelta(days=7)).all()
         assert site.expected_wet_share.iloc[0] == pytest.approx(site.wet_probability.mean())
