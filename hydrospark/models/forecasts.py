@@ -23,6 +23,9 @@ from hydrospark.schemas import (
     VISIT,
 )
 
+# Far beyond any river; it only keeps a wild extrapolation finite.
+_MAX_ESTIMATE_NTU = 1e6
+
 
 def closure_risk(
     announcements: DataFrame, sites: DataFrame, readings: DataFrame, split: date, folder: str
@@ -54,7 +57,7 @@ def turbidity_from_rain(
         rain_features(readings).withColumnRenamed(DAY, SAMPLE_DATE), STATION_DATE
     ).select(*VISIT, DAILY_MM, TURBIDITY, label.alias("label"), *RAIN_FEATURES)
     model = GroupedModel(folder, SITE, RAIN_FEATURES, logistic=False, prior_cases=3)
-    estimate = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    estimate = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(_MAX_ESTIMATE_NTU))
     return train_and_score(model, deal_out(cases), SAMPLE_DATE, split).select(
         *VISIT, DAILY_MM, TURBIDITY, estimate.alias("predicted_turbidez")
     )

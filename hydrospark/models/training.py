@@ -6,20 +6,19 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.execution import materialize
+from hydrospark.distributed.execution import cached, materialize
 from hydrospark.models.features import SEASON_FEATURES
 from hydrospark.sources import files
 
 logger = logging.getLogger(__name__)
 
 _RIDGE = 1e-4
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-2
 _AUC_DECIMALS = 4
 
 
@@ -50,11 +49,10 @@ class GroupedModel:
         # A case is left out of its own level, as it would be when it is predicted.
         level = self._level(F.col("label_sum") - F.col("label"), F.col("label_count") - 1, mean)
         examples = training.join(levels, self.group).select("label", self._vector(level))
-        if self.logistic:
-            estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE)
-        else:
-            estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-        estimator.fit(examples).save(self.path("regression"))
+        family = "binomial" if self.logistic else "gaussian"
+        estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
+        with cached(examples):
+            estimator.fit(examples).save(self.path("regression"))
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add the saved model's ``prediction``, and the mean training label as a ``baseline``.
@@ -68,15 +66,8 @@ class GroupedModel:
         level = self._level(F.zeroifnull("label_sum"), F.zeroifnull("label_count"), mean)
         with_levels = cases.join(levels, self.group, "left")
         examples = with_levels.select(*cases.columns, self._vector(level))
-        if self.logistic:
-            model = LogisticRegressionModel.load(self.path("regression"))
-            prediction = vector_to_array(F.col("probability"))[1]
-        else:
-            model = LinearRegressionModel.load(self.path("regression"))
-            prediction = F.col("prediction")
-        return model.transform(examples).select(
-            *cases.columns, prediction.alias("prediction"), F.lit(mean).alias("baseline")
-        )
+        model = GeneralizedLinearRegressionModel.load(self.path("regression"))
+        return model.transform(examples).drop("features").withColumn("baseline", F.lit(mean))
 
     def path(self, part: str) -> str:
         """Where a part of the model, or of its evaluation, is stored."""

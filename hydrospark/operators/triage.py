@@ -46,7 +46,8 @@ def triage_outliers(
         before; and across the network such outliers (same measure, same side) are at least
         ``min_lift`` times as frequent after rain as otherwise. That ratio is the ``rain_lift``.
     ``unexplained``
-        Neither. These are the ones to check against the paper sheet.
+        Neither; or rain would explain it, but nobody knows whether it rained (``rain_unknown``).
+        These are the ones to check against the paper sheet.
     """
     rain = (
         F.when(F.col("rained") & (F.col("decided_by") == "gauge"), "gauge_rain")
@@ -54,7 +55,7 @@ def triage_outliers(
         .when(F.col(DAYS_SINCE_RAIN) == 1, "rain_the_day_before")
     )
     informed = reconcile_rain(backfill_labels(with_fences(fact), notes)).withColumn("rain", rain)
-    context = [*VISIT, DAILY_MM, "rain", "reported", "fences"]
+    context = [*VISIT, DAILY_MM, "rained", "rain", "reported", "fences"]
     samples = materialize(mark_listed(informed, reports, "reported").select(*context, *MEASURES))
     value = F.col("value")
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
@@ -112,12 +113,14 @@ def _with_evidence(outlying: DataFrame, min_lift: float) -> DataFrame:
     )
     belongs_to_partner = fits(value, F.col("partner_fences"))
     partner_belongs_here = fits(F.col("partner_value"), own)
+    follows_rain = F.col("rain_lift") >= min_lift
     return clues.withColumn(
         "evidence",
         F.when(F.col("reported") & (belongs_to_partner | partner_belongs_here), "reported_swap")
         .when(_impossible(parameter, value), "impossible_value")
         .when(belongs_to_partner & partner_belongs_here, "unreported_swap")
-        .when(F.col("rain").isNotNull() & (F.col("rain_lift") >= min_lift), F.col("rain"))
+        .when(follows_rain & F.col("rain").isNotNull(), F.col("rain"))
+        .when(follows_rain & F.col("rained").isNull(), "rain_unknown")
         .when(belongs_to_partner & F.col("partner_value").isNull(), "unreported_swap")
         .when(F.col("with_point").isNotNull(), "decimal_slip"),
     )

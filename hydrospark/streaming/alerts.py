@@ -8,13 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.execution import cached
 from hydrospark.functions.cells import DEPTH_TYPE
 from hydrospark.functions.clock import interval, slot_number, slot_start
 from hydrospark.operators import cleaning, intensity
 from hydrospark.operators.limits import breaches
 from hydrospark.schemas import DEPTH, READING_TIME, SAMPLE_DATE, SITE, STATION, VISIT
 from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.base import StreamJob, accumulate, append_unseen, cached
+from hydrospark.streaming.base import StreamJob, accumulate, append_unseen
 
 
 class HeavyRainAlerts(StreamJob):

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hydrospark.distributed.execution import cached
 from hydrospark.distributed.joins import filter_by_keys
 from hydrospark.sources import files
 from hydrospark.sources.monthly_table import MonthlyTable, empty_frame, months_in
@@ -77,16 +77,6 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame while a batch uses it more than once. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def accumulate(
     table: MonthlyTable,
     partial: DataFrame,

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.execution import cached
 from hydrospark.functions import rain
 from hydrospark.functions.cells import DEPTH_SUM_TYPE, text
 from hydrospark.functions.clock import hours_between, interval, slot_number
@@ -23,7 +24,7 @@ from hydrospark.schemas import (
     STATION_DAY,
 )
 from hydrospark.sources.monthly_table import month_key, months_in
-from hydrospark.streaming.base import StreamJob, accumulate, cached
+from hydrospark.streaming.base import StreamJob, accumulate
 
 ONE_DAY = timedelta(hours=24)
 

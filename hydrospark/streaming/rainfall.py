@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.execution import cached
 from hydrospark.functions.cells import DEPTH_SUM_TYPE
 from hydrospark.functions.rain import coverage, round_total
 from hydrospark.operators import cleaning, rainfall
@@ -27,7 +28,7 @@ from hydrospark.schemas import (
     WET,
 )
 from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.base import StreamJob, accumulate, append_unseen, cached
+from hydrospark.streaming.base import StreamJob, accumulate, append_unseen
 
 
 class DailyRainfall(StreamJob):

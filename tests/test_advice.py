@@ -39,6 +39,7 @@ def test_triage_tells_planted_faults_from_planted_rain(spark, tmp_path):
         42: {"salinidade": 52, "tds": None},
         43: {"ph_sonda": 741},
         44: {"turbidez": 20},
+        50: {"turbidez": 55, "condicao_tempo": None},
     }
     draw = random.Random(0)
     usual = {"turbidez": 5, "salinidade": 5, "tds": 50, "ph_sonda": 7, "temperatura_agua_c": 21}
@@ -50,7 +51,7 @@ def test_triage_tells_planted_faults_from_planted_rain(spark, tmp_path):
     readings = [
         reading("A", f"{day(number)} 12:00:00", "8,0" if number in (10, 20) else "0,0")
         for number in range(60)
-        if number != 30
+        if number not in (30, 50)
     ]
     folder = write_network(
         tmp_path,
@@ -76,6 +77,7 @@ def test_triage_tells_planted_faults_from_planted_rain(spark, tmp_path):
             (day(42), "salinidade", "transcription_error", "unreported_swap", None),
             (day(43), "ph_sonda", "transcription_error", "impossible_value", 7.41),
             (day(44), "turbidez", "unexplained", None, None),
+            (day(50), "turbidez", "unexplained", "rain_unknown", None),
         ],
     )
 
