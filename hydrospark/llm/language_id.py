@@ -1,8 +1,8 @@
 """Language identification from averaged, hashed subword embeddings (Joulin et al., 2017).
 
 The byte n-grams of every word are hashed into a table of embeddings. Their mean over the text goes
-through a linear softmax. The model is fitted by stochastic gradient descent on a bounded sample, and
-its probabilities are calibrated on other texts, so that a threshold on them means what it says.
+through a linear softmax. The model is fitted by stochastic gradient descent on a bounded sample,
+and its probabilities are calibrated on other texts, so that a threshold on them means what it says.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ class LanguageModel:
     The softmax is linear, so each embedding is stored already multiplied by it: ``votes`` has a row
     for each language and a column for each hashed subword. A mean over n subwords is scaled by
     ``sharpness * n ** growth``, since a longer text is stronger evidence.
+
+    The last row is how common each subword was in training. A text whose mean there is below
+    ``min_familiarity`` is in none of the languages.
     """
 
     languages: tuple[str, ...]
@@ -50,6 +53,7 @@ class LanguageModel:
     log_prior: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
+    min_familiarity: float = 0.0
 
     def predict(self, texts: pa.Array, min_score: float) -> pa.StructArray:
         """The fields that `identify_language` adds."""
@@ -59,7 +63,8 @@ class LanguageModel:
         if decided.any():
             means, counts = _mean_votes(self.votes, texts.filter(decided))
             chances = _calibrated(means, counts, self.log_prior, self.sharpness, self.growth)
-            best[decided], score[decided] = chances.argmax(axis=0), chances.max(axis=0)
+            best[decided] = chances.argmax(axis=0)
+            score[decided] = chances.max(axis=0) * (means[-1] >= self.min_familiarity)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         columns = [names, pa.array(score), pa.array(~decided | (score < min_score))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
@@ -106,10 +111,12 @@ def identify_language(
     """Add each whole text's ``lang_pred``, its probability ``score`` and ``rejected``.
 
     A row is rejected if its score is below ``min_score``; it still names the likeliest language,
-    the first by name on a tie. A text that is null or has no letter is ``und`` with score 0, and
-    rejected. Nothing is shuffled, every row stays, and the added columns replace any of their names.
+    the first by name on a tie. A text unlike all that was learned scores 0, and so does one that is
+    null or has no letter, which is ``und``. Nothing is shuffled, every row stays, and the added
+    columns replace any of the same names.
     """
-    return with_fields(docs, _verdict(docs, model, text_col, min_score), "lang_pred", "score", "rejected")
+    verdict = _verdict(docs, model, text_col, min_score)
+    return with_fields(docs, verdict, "lang_pred", "score", "rejected")
 
 
 def drop_unidentified(
@@ -149,7 +156,8 @@ def _sample_passages(
 
 def _subwords(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The table columns of the words' byte n-grams, with word ends marked, and their offsets."""
-    data, offsets = batches.byte_view(pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", ""))
+    marked = pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", "")
+    data, offsets = batches.byte_view(marked)
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     ahead = np.ndarray(len(data), "<u8", padded, strides=1).copy()
@@ -177,7 +185,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _calibrated(
     means: np.ndarray, counts: np.ndarray, log_prior: np.ndarray, sharpness: float, growth: float
 ) -> np.ndarray:
-    return _softmax(means * sharpness * counts**growth + log_prior[:, None])
+    return _softmax(means[:-1] * sharpness * counts**growth + log_prior[:, None])
 
 
 def _descend(
@@ -203,15 +211,20 @@ def _descend(
         output -= rate * _OUTPUT_RATE * errors @ means.T
         for dimension, change in zip(embeddings, changes):
             np.add.at(dimension, subwords, np.repeat(change, counts))
-    return output.astype(np.float32) @ embeddings
+    seen = np.bincount(examples.flatten().to_numpy(), minlength=1 << _TABLE_BITS)
+    return np.vstack([output @ embeddings, np.log1p(seen)]).astype(np.float32)
 
 
 def _calibrate(
     votes: np.ndarray, prior: np.ndarray, passages: pa.Array, labels: np.ndarray
-) -> tuple[float, float]:
-    """The sharpness and growth with the least log loss on unseen passages, short and long."""
+) -> tuple[float, float, float]:
+    """The sharpness and growth with the least log loss on unseen passages, short and long.
+
+    The third value is the familiarity halfway from that of random subwords to that which 19 in 20
+    of those passages reach.
+    """
     if not len(labels):
-        return 1.0, 0.0
+        return 1.0, 0.0, 0.0
     lengths = [PASSAGE_CHARS >> halvings for halvings in range(5)]
     texts = pa.concat_arrays([pc.utf8_slice_codeunits(passages, 0, length) for length in lengths])
     labels = np.tile(labels, len(lengths))
@@ -223,4 +236,5 @@ def _calibrate(
         # The floor keeps a quotation in another language from flattening every score.
         return -weights @ np.log(chances + 0.01)
 
-    return min(product(np.geomspace(0.01, 4, 16).tolist(), (0.25, 0.5, 0.75, 1.0)), key=loss)
+    scale = min(product(np.geomspace(0.01, 4, 16).tolist(), (0.25, 0.5, 0.75, 1.0)), key=loss)
+    return *scale, float(votes[-1].mean() + np.quantile(means[-1], 0.05)) / 2
