@@ -28,9 +28,9 @@ _REPLIES_PER_TASK = 16
 class Template:
     """A turn is ``start``, the role, ``separator``, the text and ``end``.
 
-    Where a role or text holds one of these or of the ``reserved`` strings, a backslash goes after the
-    string's first character. If backslashes are already there, it is one more, so that escaping can
-    always be undone. No other text is changed.
+    Where a role or text holds one of these or of the ``reserved`` strings, a backslash goes after
+    the string's first character. If backslashes are already there, it is one more, so that escaping
+    can always be undone. No other text is changed.
     """
 
     start: str = "<|im_start|>"
@@ -60,7 +60,8 @@ class Template:
 
         def read(turn: Column) -> Column:
             fields = F.split(F.substr(turn, F.lit(len(self.start) + 1)), re.escape(self.separator))
-            return F.struct(self.unescape(fields[0]).alias("role"), self.unescape(fields[1]).alias("text"))
+            role, text = self.unescape(fields[0]), self.unescape(fields[1])
+            return F.struct(role.alias("role"), text.alias("text"))
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), read)
 
@@ -85,16 +86,16 @@ def expand_examples(
     """The examples of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A result row has ``conv_id``, ``example``, ``part``, ``text``, ``loss_start`` and ``loss_end``.
-    ``example`` ascends within a conversation, and an example's text is that of its rows in the order
-    of ``part``, which is the turn number divided by ``turns_per_part``. The loss mask covers the code
-    points of a row's text from ``loss_start``, counted from 0, to before ``loss_end``.
+    ``example`` ascends within a conversation, and an example's text is that of its rows in the
+    order of ``part``, which is the turn number divided by ``turns_per_part``. The loss mask covers
+    the code points of a row's text from ``loss_start``, counted from 0, to before ``loss_end``.
 
-    Turns after the last reply teach nothing and are left out. With ``keep_unanswered`` they close one
-    more example, whose mask is empty, so that the output holds every turn.
+    Turns after the last reply teach nothing and are left out. With ``keep_unanswered`` they close
+    one more example, whose mask is empty, so that the output holds every turn.
 
-    A null text or role is empty. Null turn numbers come last, and null ids are one conversation. Rows
-    with the same turn number all stay, ordered by role and text. Other columns are ignored, and an
-    empty table gives no rows.
+    A null text or role is empty. Null turn numbers come last, and null ids are one conversation.
+    Rows with the same turn number all stay, ordered by role and text. Other columns are ignored,
+    and an empty table gives no rows.
     """
     parts = stored(_parts(turns, template, turns_per_part), "parts")
     extents = parts.groupBy("conversation").agg(
@@ -112,10 +113,9 @@ def expand_examples(
     many = F.size("cuts") > _REPLIES_PER_TASK
     firsts = F.sequence(F.lit(1), F.size("cuts"), F.lit(_REPLIES_PER_TASK))
     some_cuts = F.transform(firsts, lambda first: F.slice("cuts", first, _REPLIES_PER_TASK))
-    dealt = parts.where(~many).union(deal_out(parts.where(many).withColumn("cuts", F.explode(some_cuts))))
-    endings = _with_examples(dealt).withColumns(
-        {"text": F.left("text", F.col("stop").cast("int"))}
-    )
+    dealt = deal_out(parts.where(many).withColumn("cuts", F.explode(some_cuts)))
+    endings = _with_examples(parts.where(~many).union(dealt))
+    endings = endings.withColumn("text", F.left("text", F.col("stop").cast("int")))
 
     long = parts.where(F.col("first_part") < F.col("last_part"))
     later = _with_examples(long.where(F.col("part") > F.col("first_part")))

@@ -45,8 +45,8 @@ def exact_groups(
 
     Rows are equal if their ``content`` is, by default the text `without_white_space`; null counts
     as empty. Of equal rows exactly one is ``kept``: that with the highest number ``prefer``, if one
-    is given, then the smallest id, null last. A repeated row is a copy like any other. Other columns
-    are ignored, and an empty table gives no rows.
+    is given, then the smallest id, null last. A repeated row is a copy like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     content = without_white_space(F.col(text_col)) if content is None else content
     rank = F.lit(0.0) if prefer is None else -prefer.cast("double")
@@ -74,7 +74,8 @@ def exact_groups(
     runs = stored(tasks.map_batches(in_order, _compare_neighbours, schema), "runs")
 
     winner = F.coalesce("winner", "leader")
-    return runs.withColumn("run", F.col("leader.row")).join(_join_edges(runs), "run", "left").select(
+    runs = runs.withColumn("run", F.col("leader.row"))
+    return runs.join(_join_edges(runs), "run", "left").select(
         F.col("claim.key.id").alias(id_col),
         winner["key"]["id"].alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),
@@ -126,4 +127,4 @@ def _join_edges(runs: DataFrame) -> DataFrame:
     groups = edges.groupBy("edge").agg(
         F.min("leader").alias("winner"), F.sum("run_size").alias("group_size")
     )
-    return lookup(edges.select("edge", F.col("leader.row").alias("run")), groups, ["edge"]).drop("edge")
+    return lookup(edges.select("edge", "run"), groups, ["edge"]).drop("edge")

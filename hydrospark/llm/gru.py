@@ -32,7 +32,7 @@ _SHAPES = {
     "member_bias": (CLASSES, MEMBERS, 1),
 }
 _ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES.values()])
-_MIN_STREAMS, _MAX_STREAMS, _MIN_UPDATES = 16, 512, 64
+_MAX_STREAMS, _MIN_UPDATES = 512, 64
 _TOKENS_AT_ONCE = WINDOW * _MAX_STREAMS
 
 
@@ -46,10 +46,16 @@ class _Trace(NamedTuple):
     states: np.ndarray
 
 
+def named_weights(vector: np.ndarray) -> dict[str, np.ndarray]:
+    """The matrices that a vector of weights holds, as views of it."""
+    parts = np.split(vector, _ENDS[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
+
+
 def initial_weights(unit_counts: np.ndarray, seed: int) -> np.ndarray:
     """Weights, as one vector, that predict each unit in proportion to its positive count."""
     vector, random = np.zeros(_ENDS[-1], np.float32), np.random.default_rng(seed)
-    weights = _named(vector)
+    weights = named_weights(vector)
     for name, spread in (("embedding", 0.1), ("input", 0.25), ("recurrent", 0.1)):
         weights[name][:] = random.normal(0, spread, _SHAPES[name])
     # The update gate starts mostly shut, so that the state lasts for several words.
@@ -62,7 +68,7 @@ def initial_weights(unit_counts: np.ndarray, seed: int) -> np.ndarray:
 
 def train(vector: np.ndarray, units: np.ndarray, rate: float) -> np.ndarray:
     """The weights after one pass over the units, with Adam and truncated backpropagation."""
-    streams = int(np.clip(len(units) // (WINDOW * _MIN_UPDATES), _MIN_STREAMS, _MAX_STREAMS))
+    streams = int(np.clip(len(units) // (WINDOW * _MIN_UPDATES), 1, _MAX_STREAMS))
     bounds = np.linspace(0, len(units), streams + 1).astype(np.int64)
     # Fewer streams give noisier gradients, and so smaller steps.
     rate *= (streams / _MAX_STREAMS) ** 0.25
@@ -79,7 +85,7 @@ def train(vector: np.ndarray, units: np.ndarray, rate: float) -> np.ndarray:
 
 def log_likelihoods(vector: np.ndarray, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The natural log of the probability of each whole document, given their offsets."""
-    weights, logs = _named(vector), np.empty(len(units), vector.dtype)
+    weights, logs = named_weights(vector), np.empty(len(units), vector.dtype)
     even = np.linspace(0, len(units), _MAX_STREAMS + 1)
     bounds = np.unique(offsets[np.searchsorted(offsets, even, side="right") - 1])
     starts, ends = bounds[:-1], bounds[1:]
@@ -103,7 +109,7 @@ def gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slope of one window's summed log loss, and the state after the window."""
     slope = np.zeros_like(vector)
-    weights, slopes = _named(vector), _named(slope)
+    weights, slopes = named_weights(vector), named_weights(slope)
     trace = _recur(weights, inputs, state)
     to_states = _back_through_softmax(weights, slopes, trace.states, targets, real)
 
@@ -130,11 +136,6 @@ def gradient(
     return slope, trace.states[-1]
 
 
-def _named(vector: np.ndarray) -> dict[str, np.ndarray]:
-    parts = np.split(vector, _ENDS[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
-
-
 def _window(
     units: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ The commonest words are units of their own. All others share a unit with words t
 divide it by their exact corpus counts, so the vocabulary has no limit. Each of those units keeps a
 half count for words that were never seen.
 
-Counts and network both learn from every training document. In each of a few steps, every task trains
-a copy of the weights on a share of its documents, and the copies are averaged.
+Counts and network both learn from every training document. In each of a few steps, every task
+trains a copy of the weights on a share of its documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -74,20 +74,20 @@ def score_documents(
     empty table gives no rows.
     """
     trains = F.lit(True) if trains is None else trains.eqNullSafe(True)
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"), trains.alias("trains"), F.col(text_col).alias("text")
-    )
-    partial = rows.where("trains").select("text").transform(tasks.map_batches, _count_words, "word string, n long")
+    rows = docs.select(F.col(id_col).cast("long"), trains, text_col).toDF("id", "trains", "text")
+    texts = rows.where("trains").select("text")
+    partial = tasks.map_batches(texts, _count_words, "word string, n long")
     vocabulary = stored(partial.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     lexicon = _lexicon(vocabulary, max(broadcast_words, _OWN_UNITS))
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    encoded = tasks.map_batches(rows, lambda texts: _encode(texts, shared.value), _ENCODED)
+    encoded = tasks.map_batches(rows, lambda some: _encode(some, shared.value), _ENCODED)
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     weights = gru.initial_weights(lexicon.unit_counts, seed)
     for step in range(averaging_steps):
         share = encoded.where("trains").where(F.pmod(F.xxhash64("id"), averaging_steps) == step)
-        weights = _train(share, weights, _LEARNING_RATE * (1 - step / averaging_steps))
+        rate = _LEARNING_RATE * (1 - step / averaging_steps)
+        weights = _train(share.select("units"), weights, rate)
 
     scored = _with_likelihood(encoded.drop("rare"), weights)
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
@@ -154,7 +154,8 @@ def _ending_units(words: pa.StringArray) -> np.ndarray:
     ending = np.zeros(len(words), np.int64)
     for back in range(_ENDING_BYTES):
         spots = offsets[1:] - 1 - back
-        ending += data.take(spots, mode="clip").astype(np.int64) * (spots >= offsets[:-1]) << 8 * back
+        byte = np.where(spots >= offsets[:-1], data.take(spots, mode="clip"), 0)
+        ending += byte.astype(np.int64) << 8 * back
     return _OWN_UNITS + ending % _ENDINGS
 
 
@@ -197,7 +198,7 @@ def _rare_counts(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _train(encoded: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
+def _train(sequences: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
     """The mean, by tokens, of the weights that the tasks reach on their own documents."""
 
     def train(rows: tasks.Batches) -> tasks.Batches:
@@ -209,13 +210,9 @@ def _train(encoded: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
             places, tokens = np.arange(len(reached)), np.full(len(reached), tokens)
             yield pa.record_batch({"place": places, "weight": reached, "tokens": tokens})
 
-    mean = (
-        encoded.select("units")
-        .transform(tasks.map_batches, train, "place long, weight float, tokens long")
-        .groupBy("place")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("mean"))
-        .toArrow()
-    )
+    copies = tasks.map_batches(sequences, train, "place long, weight float, tokens long")
+    weighted = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
+    mean = copies.groupBy("place").agg(weighted.alias("mean")).toArrow()
     return mean.sort_by("place")["mean"].to_numpy().astype(np.float32) if len(mean) else weights
 
 
@@ -226,4 +223,5 @@ def _with_likelihood(encoded: DataFrame, weights: np.ndarray) -> DataFrame:
         data, offsets = batches.byte_view(sequences)
         return pa.array(gru.log_likelihoods(weights, data.view("<u2"), offsets // 2) / math.log(10))
 
-    return encoded.withColumn("log_units", tasks.arrow_function(likelihood, "double")("units")).drop("units")
+    log_units = tasks.arrow_function(likelihood, "double")("units")
+    return encoded.withColumn("log_units", log_units).drop("units")

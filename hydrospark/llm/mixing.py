@@ -55,7 +55,8 @@ class Mixture:
         keyed = docs.select(F.struct("*").alias("row"), _cell(self.dimensions))
         probability = F.coalesce("probability", F.lit(0.0))
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")[id_col]), 11) / 2.0**53
-        row = F.col("row").withField("probability", probability).withField("kept", draw < probability)
+        kept = draw < probability
+        row = F.col("row").withField("probability", probability).withField("kept", kept)
         return keyed.join(self.cells, "cell", "left").select(row.alias("row")).select("row.*")
 
 
@@ -76,7 +77,7 @@ def describe_documents(docs: DataFrame, text_col: str = "text", topics: int = TO
         keywords = np.zeros(len(texts), np.int64)
         np.maximum.at(keywords, pairs >> 32, counts << 32 | hashes[pairs & 0xFFFFFFFF])
         topic = pa.array((keywords & 0xFFFFFFFF) % topics, mask=keywords == 0)
-        return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), topic], ["n_tokens", "topic"])
+        return pa.StructArray.from_arrays([np.diff(offsets), topic], ["n_tokens", "topic"])
 
     described = tasks.column_function(describe, "n_tokens long, topic long")(text_col)
     return with_fields(docs, described, "n_tokens", "topic")

@@ -53,14 +53,14 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance, and its draw, in a mix that evens out sources, languages and topics."""
+    """Each document's chance and draw in a mix that evens out sources, languages and topics."""
     described = describe_documents(read_table(spark, data_dir, "documents"))
     described = stored(described.select("doc_id", *DIMENSIONS, "n_tokens"), "described")
     return fit_mixture(described).sample(described)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's WARC record, after it was archived by content, rebuilt into files and read back."""
+    """Each page's WARC record, archived by content, rebuilt into files and read back."""
     folder = scratch_folder(spark, "warc")
     archive = WebArchive(spark, files.child(folder, "archive"))
     archive.store_pages(read_table(spark, data_dir, "pages"))

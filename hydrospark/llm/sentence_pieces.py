@@ -49,7 +49,9 @@ def encode_pieces(
     The added columns replace any of the same names.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
-    fields = {"ids": batches.id_type(packed), "n_tokens": "long"} | ({"decoded": "string"} if decode else {})
+    fields = {"ids": batches.id_type(packed), "n_tokens": "long"}
+    if decode:
+        fields["decoded"] = "string"
 
     def encode(texts: pa.Array) -> pa.Array:
         texts = batches.or_empty(texts)
@@ -132,7 +134,8 @@ class PieceModel:
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and offsets of the texts, each with a begin and an end id."""
         normal = pa.array(map(self.library.normalize, texts.to_pylist()), pa.string())
-        words, numbers, offsets = batches.cut_before_spaces(pc.replace_substring(normal, _SPACE, " "))
+        spaced = pc.replace_substring(normal, _SPACE, " ")
+        words, numbers, offsets = batches.cut_before_spaces(spaced)
         ids, word_offsets = batches.flat_view(self._encode_words(words).take(numbers))
         offsets = word_offsets[offsets]
         marks = np.tile([self.library.bos_id(), self.library.eos_id()], len(texts))

@@ -55,7 +55,8 @@ def signatures(rows: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
             )
 
     key = rows.schema["key"].dataType.simpleString()
-    return tasks.map_batches(rows, sign, f"key {key}, size long, digest binary, point binary, routes array<long>")
+    schema = f"key {key}, size long, digest binary, point binary, routes array<long>"
+    return tasks.map_batches(rows, sign, schema)
 
 
 def overlap(left: Column, right: Column, ngram: int) -> Column:

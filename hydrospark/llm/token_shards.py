@@ -210,11 +210,11 @@ class _Encoder:
 
 def _encodes_word_by_word(definition: dict) -> bool:
     """Whether no step of a tokenizer looks across the cuts of `batches.cut_before_spaces`."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or " " in token["content"] for token in added)
     )

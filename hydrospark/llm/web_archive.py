@@ -103,9 +103,8 @@ class WebArchive:
             filled.where("NOT shared").join(payloads.where("NOT shared"), "sha256", "left"),
             lookup(filled.where("shared"), payloads.where("shared"), ["sha256"]),
         )
-        verified = F.when(_address(F.col("payload")) == F.col("sha256"), F.col("payload")).otherwise(
-            _fail("the archive lacks an intact payload for ")
-        )
+        intact = F.when(_address(F.col("payload")) == F.col("sha256"), F.col("payload"))
+        verified = intact.otherwise(_fail("the archive lacks an intact payload for "))
         kept = ("file", "position", "head")
         single, shared = (part.select(*kept, verified.alias("payload")) for part in parts)
         bare = headers.where(F.col("sha256").isNull()).select(*kept, F.lit(b"").alias("payload"))
