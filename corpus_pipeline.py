@@ -1,8 +1,8 @@
 """From raw documents to token ids for training.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of source
-tables. All but the last return some of their rows with the columns unchanged. What a stage does with
-nulls, repeats and empty tables is what its operator in ``hydrospark.llm`` does.
+tables. All but the last return some of their rows with the columns unchanged. What a stage does
+with nulls, repeats and empty tables is what its operator in ``hydrospark.llm`` does.
 """
 
 from __future__ import annotations
