@@ -24,7 +24,7 @@ _ARCHIVE = "hydrospark-tasks.zip"
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Give ``work`` the Arrow batches of each partition."""
     _ship_library(df.sparkSession)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(lambda rows: _then_release(work(rows)), schema)
 
 
 def arrow_function(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -36,12 +36,19 @@ def arrow_function(work: Callable[..., pa.Array], returns: str) -> Callable[...,
 def column_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A Spark function that gives ``work`` one column in slices of a few megabytes."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(values[part]) for part in batches.slices(values)])
+    def apply(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (values[part] for values in column for part in batches.slices(values))
+        return _then_release(map(work, parts))
 
     return arrow_function(apply, returns)
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Give Arrow's spare memory back at the end of a task, since the worker may then sit idle."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the sources to the executors once, unless the job was submitted as an archive."""
     context = spark.sparkContext
