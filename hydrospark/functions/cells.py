@@ -19,6 +19,8 @@ DEPTH_SUM_TYPE = "decimal(38,18)"
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 _COMMA_NUMBER = r"[+-]?(?:\d++[.,]?\d*|[.,]\d+)"
+# Such a number with no more digits than `DEPTH_TYPE` holds, leading and trailing zeros aside.
+_DEPTH = r"[+-]?(?=[.,]?\d)0*+\d{0,15}+(?:[.,]\d{0,18}+0*+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
@@ -60,12 +62,28 @@ def parse_number(cell: ColumnOrName, strict: bool = False) -> Column:
     return _insist(cell, parsed, "number") if strict else parsed
 
 
+def parse_comma_number(cell: ColumnOrName) -> Column:
+    """The nearest double to a number whose decimal mark is a comma or a point."""
+    cell = as_column(cell)
+    return F.when(_has_shape(cell, _COMMA_NUMBER), _with_point(cell).cast("double"))
+
+
+def is_negative(cell: ColumnOrName) -> Column:
+    """Whether a readable number is below zero, by its text and so however slightly."""
+    return as_column(cell).rlike(r"^ *-[0.,]*[1-9]")
+
+
 def parse_decimal_comma(cell: ColumnOrName, strict: bool = False) -> Column:
-    """An exact rain depth from a number whose decimal mark is a comma or a point."""
+    """An exact rain depth from a number whose decimal mark is a comma or a point.
+
+    A readable number with more digits than `DEPTH_TYPE` holds fails the job rather than be changed.
+    """
     cell = as_column(cell)
-    parsed = F.when(cell == _NO_RAIN, F.lit(0).cast(DEPTH_TYPE)).when(
-        _has_shape(cell, _COMMA_NUMBER),
-        F.replace(cell, F.lit(","), F.lit(".")).try_cast(DEPTH_TYPE),
+    too_long = F.concat(F.lit("rain depth beyond 15 whole digits or 18 decimals: "), cell)
+    parsed = (
+        F.when(cell == _NO_RAIN, F.lit(0).cast(DEPTH_TYPE))
+        .when(_has_shape(cell, _DEPTH), _with_point(cell).cast(DEPTH_TYPE))
+        .when(_has_shape(cell, _COMMA_NUMBER), F.raise_error(too_long))
     )
     return _insist(cell, parsed, "rain depth") if strict else parsed
 
@@ -93,6 +111,10 @@ def _has_shape(cell: Column, pattern: str) -> Column:
     return cell.rlike(rf"^ *{pattern} *\z")
 
 
+def _with_point(cell: Column) -> Column:
+    return F.replace(cell, F.lit(","), F.lit("."))
+
+
 def _insist(cell: Column, parsed: Column, kind: str) -> Column:
     failure = F.raise_error(F.concat(F.lit(f"unreadable {kind}: "), cell))
     return F.coalesce(parsed, F.when(is_filled(cell), failure))

@@ -60,7 +60,9 @@ def typed_readings(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     An unreadable cell becomes null, or fails the job if ``strict``.
     """
-    return _parse_readings(lines.where(F.col(STATION) != ""), strict).drop(RAW_TIME, RAW_DEPTH)
+    named = _with_time(lines.where(F.col(STATION) != ""), strict)
+    depth = cells.parse_decimal_comma(RAW_DEPTH, strict)
+    return named.withColumn(DEPTH, depth).drop(RAW_TIME, RAW_DEPTH)
 
 
 def timed(readings: DataFrame) -> DataFrame:
@@ -71,17 +73,17 @@ def timed(readings: DataFrame) -> DataFrame:
 def checked_readings(lines: DataFrame) -> DataFrame:
     """All gauge lines, as written and typed, with the first ``reason`` not to use each, if any.
 
-    An empty value is no fault: the gauge reported, but had nothing to say.
+    An empty value is no fault: the gauge reported, but had nothing to say. Nothing is added up
+    here, so ``rain_mm`` is a double and a number may have any length.
     """
     reason = (
         F.when(F.col(STATION).isNull(), "no_station")
         .when(F.col(READING_TIME).isNull(), "bad_time")
         .when(cells.is_unreadable(RAW_DEPTH, DEPTH), "bad_value")
-        .when(F.col(DEPTH) < 0, "negative_value")
-    )
-    return blanks_to_null(_parse_readings(lines, strict=False)).withColumn(
-        "reason", evaluated_once(reason)
+        .when(cells.is_negative(RAW_DEPTH), "negative_value")
     )
+    typed = _with_time(lines, strict=False).withColumn(DEPTH, cells.parse_comma_number(RAW_DEPTH))
+    return blanks_to_null(typed).withColumn("reason", evaluated_once(reason))
 
 
 def cast_measures(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
@@ -110,9 +112,5 @@ def project_columns(
     return df.select(*(name for name in (df.columns if keep is None else keep) if name not in drop))
 
 
-def _parse_readings(lines: DataFrame, strict: bool) -> DataFrame:
-    return lines.select(
-        "*",
-        evaluated_once(cells.parse_time(RAW_TIME, strict)).alias(READING_TIME),
-        cells.parse_decimal_comma(RAW_DEPTH, strict).alias(DEPTH),
-    )
+def _with_time(lines: DataFrame, strict: bool) -> DataFrame:
+    return lines.withColumn(READING_TIME, evaluated_once(cells.parse_time(RAW_TIME, strict)))

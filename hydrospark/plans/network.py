@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrospark.operators import cleaning, rainfall, sample_rain
@@ -58,4 +56,4 @@ class Network:
         return sample_rain.quality_fact(self.samples(), self.daily())
 
     def _pattern(self, name: str) -> str:
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", files.child(self.folder, f"{name}.parquet"))
+        return files.literal(files.child(self.folder, f"{name}.parquet"))

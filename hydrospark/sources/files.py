@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A glob that matches just this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, as the catalog records it."""
     file_system, resolved = resolve(spark, path)
@@ -22,6 +30,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder holds anything whose name matches a glob."""
+    file_system, resolved = resolve(spark, child(folder, pattern))
+    return bool(file_system.globStatus(resolved))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, resolved = resolve(spark, path)
+    with closing(file_system.create(resolved)) as out:
+        out.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
+    """A small text file. It must exist unless there is a default."""
+    file_system, resolved = resolve(spark, path)
+    if default is not None and not file_system.exists(resolved):
+        return default
+    with closing(file_system.open(resolved)) as source:
+        return source.readAllBytes().decode()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
     file_system, resolved = resolve(spark, path)

@@ -48,6 +48,15 @@ def test_what_a_cast_would_accept_is_still_unreadable(spark):
         assert set(evaluate(spark, parser, texts)) == {None}
 
 
+def test_a_depth_is_carried_exactly_or_fails_the_job(spark):
+    longest = ["-999999999999999,999999999999999999", "0" * 40 + "1,5" + "0" * 40]
+    exact = [Decimal(text.replace(",", ".")) for text in longest]
+    assert evaluate(spark, cells.parse_decimal_comma, longest) == exact
+    for text in ("1000000000000000", "0,0499999999999999999", "-0,0000000000000000001"):
+        with pytest.raises(SparkRuntimeException, match=f"rain depth beyond .*: {text}"):
+            evaluate(spark, cells.parse_decimal_comma, [text])
+
+
 def test_times_keep_their_own_clock(spark):
     texts = [" 2025-03-09 02:30:00.000001 ", "2024-02-29 23:59:59.9"]
     assert evaluate(spark, cells.parse_time, texts) == [
