@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from hydrospark.operators.cleaning import timed
 from hydrospark.operators.rainfall import with_day
 from hydrospark.schemas import DAILY_MM, DAY, DEPTH, READING_TIME, STATION, STATION_DAY
 
-SEASON_FEATURES = ("season_sin", "season_cos")
+# The share of wet days in the past month stands for the season. Unlike a yearly cycle, it can be
+# learned from a record of any length.
 RAIN_FEATURES = (
     "wet_today",
     "rain_today",
@@ -22,12 +21,8 @@ RAIN_FEATURES = (
     "rain_yesterday",
     "rain_two_days_ago",
     "wet_share_of_month",
-    *SEASON_FEATURES,
 )
 
-# Greater daily totals are gauge faults, and must not dominate a fit.
-_MAX_PLAUSIBLE_MM = 200.0
-
 
 def rain_features(readings: DataFrame) -> DataFrame:
     """The daily total and the `RAIN_FEATURES` of every station-day whose total is known."""
@@ -54,18 +49,15 @@ def rain_features(readings: DataFrame) -> DataFrame:
     def rain_before(days_ago: int) -> Column:
         return F.zeroifnull(F.max("rain_today").over(series.rangeBetween(-days_ago, -days_ago)))
 
-    season = F.dayofyear(DAY) * (2 * math.pi / 365.25)
     derived = {
         "rain_today_squared": F.col("rain_today") ** 2,
         "rain_yesterday": rain_before(1),
         "rain_two_days_ago": rain_before(2),
         "wet_share_of_month": F.avg("wet_today").over(series.rangeBetween(-29, 0)),
-        "season_sin": F.sin(season),
-        "season_cos": F.cos(season),
     }
     return days.withColumns(derived).select(*STATION_DAY, DAILY_MM, *RAIN_FEATURES)
 
 
 def _scaled(depth: Column) -> Column:
-    """``ln(1 + depth)``, with null and negative depths as none and spikes clipped."""
-    return F.log1p(F.least(F.greatest(depth, F.lit(0.0)), F.lit(_MAX_PLAUSIBLE_MM)))
+    """``ln(1 + depth)``, with null and negative depths as none."""
+    return F.log1p(F.greatest(depth, F.lit(0.0)))

@@ -23,8 +23,8 @@ from hydrospark.schemas import (
     VISIT,
 )
 
-# Far beyond any river; it only keeps a wild extrapolation finite.
-_MAX_ESTIMATE_NTU = 1e6
+# The exponential of anything much greater overflows a double.
+_MAX_EXPONENT = 709.0
 
 
 def closure_risk(
@@ -57,7 +57,7 @@ def turbidity_from_rain(
         rain_features(readings).withColumnRenamed(DAY, SAMPLE_DATE), STATION_DATE
     ).select(*VISIT, DAILY_MM, TURBIDITY, label.alias("label"), *RAIN_FEATURES)
     model = GroupedModel(folder, SITE, RAIN_FEATURES, logistic=False, prior_cases=3)
-    estimate = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(_MAX_ESTIMATE_NTU))
+    estimate = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_EXPONENT)))
     return train_and_score(model, deal_out(cases), SAMPLE_DATE, split).select(
         *VISIT, DAILY_MM, TURBIDITY, estimate.alias("predicted_turbidez")
     )

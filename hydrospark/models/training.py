@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import cached, materialize
-from hydrospark.models.features import SEASON_FEATURES
+from hydrospark.distributed.ranks import running_counts
 from hydrospark.sources import files
 
 logger = logging.getLogger(__name__)
 
 _RIDGE = 1e-4
-_TOLERANCE = 1e-2
-_AUC_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -43,14 +42,16 @@ class GroupedModel:
             F.sum("label").alias("label_sum"), F.count("*").alias("label_count")
         )
         sums.write.parquet(self.path("levels"))
-        levels, mean = self._levels(training)
+        levels = self._levels(training)
+        mean = levels.agg(F.try_divide(F.sum("label_sum"), F.sum("label_count"))).first()[0]
+        files.write_text(training.sparkSession, self.path("mean.json"), json.dumps(mean))
         if mean is None:
             return
         # A case is left out of its own level, as it would be when it is predicted.
         level = self._level(F.col("label_sum") - F.col("label"), F.col("label_count") - 1, mean)
         examples = training.join(levels, self.group).select("label", self._vector(level))
         family = "binomial" if self.logistic else "gaussian"
-        estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=_TOLERANCE)
+        estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
         with cached(examples):
             estimator.fit(examples).save(self.path("regression"))
 
@@ -59,12 +60,12 @@ class GroupedModel:
 
         A model that had nothing to learn from predicts even odds, or zero for an amount.
         """
-        levels, mean = self._levels(cases)
+        mean = json.loads(files.read_text(cases.sparkSession, self.path("mean.json")))
         if mean is None:
             guess = F.lit(0.5 if self.logistic else 0.0)
             return cases.withColumns({"prediction": guess, "baseline": guess})
         level = self._level(F.zeroifnull("label_sum"), F.zeroifnull("label_count"), mean)
-        with_levels = cases.join(levels, self.group, "left")
+        with_levels = cases.join(self._levels(cases), self.group, "left")
         examples = with_levels.select(*cases.columns, self._vector(level))
         model = GeneralizedLinearRegressionModel.load(self.path("regression"))
         return model.transform(examples).drop("features").withColumn("baseline", F.lit(mean))
@@ -73,11 +74,10 @@ class GroupedModel:
         """Where a part of the model, or of its evaluation, is stored."""
         return files.child(self.folder, part)
 
-    def _levels(self, cases: DataFrame) -> tuple[DataFrame, float | None]:
+    def _levels(self, cases: DataFrame) -> DataFrame:
         group_type = dict(cases.dtypes)[self.group]
         schema = f"{self.group} {group_type}, label_sum double, label_count bigint"
-        levels = cases.sparkSession.read.schema(schema).parquet(self.path("levels"))
-        return levels, levels.agg(F.try_divide(F.sum("label_sum"), F.sum("label_count"))).first()[0]
+        return cases.sparkSession.read.schema(schema).parquet(self.path("levels"))
 
     def _level(self, total: Column, count: Column, mean: float) -> Column:
         level = (total + self.prior_cases * mean) / (count + self.prior_cases)
@@ -95,36 +95,30 @@ def train_and_score(model: GroupedModel, cases: DataFrame, day: str, split: date
     """
     spark = cases.sparkSession
     cases = materialize(cases)
-    training = cases.where((F.col(day) < split) & F.col("label").isNotNull())
-    if training.select(F.month(day)).distinct().count() < 12:
-        # A yearly cycle fitted to part of a year swings wildly in the rest of it.
-        training = training.withColumns(dict.fromkeys(SEASON_FEATURES, F.lit(0.0)))
-    model.fit(training)
+    model.fit(cases.where((F.col(day) < split) & F.col("label").isNotNull()))
     scored = model.predict(cases.where(F.col(day) >= split)).drop(*model.features)
     scored.write.parquet(model.path("predictions"))
     scored = spark.read.schema(scored.schema).parquet(model.path("predictions"))
 
-    report = quality(scored, model.logistic)
-    report.write.json(model.path("quality"))
-    stored = spark.read.schema(report.schema).json(model.path("quality"))
-    logger.info("model %s, tested from %s: %s", model.folder, split, stored.first().asDict())
+    report = json.dumps(quality(scored, model.logistic).first().asDict())
+    files.write_text(spark, model.path("quality"), report)
+    logger.info("model %s, tested from %s: %s", model.folder, split, report)
     return scored
 
 
 def quality(scored: DataFrame, with_auc: bool) -> DataFrame:
     """One row: the mean squared error of the predictions beside that of the constant baseline.
 
-    ``with_auc`` adds the area under the ROC curve, on which the baseline scores 0.5. It is taken
-    over probabilities rounded to four decimals, so at most 10,001 rows are ever put in order.
+    ``with_auc`` adds the exact area under the ROC curve, on which the baseline scores 0.5.
     """
     label = F.col("label")
-    level = F.round("prediction", _AUC_DECIMALS) if with_auc else F.lit(0.0)
     levels = (
         scored.where(label.isNotNull())
-        .groupBy(level.alias("level"))
+        .groupBy((F.col("prediction") if with_auc else F.lit(0.0)).alias("value"))
         .agg(
             F.count("*").alias("cases"),
             F.sum(label).alias("positive"),
+            F.sum(1 - label).alias("negative"),
             F.sum((label - F.col("prediction")) ** 2).alias("error"),
             F.sum((label - F.col("baseline")) ** 2).alias("baseline_error"),
         )
@@ -135,9 +129,7 @@ def quality(scored: DataFrame, with_auc: bool) -> DataFrame:
         F.try_divide(F.sum("baseline_error"), F.sum("cases")).alias("baseline_mse"),
     ]
     if with_auc:
-        negative = F.col("cases") - F.col("positive")
-        outranked = F.sum(negative).over(Window.orderBy("level")) - negative / 2
-        levels = levels.withColumn("outranked", outranked)
-        wins = F.sum(F.col("positive") * F.col("outranked"))
-        measures.append(F.try_divide(wins, F.sum("positive") * F.sum(negative)).alias("auc"))
+        levels = running_counts(levels, [], ["negative"])
+        wins = F.sum(F.col("positive") * (F.col("negative_below") + F.col("negative") / 2))
+        measures.append(F.try_divide(wins, F.sum("positive") * F.sum("negative")).alias("auc"))
     return levels.agg(*measures)

@@ -95,7 +95,7 @@ def test_the_stored_quality_report_is_right(spark, half_year_dir, tmp_path):
         "cases": len(actual),
         "mse": pytest.approx(mse(actual, predicted)),
         "baseline_mse": pytest.approx(mse(actual, known.mean())),
-        "auc": pytest.approx(auc(actual, predicted), abs=1e-3),
+        "auc": pytest.approx(auc(actual, predicted), abs=1e-12),
     }
 
 
