@@ -86,29 +86,29 @@ def sampling_plan(
     samples: DataFrame,
     daily: DataFrame,
     sites: DataFrame,
-    start: date | None = None,
+    start: date,
     horizon_days: int = 182,
     wet_share: float = 0.5,
     flexible_days: int = FLEXIBLE_DAYS,
 ) -> DataFrame:
     """Each site's coming visits, planned so that about ``wet_share`` of them fall on rainy days.
 
-    Visits keep the site's past spacing and begin at ``start``, by default the day after the
-    network's last sample. Rain cannot be dated months ahead, so a visit is either ``fixed`` on its
-    ``planned_date`` or ``on_call``: the team goes on the first rainy day of its window, or else on
-    the last day. As few visits as the target needs are put on call, where that gains the most.
+    Visits begin at ``start`` and keep the site's past spacing; every site gets at least one. Rain
+    cannot be dated months ahead, so a visit is either ``fixed`` on its ``planned_date`` or
+    ``on_call``: the team goes on the first rainy day of its window, or else on the last day. A
+    window reaches ``flexible_days`` to either side, or less where the next would overlap it. As few
+    visits as the target needs are put on call, where that gains the most.
 
     ``wet_probability`` comes from a wet/dry Markov chain for the site's gauge and calendar month.
     """
-    start = start or _day_after_the_record(samples)
-    window_days = 2 * flexible_days + 1
-    spacing = F.greatest(F.least("spacing", F.lit(horizon_days)), F.lit(window_days))
+    spacing = F.col("spacing")
+    window_days = F.least(spacing, F.lit(2 * flexible_days + 1))
     opens = F.date_add(F.lit(start), (F.col("visit_no") - 1) * spacing)
-    visit_count = F.greatest(F.floor(horizon_days / spacing).cast("int"), F.lit(1))
+    visit_count = F.greatest(((horizon_days - window_days) / spacing).cast("int") + 1, F.lit(1))
     visits = (
         _site_habits(samples, sites)
         .withColumn("visit_no", F.explode(F.sequence(F.lit(1), visit_count)))
-        .withColumn("planned_date", F.date_add(opens, flexible_days))
+        .withColumn("planned_date", F.date_add(opens, (window_days / 2).cast("int")))
         .withColumn("month", F.month("planned_date"))
     )
 
@@ -129,8 +129,8 @@ def sampling_plan(
             STATION,
             "planned_date",
             F.when(on_call, "on_call").otherwise("fixed").alias("mode"),
-            F.when(on_call, F.date_sub("planned_date", flexible_days)).alias("window_start"),
-            F.when(on_call, F.date_add("planned_date", flexible_days)).alias("window_end"),
+            F.when(on_call, opens).alias("window_start"),
+            F.when(on_call, F.date_add(opens, window_days - 1)).alias("window_end"),
             probability.alias("wet_probability"),
             F.avg(probability).over(site).alias("expected_wet_share"),
         )
@@ -141,13 +141,6 @@ def _visits(samples: DataFrame) -> DataFrame:
     return samples.select(SITE, *STATION_DATE).dropna().distinct()
 
 
-def _day_after_the_record(samples: DataFrame) -> date:
-    """The day after the last sample. A date over a year later than nearly all others is a typo."""
-    cutoff = samples.agg(F.date_add(F.percentile_approx(SAMPLE_DATE, 0.95), 365)).scalar()
-    plausible = samples.where(F.col(SAMPLE_DATE) <= cutoff)
-    return plausible.agg(F.date_add(F.max(SAMPLE_DATE), 1)).first()[0] or date.today()
-
-
 def _site_habits(samples: DataFrame, sites: DataFrame) -> DataFrame:
     """Every listed or sampled site with its gauge and its median days between visits.
 

@@ -1,4 +1,9 @@
-"""Telling a slip of the pen from a real response to rain."""
+"""Telling a slip of the pen from a real response to rain, and both from the river's own variation.
+
+Each possible cause gets odds against natural variation. Those of an error are how often it is made,
+times how much better the corrected value fits the site than the written one. Those of rain are how
+much more often the network sees such outliers after rain than otherwise.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from pyspark.sql import functions as F
 from hydrospark.distributed.execution import materialize
 from hydrospark.operators.corrections import backfill_labels, mark_listed
 from hydrospark.operators.fields import as_rows, long_form
-from hydrospark.operators.outliers import with_fences
+from hydrospark.operators.outliers import FENCE_DISTANCE, with_fences
 from hydrospark.operators.sample_quality import outside_domain
 from hydrospark.operators.sample_rain import reconcile_rain
 from hydrospark.schemas import (
@@ -23,31 +28,40 @@ from hydrospark.schemas import (
     VISIT,
 )
 
-TRANSCRIPTION_EVIDENCE = ("reported_swap", "impossible_value", "unreported_swap", "decimal_slip")
-RAIN_EVIDENCE = ("gauge_rain", "field_rain", "rain_the_day_before")
+# The odds of each error before the value is seen. They are assumptions about careful hand typing.
+ERROR_ODDS = {
+    "reported_swap": 3.0,
+    "unreported_swap": 0.02,
+    "decimal_slip": 3e-4,
+    "stray_value": 3e-4,
+}
 
 _PARTNERS = {SALINITY: DISSOLVED_SOLIDS, DISSOLVED_SOLIDS: SALINITY}
-_MAY_BE_NEGATIVE = ("temperatura_agua_c", "temperatura_ar_c")
-# A lost decimal point is only suspected of a value this many times its upper fence.
-_FAR_OUT = 3
+_TEMPERATURES = ("temperatura_agua_c", "temperatura_ar_c")
+# Until the network's own record says otherwise, runoff is taken to make high values of all that it
+# carries into a river this many times as frequent, and to leave the other measures alone.
+_RUNOFF_LIFT = 4.0
+_NOT_CARRIED = (*_TEMPERATURES, "od", *NUMBER_DOMAINS)
+# A value that is wrong in no particular way may be anything within three orders of magnitude.
+_STRAY_DENSITY = 1 / 7
 
 
-def triage_outliers(
-    fact: DataFrame, notes: DataFrame, reports: DataFrame, min_lift: float = 2.0
-) -> DataFrame:
-    """Give every outlier a ``verdict``, and the strongest ``evidence`` found for it.
+def triage_outliers(fact: DataFrame, notes: DataFrame, reports: DataFrame) -> DataFrame:
+    """Give every outlier its likeliest cause as ``verdict``, with the ``evidence`` for it.
 
     ``transcription_error``
-        Salinity and dissolved solids look exchanged, whether reported or not; or the value is
-        impossible; or it is far too high and would be ordinary with a decimal point.
+        Salinity and dissolved solids look exchanged, whether reported or not; the value is
+        impossible; its decimal point slipped; or it strays further than the river ever would.
         ``suggested_value`` is what was probably meant, where that can be told.
     ``rain_response``
         It rained that day, by the gauge or the field team's labels and later notes, or on the day
-        before; and across the network such outliers (same measure, same side) are at least
-        ``min_lift`` times as frequent after rain as otherwise. That ratio is the ``rain_lift``.
-    ``unexplained``
-        Neither; or rain would explain it, but nobody knows whether it rained (``rain_unknown``).
-        These are the ones to check against the paper sheet.
+        before, which makes such outliers (same measure, same side) ``rain_lift`` times as frequent.
+        With ``rain_unknown`` nobody recorded the weather, but they hardly occur without rain.
+    ``natural_variation``
+        A ``mild_tail`` lies within twice the fences' reach, and a ``coarse_scale`` at a site whose
+        quartiles coincide. A value that is ``far_out`` has no explanation and is worth checking.
+
+    ``confidence`` is the probability of the verdict, and ``error_chance`` that of any error.
     """
     rain = (
         F.when(F.col("rained") & (F.col("decided_by") == "gauge"), "gauge_rain")
@@ -67,18 +81,24 @@ def triage_outliers(
     )
     # Two rows per measure, and so safe to broadcast.
     lifts = F.broadcast(_rain_lift(cells))
-    outlying = cells.dropna(subset="side").join(lifts, ["parameter", "side"])
-
-    evidence = F.col("evidence")
-    verdict = (
-        F.when(evidence.isin(*TRANSCRIPTION_EVIDENCE), "transcription_error")
-        .when(evidence.isin(*RAIN_EVIDENCE), "rain_response")
-        .otherwise("unexplained")
-    )
-    suggestion = F.when(evidence.endswith("_swap"), F.col("partner_value")).when(
-        evidence.isin(*TRANSCRIPTION_EVIDENCE), F.round("with_point", 6)
+    outlying = _with_errors(cells.dropna(subset="side").join(lifts, ["parameter", "side"]))
+
+    wet = F.when(F.col("rain").isNotNull(), 1).when(F.col("rained").isNull(), F.col("wet_share"))
+    rain_odds = F.greatest(wet * (F.col("rain_lift") - 1), F.lit(0.0))
+    error_odds = F.aggregate("errors.odds", F.lit(0.0), lambda total, odds: total + odds)
+    impossible = _impossible(F.col("parameter"), value)
+    real = F.when(impossible, 0.0).otherwise((1 + rain_odds) / (1 + rain_odds + error_odds))
+    weighed = outlying.withColumns(
+        {"error_chance": 1 - real, "rain_odds": rain_odds, "error": F.array_max("errors")}
     )
-    return _with_evidence(outlying, min_lift).select(
+
+    error_chance, rain_odds, error = map(F.col, ("error_chance", "rain_odds", "error"))
+
+    def by_verdict(wrong: Column | str, rainy: Column | str, natural: Column | str) -> Column:
+        return F.when(error_chance > 0.5, wrong).when(rain_odds > 1, rainy).otherwise(natural)
+
+    natural = (1 - error_chance) / (1 + rain_odds)
+    return weighed.select(
         *VISIT,
         "parameter",
         "value",
@@ -86,65 +106,102 @@ def triage_outliers(
         "high_fence",
         DAILY_MM,
         "rain_lift",
-        verdict.alias("verdict"),
-        "evidence",
-        suggestion.alias("suggested_value"),
+        by_verdict("transcription_error", "rain_response", "natural_variation").alias("verdict"),
+        by_verdict(error_chance, natural * rain_odds, natural).alias("confidence"),
+        "error_chance",
+        by_verdict(
+            F.when(impossible, "impossible_value").otherwise(error["evidence"]),
+            F.coalesce("rain", F.lit("rain_unknown")),
+            _kind_of_tail(value, F.col("own")),
+        ).alias("evidence"),
+        F.when(error_chance > 0.5, F.round(error["meant"], 6)).alias("suggested_value"),
     )
 
 
-def _with_evidence(outlying: DataFrame, min_lift: float) -> DataFrame:
-    """Weigh the clues. Those that rain could also have produced count only if it did not."""
-    parameter, value = F.col("parameter"), F.col("value")
+def _with_errors(outlying: DataFrame) -> DataFrame:
+    """Add ``errors``: the ``odds`` of each, its name as ``evidence``, and what was ``meant``."""
+    parameter, value, own = F.col("parameter"), F.col("value"), F.col("own")
 
     def of_partner(read: Callable[[str], Column]) -> Column:
         return F.coalesce(*(F.when(parameter == a, read(b)) for a, b in _PARTNERS.items()))
 
-    def fits(candidate: Column, fences: Column) -> Column:
-        return candidate.between(fences["low_fence"], fences["high_fence"])
+    def error(name: str, density: Column, meant: Column) -> Column:
+        odds = F.zeroifnull(ERROR_ODDS[name] * F.try_divide(density, "density"))
+        return F.struct(odds.alias("odds"), F.lit(name).alias("evidence"), meant.alias("meant"))
 
-    own = F.col("own")
-    with_point = F.coalesce(*(F.when(fits(value / n, own), value / n) for n in (10, 100, 1000)))
+    shifted = F.array(*(value / 10.0**places for places in (1, 2, 3, -1, -2)))
+    ordinary = F.filter(shifted, lambda meant: meant.between(own["low_fence"], own["high_fence"]))
     clues = outlying.withColumns(
         {
-            "partner_value": of_partner(F.col),
-            "partner_fences": F.col("fences")[of_partner(F.lit)],
-            "with_point": F.when(value > _FAR_OUT * F.col("high_fence"), with_point),
+            "density": _density(value, own),
+            "partner": of_partner(F.col),
+            "theirs": F.col("fences")[of_partner(F.lit)],
+            "shifted": F.get(ordinary, 0),
         }
     )
-    belongs_to_partner = fits(value, F.col("partner_fences"))
-    partner_belongs_here = fits(F.col("partner_value"), own)
-    follows_rain = F.col("rain_lift") >= min_lift
-    return clues.withColumn(
-        "evidence",
-        F.when(F.col("reported") & (belongs_to_partner | partner_belongs_here), "reported_swap")
-        .when(_impossible(parameter, value), "impossible_value")
-        .when(belongs_to_partner & partner_belongs_here, "unreported_swap")
-        .when(follows_rain & F.col("rain").isNotNull(), F.col("rain"))
-        .when(follows_rain & F.col("rained").isNull(), "rain_unknown")
-        .when(belongs_to_partner & F.col("partner_value").isNull(), "unreported_swap")
-        .when(F.col("with_point").isNotNull(), "decimal_slip"),
+    partner, theirs, reported = F.col("partner"), F.col("theirs"), F.col("reported")
+    partner_moves = F.try_divide(_density(partner, own), _density(partner, theirs))
+    exchanged = _density(value, theirs) * F.coalesce(partner_moves, F.lit(1.0))
+    errors = F.array(
+        error("reported_swap", F.when(reported, F.col("exchanged")), partner),
+        error("unreported_swap", F.when(~reported, F.col("exchanged")), partner),
+        error("decimal_slip", _density(F.col("shifted"), own), F.col("shifted")),
+        error("stray_value", F.lit(_STRAY_DENSITY), F.lit(None).cast("double")),
+    )
+    return clues.withColumn("exchanged", exchanged).withColumn("errors", errors)
+
+
+def _quartiles(fences: Column) -> tuple[Column, Column]:
+    low, high = fences["low_fence"], fences["high_fence"]
+    reach = (high - low) * (FENCE_DISTANCE / (1 + 2 * FENCE_DISTANCE))
+    return low + reach, high - reach
+
+
+def _density(value: Column, fences: Column) -> Column:
+    """How well a value fits a site: Student's t with 3 degrees of freedom on a log-like scale."""
+    lower, upper = _quartiles(fences)
+    unit = (upper - lower) / 2 + 1e-3
+    at, low, high = (F.asinh(number / unit) for number in (value, lower, upper))
+    # Where the quartiles coincide, the steps of the instrument hide the spread.
+    spread = F.when(upper > lower, F.greatest((high - low) / 1.35, F.lit(0.05))).otherwise(1.0)
+    return 0.3676 / spread * (1 + ((at - (low + high) / 2) / spread) ** 2 / 3) ** -2
+
+
+def _kind_of_tail(value: Column, fences: Column) -> Column:
+    lower, upper = _quartiles(fences)
+    reach = 2 * FENCE_DISTANCE * (upper - lower)
+    return (
+        F.when(lower == upper, "coarse_scale")
+        .when(value.between(lower - reach, upper + reach), "mild_tail")
+        .otherwise("far_out")
     )
 
 
 def _rain_lift(cells: DataFrame) -> DataFrame:
     """Per measure and side, how many times as frequent outliers are after rain as otherwise.
 
-    One outlier is moved from the wet to the dry count, so that none can vouch for itself.
+    One outlier is moved from the wet to the dry count, so that none can vouch for itself. What is
+    assumed of runoff weighs as much as one expected outlier.
     """
     wet = F.col("rain").isNotNull()
 
-    def lift(side: str) -> Column:
+    def lift(side: str, assumed: Column) -> dict[str, Column]:
         outlying = F.col("side") == side
         others = F.greatest(F.count_if(wet & outlying) - 1, F.lit(0))
-        wet_rate = F.try_divide(others, F.count_if(wet))
-        return wet_rate * (F.count_if(~wet) + 1) / (F.count_if(~wet & outlying) + 1)
+        expected = F.count_if(wet) * (F.count_if(~wet & outlying) + 1) / (F.count_if(~wet) + 1)
+        return {
+            "side": F.lit(side),
+            "rain_lift": (others + assumed) / (expected + 1),
+            "wet_share": F.count_if(wet) / F.count("*"),
+        }
 
-    sides = ({"side": F.lit(side), "rain_lift": lift(side)} for side in ("low", "high"))
+    by_runoff = F.when(F.col("parameter").isin(*_NOT_CARRIED), 1.0).otherwise(_RUNOFF_LIFT)
+    sides = [lift("low", F.lit(1.0)), lift("high", by_runoff)]
     return cells.groupBy("parameter").agg(as_rows(sides))
 
 
 def _impossible(parameter: Column, value: Column) -> Column:
-    impossible = (value < 0) & ~parameter.isin(*_MAY_BE_NEGATIVE)
+    impossible = (value < 0) & ~parameter.isin(*_TEMPERATURES)
     for name in NUMBER_DOMAINS:
         impossible |= (parameter == name) & outside_domain(name, value)
     return impossible

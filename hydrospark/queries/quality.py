@@ -64,7 +64,7 @@ def transposition_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each outlier a transcription error, a response to rain or unexplained."""
+    """Judge each outlier a transcription error, a response to rain or natural, and how surely."""
     network = Network(spark, data_dir)
     return triage.triage_outliers(
         network.fact(), network.raw("field_notes"), network.raw("swap_reports")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrospark.operators import sample_rain, sampling
 from hydrospark.plans.network import Network
-from hydrospark.schemas import DAYS_SINCE_RAIN, SITE, VISIT, WET
+from hydrospark.schemas import DAYS_SINCE_RAIN, SAMPLE_DATE, SITE, VISIT, WET
 
 
 def samples_without_rain_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +49,17 @@ def rain_targeted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.rain_targeted_visits(*_visits_and_days(spark, data_dir))
 
 
-def forecast_sampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan each site's next half year of visits so that about half fall on rainy days."""
-    sites = Network(spark, data_dir).table("sampling_sites")
-    return sampling.sampling_plan(*_visits_and_days(spark, data_dir), sites)
+def forecast_sampling_plan(
+    spark: SparkSession, data_dir: str, start: date | None = None
+) -> DataFrame:
+    """Plan half a year of visits, by default after the last day on record, half of them in rain."""
+    network = Network(spark, data_dir)
+    (visits, days), sites = _visits_and_days(spark, data_dir), network.table("sampling_sites")
+    if start is None:
+        arrivals = network.raw("rain_readings").select(F.col("received_at").cast("date"))
+        on_record = visits.select(SAMPLE_DATE).union(arrivals)
+        start = on_record.agg(F.date_add(F.max(SAMPLE_DATE), 1)).first()[0]
+    return sampling.sampling_plan(visits, days, sites, start)
 
 
 def _visits_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

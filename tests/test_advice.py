@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hydrospark.functions.cells import parse_comma_number
+from hydrospark.operators.fields import long_form
 from hydrospark.operators.sampling import sampling_plan
+from hydrospark.operators.triage import triage_outliers
 from hydrospark.plans.network import Network
 from hydrospark.queries import quality, visits
+from hydrospark.schemas import MEASURES, VISIT
 from tests.compare import assert_same_rows
 from tests.made_up import reading, sample, write_network
 
@@ -39,6 +43,7 @@ def test_triage_tells_planted_faults_from_planted_rain(spark, tmp_path):
         42: {"salinidade": 52, "tds": None},
         43: {"ph_sonda": 741},
         44: {"turbidez": 20},
+        45: {"temperatura_agua_c": 26},
         50: {"turbidez": 55, "condicao_tempo": None},
     }
     draw = random.Random(0)
@@ -76,25 +81,88 @@ def test_triage_tells_planted_faults_from_planted_rain(spark, tmp_path):
             (day(41), "tds", "transcription_error", "unreported_swap", 51.0),
             (day(42), "salinidade", "transcription_error", "unreported_swap", None),
             (day(43), "ph_sonda", "transcription_error", "impossible_value", 7.41),
-            (day(44), "turbidez", "unexplained", None, None),
-            (day(50), "turbidez", "unexplained", "rain_unknown", None),
+            (day(44), "turbidez", "natural_variation", "far_out", None),
+            (day(45), "temperatura_agua_c", "natural_variation", "mild_tail", None),
+            (day(50), "turbidez", "natural_variation", "far_out", None),
         ],
     )
 
 
+def precision_and_recall(judged, wrong):
+    blamed = judged.verdict == "transcription_error"
+    return wrong[blamed].mean(), blamed[wrong].mean()
+
+
+def test_triage_finds_faults_planted_in_a_real_network(spark, realistic_dir):
+    # The faults are made up for the test: lost decimal points and exchanged columns.
+    network, draw = Network(spark, realistic_dir), F.pmod(F.hash(*VISIT), 50)
+    faults = {
+        "temperatura_agua_c": (0, F.col("temperatura_agua_c") * 10),
+        "condutividade": (1, F.col("condutividade") * 100),
+        "salinidade": (2, F.col("tds")),
+        "tds": (2, F.col("salinidade")),
+    }
+    fact, clues = network.fact(), (network.raw("field_notes"), network.raw("swap_reports"))
+    spoilt = {
+        name: F.when(draw == n, cell).otherwise(F.col(name)) for name, (n, cell) in faults.items()
+    }
+    judged = triage_outliers(fact.withColumns(spoilt), *clues).withColumn("draw", draw)
+    own_errors = triage_outliers(fact, *clues).where("verdict = 'transcription_error'")
+    judged = judged.dropna(subset=VISIT).join(own_errors, list(VISIT), "anti").toPandas()
+    planted = judged.draw == judged.parameter.map({name: n for name, (n, _) in faults.items()})
+    precision, recall = precision_and_recall(judged, planted)
+    assert planted.sum() > 150 and precision >= 0.9 and recall >= 0.8
+
+
+def test_triage_agrees_with_the_paper_notebooks_that_it_never_saw(spark, realistic_dir):
+    entries = spark.read.parquet(f"{realistic_dir}/notebook_entries.parquet")
+    retyped = long_form(entries.withColumns({m: parse_comma_number(m) for m in MEASURES}), VISIT)
+    on_paper = retyped.groupBy(*VISIT, "parameter").agg(F.collect_set("value").alias("on_paper"))
+    judged = (
+        quality.outlier_triage(spark, realistic_dir)
+        .join(on_paper, [*VISIT, "parameter"])
+        .withColumn("wrong", ~F.array_contains("on_paper", F.col("value")))
+        .toPandas()
+    )
+    precision, recall = precision_and_recall(judged, judged.wrong)
+    assert precision >= 0.75 and recall >= 0.7
+    assert judged.confidence.between(0.25, 1).all()
+    assert judged.error_chance.mean() == pytest.approx(judged.wrong.mean(), abs=0.02)
+
+
+def test_a_plan_starts_after_all_visits_and_keeps_each_site_s_spacing(spark, tmp_path):
+    sheets = [sample(1, date(2023, 1, 1) + timedelta(days=2 * n), "A") for n in range(100)]
+    sheets += [sample(2, day, "A") for day in ("2024-06-10", "2025-06-10")]
+    readings = [
+        reading("A", time, "5" if time.day % 9 == 0 else "0", received_at=time)
+        for time in (datetime(2023, 1, 1) + timedelta(days=n) for n in range(90))
+    ]
+    folder = write_network(tmp_path, water_samples=sheets, rain_readings=readings)
+    plan = visits.forecast_sampling_plan(spark, folder).orderBy("site_id", "visit_no").toPandas()
+    often, seldom = (site for _, site in plan.groupby("site_id"))
+    assert plan.window_start.fillna(plan.planned_date).min() == date(2025, 6, 11)
+    assert set(np.diff(often.planned_date)) == {timedelta(days=2)} and len(seldom) == 1
+    on_call = often.dropna()
+    assert set(on_call.window_end - on_call.window_start) == {timedelta(days=1)}
+
+
 def test_every_known_site_gets_a_plan_of_future_visits_that_do_not_overlap(spark, awkward):
-    plan = visits.forecast_sampling_plan(spark, awkward.folder).toPandas()
     samples = awkward.samples().select("site_id", "data_coleta").toPandas()
+    *_, last_visit, typo = sorted(set(samples.data_coleta.dropna()))
+    start = last_visit + timedelta(days=1)
+    plan = visits.forecast_sampling_plan(spark, awkward.folder, start).toPandas()
     listed = awkward.raw("sampling_sites").toPandas()
     assert set(plan.site_id) == {*samples.site_id, *listed.site_id}
     assert plan.wet_probability.between(0, 1).all()
-    *_, last_visit, typo = sorted(set(samples.data_coleta.dropna()))
     assert last_visit < plan.window_start.fillna(plan.planned_date).min()
     assert plan.planned_date.max() <= last_visit + timedelta(days=182) < typo
     for _, site in plan.sort_values("visit_no").groupby("site_id"):
-        assert (np.diff(site.planned_date) >= timedelta(days=7)).all()
+        window = site.window_start, site.window_end
+        opens, closes = (end.fillna(site.planned_date).to_numpy() for end in window)
+        assert (opens[1:] > closes[:-1]).all()
         assert site.expected_wet_share.iloc[0] == pytest.approx(site.wet_probability.mean())
-        assert site.wet_probability.mean() >= 0.5 or (site["mode"] == "on_call").all()
+        no_more_to_gain = (site["mode"] == "on_call").all() or len(site) == 182
+        assert site.wet_probability.mean() >= 0.5 or no_more_to_gain
 
 
 def test_a_plan_made_from_the_past_catches_the_rain_it_promises(spark, realistic_dir):
