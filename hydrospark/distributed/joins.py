@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.execution import materialize
+from hydrospark.distributed.execution import cached, materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_GROUP_ROWS = 50_000
@@ -63,9 +63,10 @@ def compute_now(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """
     if df.isLocal():
         return df
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(df)
+    with cached(df):
+        head = df.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows:
+            return materialize(df.select("*"))
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
@@ -81,6 +82,15 @@ def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how:
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
 
 
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored yet. Two nulls are equal.
+
+    ``rows`` should be `cached`. Spark then knows its true size, and if it is small filters the
+    stored rows against it where they lie instead of shuffling them.
+    """
+    return filter_by_keys(rows, filter_by_keys(stored, rows, keys, "semi"), keys, "anti")
+
+
 def by_group_size(
     df: DataFrame,
     keys: Sequence[str],

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
 from hydrospark.distributed.joins import lookup
-from hydrospark.functions.clock import hours_between, month_number
-from hydrospark.operators.corrections import mark_listed
+from hydrospark.functions.clock import hours_between, interval, month_number
 from hydrospark.operators.fields import as_rows
 from hydrospark.operators.intensity import trailing_rain
 from hydrospark.operators.rainfall import dated
@@ -65,17 +64,26 @@ def closure_rate_by_turbidity(
 ) -> DataFrame:
     """How often the supply was shut on the day of a visit, by the turbidity measured on it.
 
-    Each band runs from its ``from_ntu`` to the next. A visit counts once, at its highest value.
+    Each band runs from its ``from_ntu`` to the next. A visit counts once, at its highest value. The
+    supply was shut on every day that one of the `supply_outages` reaches into; of one whose end is
+    unknown, only the first is certain. Visits and closing days are put in order together, one row
+    per site and day, so no period is expanded into its days.
     """
-    closing_days = announcements.select(SITE, F.col("closed_at").cast("date").alias(SAMPLE_DATE))
-    visits = (
-        samples.where(F.col(SAMPLE_DATE).isNotNull() & (F.col(TURBIDITY) >= min(bands)))
-        .groupBy(*VISIT)
-        .agg(F.max(TURBIDITY).alias(TURBIDITY))
+    last_moment = F.greatest("closed_at", F.col("reopened_at") - interval(timedelta.resolution))
+    periods = announcements.select(
+        SITE,
+        F.col("closed_at").cast("date").alias(SAMPLE_DATE),
+        last_moment.cast("date").alias("last_day"),
     )
+    measured = samples.select(*VISIT, TURBIDITY).dropna().where(F.col(TURBIDITY) >= min(bands))
+    shut_until = F.max("last_day").over(Window.partitionBy(SITE).orderBy(SAMPLE_DATE))
     band = F.array_max(F.filter(F.lit(list(bands)), lambda start: start <= F.col(TURBIDITY)))
     return (
-        mark_listed(visits, closing_days, "closed")
+        measured.unionByName(periods, allowMissingColumns=True)
+        .groupBy(*VISIT)
+        .agg(F.max(TURBIDITY).alias(TURBIDITY), F.max("last_day").alias("last_day"))
+        .withColumn("closed", shut_until >= F.col(SAMPLE_DATE))
+        .dropna(subset=TURBIDITY)
         .groupBy(band.alias("from_ntu"))
         .agg(F.count("*").alias("visits"), F.count_if("closed").alias("closed_visits"))
         .withColumn("closure_rate", F.col("closed_visits") / F.col("visits"))

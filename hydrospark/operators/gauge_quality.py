@@ -11,7 +11,6 @@ from hydrospark.distributed.joins import lookup
 from hydrospark.functions.rain import exact_total
 from hydrospark.operators.cleaning import timed
 from hydrospark.operators.rainfall import dated, with_day
-from hydrospark.operators.sample_quality import duplicate_keys
 from hydrospark.schemas import ADEQUATE, COVERAGE, DAILY_MM, DAY, DEPTH, LOW, READING_TIME, STATION
 
 # 2^14 registers give a standard error of 0.8 %.
@@ -55,17 +54,20 @@ def coverage_summary(daily: DataFrame, keys: Sequence[str] = (STATION,)) -> Data
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Readings delivered more than once, in how many files, and whether the copies conflict.
 
-    A cheap count finds the few repeated times first, so the distinct counts see only those.
+    Copies are first counted by file and value, which shrinks a hot time before any shuffle. Only
+    the few repeated times then have their files and values told apart.
     """
     key = [STATION, READING_TIME]
-    repeated = duplicate_keys(timed(readings), key).select(*key)
     return (
-        lookup(timed(readings), repeated, key, "semi")
-        .groupBy(*key)
+        timed(readings)
+        .groupBy(*key, "source_file", DEPTH)
+        .count()
+        .withColumn("copies", F.sum("count").over(Window.partitionBy(*key)))
+        .where(F.col("copies") > 1)
+        .groupBy(*key, "copies")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("files"),
-            F.count_distinct(DEPTH).alias("distinct_values"),
+            F.size(F.collect_set("source_file")).cast("long").alias("files"),
+            F.size(F.collect_set(DEPTH)).cast("long").alias("distinct_values"),
             F.min(DEPTH).cast("double").alias("min_mm"),
             F.max(DEPTH).cast("double").alias("max_mm"),
         )

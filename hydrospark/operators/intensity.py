@@ -124,7 +124,8 @@ def trailing_rain(readings: DataFrame, moments: DataFrame, span: timedelta) -> D
     own_slice = slot_number(READING_TIME, _SLICE)
     needed = broadcast_if_small(closing.select(STATION, "slice").distinct())
     relevant = readings.withColumn("slice", own_slice).join(needed, [STATION, "slice"], "semi")
-    depths = distinct_depths(relevant).withColumn("slice", own_slice)
+    # Grouping by the slice too reuses the join's partitioning.
+    depths = relevant.groupBy(STATION, "slice", READING_TIME).agg(F.max(DEPTH).alias(DEPTH))
     # A range frame takes in the readings made at the very time of a marker.
     so_far = Window.partitionBy(STATION, "slice").orderBy(READING_TIME)
     return (

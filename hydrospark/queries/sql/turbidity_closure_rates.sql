@@ -6,7 +6,11 @@ WITH visits AS (
     WHERE data_coleta IS NOT NULL
     GROUP BY ALL
 ),
-closed AS (SELECT DISTINCT site_id, closed_at::DATE AS data_coleta FROM supply_closures)
+closed AS (
+    SELECT DISTINCT site_id, data_coleta
+    FROM visits JOIN supply_closures USING (site_id)
+    WHERE closed_at::DATE = data_coleta OR (closed_at < data_coleta AND reopened_at > data_coleta)
+)
 SELECT from_ntu, count(*) AS visits, count(closed.site_id) AS closed_visits,
        count(closed.site_id) / count(*) AS closure_rate
 FROM visits LEFT JOIN closed USING (site_id, data_coleta)

@@ -24,6 +24,7 @@ from hydrospark.operators import (
 from hydrospark.plans.network import Network
 from hydrospark.queries import check_sql, history
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.events import recorded
 from tests.made_up import reading, sample, write_network
 
 SPREAD_OUT = {
@@ -190,6 +191,13 @@ def test_only_a_checked_size_is_broadcast(spark, as_if_large, capsys):
         assert joined.count() == 10
 
 
+def test_a_frame_too_large_to_hold_is_still_computed_once(awkward, tmp_path):
+    lines = awkward.raw("rain_readings")
+    with recorded(awkward.spark, tmp_path) as work:
+        computed = joins.compute_now(lines, max_rows=10)
+    assert work.rows_scanned == computed.count() == lines.count()
+
+
 def test_readings_are_pruned_filtered_and_parsed_once_before_the_shuffle(awkward, capsys):
     with configured(awkward.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         awkward.fact().select("site_id", "choveu").explain()
