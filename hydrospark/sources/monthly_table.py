@@ -19,7 +19,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def month_key(date_column: str) -> Column:
+def month_key(date_column: Column | str) -> Column:
     """The partition of a date or time, such as 202501."""
     return F.coalesce(F.year(date_column) * 100 + F.month(date_column), F.lit(_UNDATED))
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Readings arrive up to weeks late and none may be dropped, so no watermark can ever expire state. A
-state store would have to hold the whole history. These jobs keep that history in month-partitioned
-tables instead, and each micro-batch reads and rewrites only the months that it touches.
+state store would have to hold the whole history. These jobs keep that history in tables instead. A
+micro-batch adds its own rows or partial sums, and looks up only the days and stations it touches.
 """

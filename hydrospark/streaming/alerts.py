@@ -14,8 +14,8 @@ from hydrospark.functions.clock import interval, slot_number, slot_start
 from hydrospark.operators import cleaning, intensity
 from hydrospark.operators.limits import breaches
 from hydrospark.schemas import DEPTH, READING_TIME, SAMPLE_DATE, SITE, STATION, VISIT
-from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.base import StreamJob, accumulate, append_unseen
+from hydrospark.sources.batch_table import Layout
+from hydrospark.streaming.base import StreamJob, add_unseen, totals
 
 
 class HeavyRainAlerts(StreamJob):
@@ -41,12 +41,14 @@ class HeavyRainAlerts(StreamJob):
         super().__init__(spark, folder)
         self.heavy_mm = Decimal(str(heavy_mm))
         self.stale_after = stale_after
-        self.readings = self.table("readings", self._READING, READING_TIME)
+        by_day = Layout(STATION, F.col(READING_TIME).cast("date"))
+        self.readings = self.table("readings", self._READING, intensity.distinct_depths, by_day)
+        self.too_late = self.table("stale", f"{self._READING}, received_at timestamp_ntz")
         self.alerts = self.table(
             "alerts",
             f"{STATION} string, window_start timestamp_ntz, window_end timestamp_ntz, "
             f"{DEPTH} double, readings bigint",
-            "window_start",
+            totals((STATION, "window_start", "window_end"), **{DEPTH: F.max, "readings": F.max}),
         )
 
     def prepare(self, gauge_lines: DataFrame) -> DataFrame:
@@ -55,32 +57,30 @@ class HeavyRainAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stale = F.col("received_at") - F.col(READING_TIME) > interval(self.stale_after)
-        self.set_aside(batch.where(stale), "stale", batch_id)
-        with cached(batch.where(~stale).drop("received_at").distinct()) as fresh:
-            append_unseen(self.readings, fresh, fresh.columns)
-            depths = intensity.distinct_depths(self._stored_around(fresh))
+        with cached(batch):
+            self.too_late.add(batch.where(stale), batch_id)
+            self.readings.add(intensity.distinct_depths(batch.where(~stale)), batch_id)
+            depths = self._stored_around(batch.where(~stale))
             alerts = (
                 intensity.sliding_totals(depths, self.WINDOW, self.STEP)
                 .where(F.col(DEPTH) >= self.heavy_mm)
                 .withColumn(DEPTH, F.col(DEPTH).cast("double"))
             )
-            greatest = {name: F.max(name) for name in (DEPTH, "readings")}
-            window = (STATION, "window_start", "window_end")
-            accumulate(self.alerts, alerts, window, greatest, batch_id)
+            self.alerts.add(alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def stale(self) -> DataFrame:
         """The wet readings that arrived too late to be used."""
-        return self.stored("stale", f"{self._READING}, received_at timestamp_ntz")
+        return self.too_late.read()
 
     def _stored_around(self, fresh: DataFrame) -> DataFrame:
         """The stored readings of the clock hours that can share a window with a fresh one."""
         hour = slot_number(READING_TIME, self.WINDOW)
         hours = fresh.select(STATION, F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
-        months = months_in(hours.select(slot_start("hour", self.WINDOW).alias("start")), "start")
-        stored = self.readings.read(months).withColumn("hour", hour)
+        near = hours.withColumn(READING_TIME, slot_start("hour", self.WINDOW))
+        stored = self.readings.read(near).withColumn("hour", hour)
         return stored.join(hours.distinct(), [STATION, "hour"], "semi")
 
 
@@ -100,15 +100,15 @@ class LimitAlerts(StreamJob):
             "alerts",
             f"{SITE} bigint, {SAMPLE_DATE} date, parameter string, value double, side string, "
             "limit_value double, river string",
-            SAMPLE_DATE,
+            layout=Layout(SITE, F.col(SAMPLE_DATE)),
         )
 
     def prepare(self, sheets: DataFrame) -> DataFrame:
         return breaches(cleaning.typed_samples(sheets), self.limits)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct().join(self.rivers, SITE, "left")) as alerts:
-            append_unseen(self.alerts, alerts, self._KEY)
+        alerts = batch.distinct().join(self.rivers, SITE, "left")
+        add_unseen(self.alerts, alerts, self._KEY, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hydrospark.distributed.execution import cached
-from hydrospark.distributed.joins import filter_by_keys
+from hydrospark.distributed.joins import unseen
 from hydrospark.sources import files
-from hydrospark.sources.monthly_table import MonthlyTable, empty_frame, months_in
+from hydrospark.sources.batch_table import BatchTable, Layout
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class StreamJob(ABC):
@@ -57,51 +60,30 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, date_column: str) -> MonthlyTable:
-        """One of the job's month-partitioned tables."""
-        return MonthlyTable(self.spark, files.child(self.folder, name), schema, date_column)
-
-    def store(self, rows: DataFrame, name: str) -> None:
-        """Replace a small table that is derived entirely from the job's other tables."""
-        rows.write.mode("overwrite").parquet(files.child(self.folder, name))
+    def table(
+        self, name: str, schema: str, merge: Merge | None = None, layout: Layout | None = None
+    ) -> BatchTable:
+        """One of the job's tables."""
+        return BatchTable(self.spark, files.child(self.folder, name), schema, merge, layout)
 
-    def set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        """Add a batch's rows to a side table; a replay replaces them."""
-        self.store(rows, files.child(name, f"batch_id={batch_id}"))
 
-    def stored(self, name: str, schema: str) -> DataFrame:
-        """A table written by `store` or `set_aside`, which is empty before the first batch."""
-        path = files.child(self.folder, name)
-        if not files.exists(self.spark, path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+def totals(keys: Sequence[str], **folds: Callable[[str], Column]) -> Merge:
+    """Merge partial aggregates, each named column by its own function."""
+    merged = [fold(name).alias(name) for name, fold in folds.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*merged)
 
 
-def accumulate(
-    table: MonthlyTable,
-    partial: DataFrame,
-    keys: Sequence[str],
-    merged: Mapping[str, Column],
-    batch_id: int,
-) -> list[int]:
-    """Fold a batch's partial aggregates into a table, once, and return the months touched."""
+def latest(keys: Sequence[str]) -> Merge:
+    """Merge versions of a row: that with the highest ``batch_id`` replaces the others."""
 
-    def fold(stored: DataFrame) -> DataFrame:
-        both = stored.select(*partial.columns).unionByName(partial)
-        return both.groupBy(*keys).agg(*(total.alias(name) for name, total in merged.items()))
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "batch_id").alias("row")
+        return rows.groupBy(*keys).agg(newest).select("row.*")
 
-    with cached(partial):
-        months = months_in(partial, table.date_column)
-        table.update(months, fold, batch_id)
-    return months
+    return merge
 
 
-def append_unseen(table: MonthlyTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table does not hold yet. Two nulls are equal.
-
-    ``rows`` must be `cached` and have one row per key. Spark then knows its true size, and if it is
-    small filters the stored months against it where they lie instead of shuffling them.
-    """
-    if months := months_in(rows, table.date_column):
-        seen = filter_by_keys(table.read(months), rows, keys, "semi")
-        table.append(filter_by_keys(rows, seen, keys, "anti"))
+def add_unseen(table: BatchTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Add the rows, one per key, whose key no earlier batch has stored."""
+    with cached(rows):
+        table.add(unseen(rows, table.read(near=rows, before=batch_id), keys), batch_id)

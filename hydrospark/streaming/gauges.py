@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import cached
@@ -23,8 +23,8 @@ from hydrospark.schemas import (
     STATION,
     STATION_DAY,
 )
-from hydrospark.sources.monthly_table import month_key, months_in
-from hydrospark.streaming.base import StreamJob, accumulate
+from hydrospark.sources.batch_table import Layout
+from hydrospark.streaming.base import StreamJob, latest, totals
 
 ONE_DAY = timedelta(hours=24)
 
@@ -32,17 +32,16 @@ ONE_DAY = timedelta(hours=24)
 class GaugeSilence(StreamJob):
     """The periods longer than ``patience`` in which nothing arrived from a gauge.
 
-    Arrivals are kept as spans of unbroken activity, cut at month ends, so the history is about one
-    row per station and month. A silence is open until the gauge is back, and is measured against
-    the network's latest arrival rather than the wall clock.
+    Arrivals are kept as spans of unbroken activity, so the history is about one row per silence,
+    and the silences are the gaps between them. One is open until the gauge is back, and is measured
+    against the network's latest arrival rather than the wall clock.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = ONE_DAY):
         super().__init__(spark, folder)
         self.patience = patience
-        self.spans = self.table(
-            "spans", f"{STATION} string, first_at timestamp_ntz, last_at timestamp_ntz", "first_at"
-        )
+        span = f"{STATION} string, first_at timestamp_ntz, last_at timestamp_ntz"
+        self.spans = self.table("spans", span, self._join_up)
 
     def prepare(self, gauge_lines: DataFrame) -> DataFrame:
         # Lines without a station are nobody's sign of life, but they do advance the clock.
@@ -50,33 +49,24 @@ class GaugeSilence(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a slot as long as the patience.
-        slots = batch.groupBy(
-            STATION, month_key("received_at"), slot_number("received_at", self.patience)
-        ).agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
-        with cached(slots.select(STATION, "first_at", "last_at")) as arrived:
-            months = months_in(arrived, "first_at")
-            self.spans.update(months, lambda old: self._join_up(old.unionByName(arrived)), batch_id)
-        self.store(self._silences(self.spans.read()), "silences")
+        slots = batch.groupBy(STATION, slot_number("received_at", self.patience)).agg(
+            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+        )
+        self.spans.add(self._join_up(slots), batch_id)
 
     def result(self) -> DataFrame:
-        return self.stored(
-            "silences",
-            f"{STATION} string, silent_since timestamp_ntz, back_at timestamp_ntz, "
-            "silent_hours double",
-        )
+        return self._silences(self.spans.read())
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
-        """Merge a month's spans that overlap or follow each other within the patience."""
-        in_order = Window.partitionBy(STATION, "month").orderBy("first_at", "last_at")
+        """Merge the spans that overlap or follow each other within the patience."""
+        in_order = Window.partitionBy(STATION).orderBy("first_at", "last_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first_at") - reached <= interval(self.patience)
         return (
-            spans.withColumn("month", month_key("first_at"))
-            .withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
+            spans.withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
             .withColumn("first_at", F.max("opened_at").over(in_order))
-            .groupBy(STATION, "month", "first_at")
+            .groupBy(STATION, "first_at")
             .agg(F.max("last_at").alias("last_at"))
-            .drop("month")
         )
 
     def _silences(self, spans: DataFrame) -> DataFrame:
@@ -94,29 +84,44 @@ class StationStatus(StreamJob):
     """One current row per gauge: its newest reading, that day's rain and the days since rain.
 
     A late correction can turn the last wet day dry, so the status cannot be advanced from itself.
-    It is rolled up from days to months to stations, and a batch redoes only its own months.
+    It is rolled up from days to months to stations, and a batch redoes only the months of the
+    stations that it has readings for.
     """
 
     _SUMMARY = (
         f"{STATION} string, last_reading_at timestamp_ntz, latest_day_mm double, "
-        f"{LAST_RAIN_DATE} date, {DAYS_SINCE_RAIN} int, readings bigint, late_readings bigint"
+        f"{LAST_RAIN_DATE} date, {DAYS_SINCE_RAIN} int, readings bigint, late_readings bigint, "
+        "batch_id bigint"
     )
+    _STATION_MONTH = (STATION, "month")
 
     def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = ONE_DAY):
         super().__init__(spark, folder)
         self.late_after = late_after
         self.days = self.table(
             "days",
-            f"{STATION} string, {DAY} date, last_reading_at timestamp_ntz, "
+            f"{STATION} string, month date, {DAY} date, last_reading_at timestamp_ntz, "
             f"{DEPTH} {DEPTH_SUM_TYPE}, readings bigint, late_readings bigint",
-            DAY,
+            totals(
+                (*self._STATION_MONTH, DAY),
+                last_reading_at=F.max,
+                **dict.fromkeys((DEPTH, "readings", "late_readings"), F.sum),
+            ),
+            Layout(STATION, F.col("month")),
         )
-        self.months = self.table("months", self._SUMMARY, "last_reading_at")
+        self.months = self.table(
+            "months",
+            f"{self._SUMMARY}, month date",
+            latest(self._STATION_MONTH),
+            Layout(STATION, F.lit(None).cast("date")),
+        )
+        self.status = self.table("status", self._SUMMARY, latest([STATION]))
 
     def prepare(self, gauge_lines: DataFrame) -> DataFrame:
         late = F.col("received_at") - F.col(READING_TIME) > interval(self.late_after)
         return with_day(cleaning.timed(cleaning.typed_readings(gauge_lines))).select(
             *STATION_DAY,
+            F.trunc(DAY, "month").alias("month"),
             F.col(READING_TIME).alias("last_reading_at"),
             DEPTH,
             F.lit(1).alias("readings"),
@@ -124,27 +129,22 @@ class StationStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = {
-            "last_reading_at": F.max("last_reading_at"),
-            **{name: F.sum(name) for name in (DEPTH, "readings", "late_readings")},
-        }
-        totals = (total.alias(name) for name, total in merged.items())
-        partial = batch.groupBy(*STATION_DAY).agg(*totals)
-        months = accumulate(self.days, partial, STATION_DAY, merged, batch_id)
-
-        total = rain.round_total(DEPTH)
-        days = self.days.read(months).withColumns(
-            {"latest_day_mm": total, LAST_RAIN_DATE: F.when(rain.is_wet(total), F.col(DAY))}
-        )
-        by_month = self._roll_up(days, [STATION, month_key(DAY).alias("month")])
-        self.months.overwrite_months(by_month.drop("month"))
-        self.store(self._roll_up(self.months.read(), [STATION]), "status")
+        with cached(self.days.merge(batch)) as touched:
+            self.days.add(touched, batch_id)
+            total = rain.round_total(DEPTH)
+            days = self.days.read(touched).join(touched, list(self._STATION_MONTH), "semi")
+            days = days.withColumns(
+                {"latest_day_mm": total, LAST_RAIN_DATE: F.when(rain.is_wet(total), F.col(DAY))}
+            )
+            self.months.add(self._roll_up(days, self._STATION_MONTH, batch_id), batch_id)
+            months = self.months.read(touched).join(touched, STATION, "semi")
+            self.status.add(self._roll_up(months, [STATION], batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.stored("status", self._SUMMARY)
+        return self.status.read().drop("batch_id")
 
     @staticmethod
-    def _roll_up(periods: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    def _roll_up(periods: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         last_reading, last_rain = F.max("last_reading_at"), F.max(LAST_RAIN_DATE)
         return periods.groupBy(*keys).agg(
             last_reading.alias("last_reading_at"),
@@ -153,4 +153,5 @@ class StationStatus(StreamJob):
             rain.days_since_rain(last_reading.cast("date"), last_rain).alias(DAYS_SINCE_RAIN),
             F.sum("readings").alias("readings"),
             F.sum("late_readings").alias("late_readings"),
+            F.lit(batch_id).alias("batch_id"),
         )

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import cached
 from hydrospark.functions.cells import DEPTH_SUM_TYPE
-from hydrospark.functions.rain import coverage, round_total
 from hydrospark.operators import cleaning, rainfall
 from hydrospark.operators.sample_rain import attach_rain
 from hydrospark.schemas import (
     COVERAGE,
-    DAILY_COLUMNS,
     DAILY_MM,
     DAY,
     DEPTH,
@@ -27,8 +25,8 @@ from hydrospark.schemas import (
     TURBIDITY,
     WET,
 )
-from hydrospark.sources.monthly_table import months_in
-from hydrospark.streaming.base import StreamJob, accumulate, append_unseen
+from hydrospark.sources.batch_table import Layout
+from hydrospark.streaming.base import StreamJob, add_unseen, totals
 
 
 class DailyRainfall(StreamJob):
@@ -38,9 +36,8 @@ class DailyRainfall(StreamJob):
         super().__init__(spark, folder)
         self.days = self.table(
             "days",
-            f"{STATION} string, {DAY} date, {DAILY_MM} double, {READING_COUNT} bigint, "
-            f"{COVERAGE} string, {DEPTH} {DEPTH_SUM_TYPE}",
-            DAY,
+            f"{STATION} string, {DAY} date, {DEPTH} {DEPTH_SUM_TYPE}, {READING_COUNT} bigint",
+            totals(STATION_DAY, **{DEPTH: F.sum, READING_COUNT: F.sum}),
         )
 
     def prepare(self, gauge_lines: DataFrame) -> DataFrame:
@@ -48,27 +45,18 @@ class DailyRainfall(StreamJob):
         return readings.select(STATION, READING_TIME, DEPTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.add_readings(batch, batch_id)
+        self.days.add(rainfall.daily_sums(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read().select(*DAILY_COLUMNS)
-
-    def add_readings(self, readings: DataFrame, batch_id: int) -> list[int]:
-        """Upsert the days of a batch's readings, and return their months."""
-        merged = {
-            DAILY_MM: round_total(F.sum(DEPTH)),
-            READING_COUNT: F.sum(READING_COUNT),
-            COVERAGE: coverage(F.sum(READING_COUNT)),
-            DEPTH: F.sum(DEPTH),
-        }
-        return accumulate(self.days, rainfall.daily_sums(readings), STATION_DAY, merged, batch_id)
+        return rainfall.publish_sums(self.days.read())
 
 
 class SampleRainJoin(StreamJob):
     """Every sample with its day's rain, whichever of the two arrives first.
 
     A stream-stream join would buffer every reading and could not revise a row once written. Here
-    both streams feed one query, which joins the samples of the months touched to the daily totals.
+    both streams feed one query, which stores the samples and the daily sums. They are joined when
+    they are read, so a late reading changes its samples without any of them being written again.
     """
 
     STREAMED_TABLES = ("water_samples", "rain_readings")
@@ -80,10 +68,7 @@ class SampleRainJoin(StreamJob):
         super().__init__(spark, folder)
         self.rain = DailyRainfall(spark, folder)
         self.samples = self.table(
-            "samples",
-            f"{SITE} bigint, {STATION} string, {SAMPLE_DATE} date, {TURBIDITY} double, "
-            f"{DAILY_MM} double, {WET} boolean, {READING_COUNT} bigint, {COVERAGE} string",
-            SAMPLE_DATE,
+            "samples", f"{SITE} bigint, {STATION} string, {SAMPLE_DATE} date, {TURBIDITY} double"
         )
 
     def prepare(self, sheets: DataFrame, gauge_lines: DataFrame) -> DataFrame:
@@ -91,19 +76,14 @@ class SampleRainJoin(StreamJob):
         return samples.unionByName(self.rain.prepare(gauge_lines), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rain_months = self.rain.add_readings(cleaning.timed(batch), batch_id)
-        with cached(batch.where(F.col(READING_TIME).isNull()).select(*self._SAMPLE)) as arrived:
-            months = sorted({*rain_months, *months_in(arrived, SAMPLE_DATE)})
-            days = rainfall.flag_rain(self.rain.days.read(months))
-
-            def rejoin(stored: DataFrame) -> DataFrame:
-                samples = stored.select(*self._SAMPLE).unionByName(arrived)
-                return attach_rain(samples, days, cols=self._RAIN)
-
-            self.samples.update(months, rejoin, batch_id)
+        with cached(batch):
+            self.rain.apply(cleaning.timed(batch), batch_id)
+            samples = batch.where(F.col(READING_TIME).isNull())
+            self.samples.add(samples.select(*self._SAMPLE), batch_id)
 
     def result(self) -> DataFrame:
-        return self.samples.read()
+        days = rainfall.flag_rain(self.rain.result())
+        return attach_rain(self.samples.read(), days, cols=self._RAIN)
 
 
 class DistinctReadings(StreamJob):
@@ -116,28 +96,26 @@ class DistinctReadings(StreamJob):
         self.readings = self.table(
             "readings",
             f"{STATION} string, {READING_TIME} timestamp_ntz, {DEPTH} double",
-            READING_TIME,
+            layout=Layout(STATION, F.col(READING_TIME).cast("date")),
         )
+        self.unusable = self.table("quarantine", f"{SOURCE_TABLES['rain_readings']}, reason string")
 
     def prepare(self, gauge_lines: DataFrame) -> DataFrame:
         unusable = F.col("reason").isin("no_station", "bad_time")
         as_written = F.struct(*GAUGE_FILE_COLUMNS, "source_file", "received_at", "reason")
         return cleaning.checked_readings(gauge_lines).select(
-            STATION,
-            READING_TIME,
-            F.col(DEPTH).cast("double"),
-            F.when(unusable, as_written).alias("unusable"),
+            *self._KEY, F.when(unusable, as_written).alias("unusable")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.set_aside(batch.dropna(subset="unusable").select("unusable.*"), "quarantine", batch_id)
-        usable = batch.where(F.col("unusable").isNull())
-        with cached(usable.select(*self._KEY).distinct()) as readings:
-            append_unseen(self.readings, readings, self._KEY)
+        with cached(batch):
+            self.unusable.add(batch.dropna(subset="unusable").select("unusable.*"), batch_id)
+            usable = batch.where(F.col("unusable").isNull())
+            add_unseen(self.readings, usable.select(*self._KEY).distinct(), self._KEY, batch_id)
 
     def result(self) -> DataFrame:
         return self.readings.read()
 
     def quarantine(self) -> DataFrame:
         """The lines without a station or a readable time, as written, with the reason."""
-        return self.stored("quarantine", f"{SOURCE_TABLES['rain_readings']}, reason string")
+        return self.unusable.read()

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame
 
+from hydrospark.sources.batch_table import BatchTable
 from hydrospark.sources.monthly_table import MonthlyTable
 
 
@@ -16,16 +17,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_halfway(table_name: str = "") -> Iterator[None]:
+def stop_halfway() -> Iterator[None]:
     """Let a write to a monthly table store only one of its rows, and then fail.
 
-    For an overwrite, that loses the other rows of the month. ``table_name`` spares other tables.
+    For an overwrite, that loses the other rows of the month.
     """
 
     def sabotaged(write):
         def write_one_row(table: MonthlyTable, rows: DataFrame) -> None:
-            if not table.path.endswith(table_name):
-                return write(table, rows)
             write(table, rows.limit(1))
             raise Stopped
 
@@ -37,3 +36,18 @@ def stop_halfway(table_name: str = "") -> Iterator[None]:
         overwrite_months=sabotaged(MonthlyTable.overwrite_months),
     ):
         yield
+
+
+@contextmanager
+def stop_within_batch(table_name: str) -> Iterator[None]:
+    """Let a micro-batch add only one of its rows to the named table, and then fail."""
+    add = BatchTable.add
+
+    def add_one_row(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
+        if not table.path.endswith(table_name):
+            return add(table, rows, batch_id)
+        add(table, rows.limit(1), batch_id)
+        raise Stopped
+
+    with patch.object(BatchTable, "add", add_one_row):
+        yield

@@ -9,18 +9,20 @@ from pyspark.errors import StreamingQueryException
 
 from hydrospark.plans.network import Network
 from hydrospark.queries import check_sql
+from hydrospark.sources.batch_table import ROWS_PER_PAGE
 from hydrospark.streaming.jobs import JOBS, open_job
 from tests.compare import assert_matches_sql, sql_rows
-from tests.faults import stop_halfway
+from tests.events import recorded
+from tests.faults import stop_within_batch
 from tests.made_up import awkward_tables, reading, write_network, write_table
 
-# The monthly table that each job writes last, when the others are already up to date.
+# The table that each job writes last, when the others are already up to date.
 LAST_WRITTEN = {
     "daily_rainfall": "days",
     "reading_dedup": "readings",
     "heavy_rain_alerts": "alerts",
     "gauge_silence": "spans",
-    "station_status": "months",
+    "station_status": "status",
     "sample_rain_join": "samples",
     "limit_alerts": "alerts",
 }
@@ -68,7 +70,8 @@ def test_job_survives_disorder_a_stop_and_restarts(spark, tmp_path, name):
     deliver(0)
     feed.catch_up()
     deliver(1)
-    with stop_halfway(LAST_WRITTEN[name]), pytest.raises(StreamingQueryException, match="Stopped"):
+    stop = stop_within_batch(LAST_WRITTEN[name])
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         feed.catch_up()
     deliver(2)
     assert_matches_sql(feed.catch_up(), feed.network.folder, check_sql(f"stream_{name}"))
@@ -79,6 +82,27 @@ def test_job_survives_disorder_a_stop_and_restarts(spark, tmp_path, name):
         assert getattr(feed.job, side_table)().count() == expected
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "limit_alerts"])
+def test_one_line_costs_a_few_pages_however_large_its_month(spark, tmp_path, name):
+    def line(station, day):
+        time = datetime(2025, 1, day, 12)
+        return reading(f"gauge {station}", time, "25,0", received_at=time)
+
+    month = [line(station, day) for station in range(2000) for day in range(1, 31)]
+    feed = Feed(spark, tmp_path, name, rain_readings=month)
+    with recorded(spark, tmp_path) as backlog:
+        feed.catch_up()
+    # Beyond one scan of the source, two jobs read back what they have just stored.
+    reads_back = name in ("heavy_rain_alerts", "station_status")
+    assert len(month) <= backlog.rows_scanned < (1.1 + reads_back) * len(month)
+
+    feed.deliver(rain_readings=[line(7, 15) | {"valormedida": "30,0"}])
+    with recorded(spark, tmp_path) as work:
+        feed.catch_up()
+    assert work.rows_scanned <= 4 * ROWS_PER_PAGE + 10
+    assert 1 <= work.rows_written <= 10
+
+
 def test_an_open_silence_is_closed_by_a_return_and_bridged_by_a_straggler(spark, tmp_path):
     def arrival(station, day):
         return [reading(station, None, None, received_at=datetime(2025, 1, day))]
