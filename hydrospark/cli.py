@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydrospark.operators.versions import snapshot_diff
 from hydrospark.plans import intake, late_rain, medallion
 from hydrospark.plans.network import Network
 from hydrospark.queries import all_queries
@@ -41,10 +42,19 @@ def _pipeline(spark: SparkSession, arguments: Namespace) -> DataFrame:
     site = stations = None
     if arguments.station:
         site, stations = SingleSite(arguments.site_id, arguments.station), [arguments.station]
-    medallion.run_pipeline(warehouse, arguments.sheets, arguments.gauges, comments, site, stations)
+    sources = arguments.sheets, arguments.gauges
+    medallion.run_pipeline(warehouse, *sources, comments, site, stations, arguments.all_columns)
     return medallion.row_account(warehouse)
 
 
+def _versions(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """List the versions of the sheets that the pipeline kept, or what one of them changed."""
+    store = medallion.sample_versions(Warehouse(spark, arguments.warehouse, arguments.prefix))
+    if arguments.changes_of is None:
+        return store.log().orderBy("load_id")
+    return snapshot_diff(store.read(arguments.changes_of - 1), store.read(arguments.changes_of))
+
+
 def _bulletins(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Merge newly delivered gauge files into silver and gold; list the samples that changed."""
     warehouse = Warehouse(spark, arguments.warehouse, arguments.prefix)
@@ -77,7 +87,8 @@ def _parser() -> ArgumentParser:
         return added
 
     pipeline, bulletins = command("pipeline", _pipeline), command("bulletins", _bulletins)
-    for stored in (pipeline, bulletins):
+    versions = command("versions", _versions)
+    for stored in (pipeline, bulletins, versions):
         stored.add_argument("--warehouse", required=True, help="root folder of the three layers")
         stored.add_argument("--prefix", default="", help="prefix of the layers' schema names")
     pipeline.add_argument("--sheets", required=True, help="sample CSV file or folder")
@@ -85,6 +96,8 @@ def _parser() -> ArgumentParser:
     pipeline.add_argument("--comments", help="Parquet table of comment statements")
     pipeline.add_argument("--station", help="the one gauge of a sheet without site and station")
     pipeline.add_argument("--site-id", type=int, default=1, help="the site of such a sheet")
+    pipeline.add_argument("--all-columns", action="store_true", help="land every gauge file column")
+    versions.add_argument("--changes-of", type=int, metavar="LOAD", help="the version to trace")
     bulletins.add_argument("--delivery", required=True, help="folder of delivered gauge files")
 
     stream, query = command("stream", _stream), command("query", _query)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
-from hydrospark.distributed.joins import fan_out
+from hydrospark.distributed.joins import fan_out, lookup
 from hydrospark.distributed.proximity import MAX_PLACES_PER_CELL, nearest_candidates
 from hydrospark.functions import geo
+from hydrospark.functions.rain import exact_total
 from hydrospark.operators.rainfall import dated
 from hydrospark.operators.sample_rain import STATION_DATE
 from hydrospark.schemas import (
@@ -59,6 +60,43 @@ def preferred_gauge_rainfall(sites: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def compare_gauges(sites: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each pair of own and public gauge, from the own gauge's first to its last reliable day.
+
+    Counts the days on which both or only one are reliable, and compares their rain on the former.
+    """
+    pair = ["own_gauge", "public_gauge"]
+    reliable = materialize(_reliable(daily).select(STATION, DAY, exact_total(DAILY_MM).alias("mm")))
+    spans = reliable.groupBy(F.col(STATION).alias("own_gauge")).agg(
+        F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
+    )
+    served = sites.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("sites"))
+    pairs = lookup(served, spans, ["own_gauge"])
+    ends = pairs.withColumns({"pair": F.array(*pair), STATION: F.explode(F.array(*pair))})
+    days = (
+        fan_out(ends, reliable, STATION, "pair")
+        .where(F.col(DAY).between(F.col("first_date"), F.col("last_date")))
+        .groupBy(*pair, DAY)
+        .agg(*(F.max(F.when(F.col(STATION) == F.col(end), F.col("mm"))) for end in pair))
+        .toDF(*pair, DAY, "own", "public")
+    )
+    own, public = F.col("own"), F.col("public")
+    shared = own.isNotNull() & public.isNotNull()
+    own_sum, public_sum = (F.sum(F.when(shared, mm)).cast("double") for mm in (own, public))
+    counts = {
+        "shared_days": shared,
+        "own_only_days": public.isNull(),
+        "public_only_days": own.isNull(),
+    }
+    compared = days.groupBy(*pair).agg(
+        *(F.count_if(holds).alias(name) for name, holds in counts.items()),
+        F.avg(((own > 0) == (public > 0)).cast("int")).alias("wet_agreement"),
+        F.avg(F.abs(own - public).cast("double")).alias("mean_abs_difference_mm"),
+        F.when(public_sum > 0, own_sum / public_sum).alias("catch_ratio"),
+    )
+    return pairs.join(compared, pair, "left").fillna(0, list(counts))
+
+
 def nearest_reporting_gauge(
     samples: DataFrame,
     daily: DataFrame,
@@ -73,8 +111,7 @@ def nearest_reporting_gauge(
     before they are compared, and ties go to the smallest name.
     """
     reliable = materialize(
-        dated(daily)
-        .where((F.col(COVERAGE) == ADEQUATE) & F.col(DAILY_MM).isNotNull())
+        _reliable(daily)
         .select(STATION, F.col(DAY).alias(SAMPLE_DATE), DAILY_MM)
         .join(gauges.select(STATION, geo.position().alias("position")), STATION, "left")
     )
@@ -107,3 +144,7 @@ def nearest_reporting_gauge(
     return uncovered.join(nearest, list(VISIT), "left").select(
         *VISIT, *(f"best.{name}" for name in (STATION, "distance_km", DAILY_MM))
     )
+
+
+def _reliable(daily: DataFrame) -> DataFrame:
+    return dated(daily).where((F.col(COVERAGE) == ADEQUATE) & F.col(DAILY_MM).isNotNull())

@@ -118,11 +118,20 @@ def deduplicated_daily_totals(readings: DataFrame) -> DataFrame:
     return classify_coverage(totals).select(*DAILY_COLUMNS, "delivered_mm", "delivered_readings")
 
 
-def newest_file_totals(lines: DataFrame) -> DataFrame:
-    """Daily totals from bulletin lines, each day from the one file that reports it last."""
-    per_file = daily_totals(
-        timed(lines).where(F.col(STATION).isNotNull()), (STATION, "received_at", "file_name")
-    )
+def file_totals(lines: DataFrame) -> DataFrame:
+    """Daily totals from bulletin lines, for each delivered file on its own."""
+    named = timed(lines).where(F.col(STATION).isNotNull())
+    return daily_totals(named, (STATION, "received_at", "file_name"))
+
+
+def with_revisions(daily: DataFrame, revised: DataFrame) -> DataFrame:
+    """The daily table with some days replaced or added."""
+    totals = revised.select(*DAILY_COLUMNS)
+    return daily.join(totals, list(STATION_DAY), "left_anti").unionByName(totals)
+
+
+def newest_file_totals(per_file: DataFrame) -> DataFrame:
+    """Of `file_totals`, each day's from the one file that reports it last."""
     newest = F.max(F.struct("received_at", "file_name", DAILY_MM, READING_COUNT, COVERAGE))
     return (
         per_file.groupBy(*STATION_DAY)

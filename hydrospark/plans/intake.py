@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import run_together
 from hydrospark.operators.cleaning import checked_readings
+from hydrospark.operators.register import completed_register
 from hydrospark.plans import tables
-from hydrospark.schemas import RAW_DEPTH, RAW_TIME
+from hydrospark.schemas import DEPTH, RAW_TIME, READING_TIME
 from hydrospark.sources import bulletins
 from hydrospark.sources.warehouse import Warehouse
 
@@ -20,31 +21,49 @@ class UnreadableReading(ValueError):
 def quarantine_readings(
     warehouse: Warehouse, gauge_lines: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Split gauge lines into typed valid readings and a quarantine, and return the quarantine.
+    """Store gauge lines as valid or quarantined, in one pass, and return the quarantine.
 
-    If ``strict``, an unreadable cell raises `UnreadableReading` once the quarantine is written,
-    and the table of valid readings stays as it was.
+    If ``strict``, the lines are first searched for an unreadable cell. One raises
+    `UnreadableReading`, and the stored table stays as it was.
     """
-    checked = checked_readings(gauge_lines)
-    failing = checked.where(F.col("reason").isNotNull()).select(*gauge_lines.columns, "reason")
-    passing = checked.where(F.col("reason").isNull()).drop("reason", RAW_TIME, RAW_DEPTH)
-
-    warehouse.replace_table(failing, tables.READING_QUARANTINE)
-    quarantine = warehouse.read_table(tables.READING_QUARANTINE)
+    checked, reason = checked_readings(gauge_lines), F.col("reason")
     if strict:
-        garbled_time = (F.col("reason") == "bad_time") & F.col(RAW_TIME).isNotNull()
-        if example := quarantine.where(garbled_time | (F.col("reason") == "bad_value")).first():
-            raise UnreadableReading(f"see {tables.READING_QUARANTINE.name}, for example {example}")
-    warehouse.replace_table(passing, tables.VALID_READINGS)
-    return quarantine
+        garbled_time = (reason == "bad_time") & F.col(RAW_TIME).isNotNull()
+        if example := checked.where(garbled_time | (reason == "bad_value")).first():
+            raise UnreadableReading(f"unreadable cell in {example}")
+    outcome = F.when(reason.isNull(), "valid").otherwise("quarantined")
+    warehouse.replace_table(checked.withColumn("outcome", outcome), tables.CHECKED_READINGS)
+    return _with_outcome(warehouse, "quarantined").drop(READING_TIME, DEPTH)
+
+
+def valid_readings(warehouse: Warehouse) -> DataFrame:
+    """The lines that `quarantine_readings` let pass, as written and typed."""
+    return _with_outcome(warehouse, "valid").drop("reason")
 
 
 def ingest_bulletins(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Store a delivery's accepted lines, quarantine the rest, and return the accepted lines."""
-    accepted, rejected = bulletins.accepted_lines(delivered), bulletins.rejections(delivered)
+    """Add a delivery's accepted lines to bronze, quarantine the rest, and return those lines.
+
+    The lines keep all their ``cells``. Earlier deliveries stay, and a repeated one adds nothing.
+    """
+    issue = ["file_name", "received_at"]
+    accepted = bulletins.accepted_lines(delivered, all_columns=True)
+    rejected = bulletins.rejections(delivered)
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_table(accepted, tables.BULLETIN_LINES),
-        lambda: warehouse.replace_table(rejected, tables.BULLETIN_QUARANTINE),
+        lambda: warehouse.append_unseen(accepted, tables.BULLETIN_LINES, [*issue, "line_no"]),
+        lambda: warehouse.append_unseen(rejected, tables.BULLETIN_QUARANTINE, [*issue, "line_no"]),
     )
-    return warehouse.read_table(tables.BULLETIN_LINES)
+    return warehouse.read_table(tables.BULLETIN_LINES).join(delivered, issue, "semi")
+
+
+def refresh_register(warehouse: Warehouse, gauges: DataFrame) -> DataFrame:
+    """Publish the station register, completed from all bulletins ingested so far."""
+    register = completed_register(gauges, warehouse.read_table(tables.BULLETIN_LINES))
+    warehouse.replace_table(register, tables.GAUGE_REGISTER)
+    return warehouse.read_table(tables.GAUGE_REGISTER)
+
+
+def _with_outcome(warehouse: Warehouse, outcome: str) -> DataFrame:
+    stored = warehouse.read_table(tables.CHECKED_READINGS)
+    return stored.where(F.col("outcome") == outcome).drop("outcome")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.execution import materialize
-from hydrospark.operators.rainfall import newest_file_totals, rain_context
+from hydrospark.distributed.execution import materialize, run_together
+from hydrospark.operators import rainfall
 from hydrospark.operators.sample_rain import STATION_DATE
-from hydrospark.plans.tables import DAILY_REVISIONS, GOLD_FACT, SILVER_DAILY
+from hydrospark.plans.tables import BULLETIN_TOTALS, DAILY_REVISIONS, GOLD_FACT, SILVER_DAILY
 from hydrospark.schemas import (
-    DAILY_COLUMNS,
     DAILY_MM,
     DAY,
     DAYS_SINCE_RAIN,
@@ -29,22 +28,30 @@ _KEY = list(STATION_DAY)
 def upsert_daily_rainfall(warehouse: Warehouse, bulletin_lines: DataFrame) -> DataFrame:
     """Merge accepted bulletin lines into the daily table by station and day.
 
-    Returns the stored list of this merge's days, each with its ``action`` and winning
+    Each day goes to the latest of all files ever merged, so the order of deliveries does not
+    matter. Returns the stored list of this merge's days, each with its ``action`` and winning
     ``file_name``. Only their months are rewritten, and no day is deleted.
     """
     daily = warehouse.monthly(SILVER_DAILY)
     daily.recover()
-    incoming = materialize(newest_file_totals(bulletin_lines))
+    rivals = incoming = materialize(rainfall.file_totals(bulletin_lines))
     months = months_in(incoming, DAY)
+    if warehouse.exists(BULLETIN_TOTALS):
+        earlier = warehouse.monthly(BULLETIN_TOTALS).read(months)
+        rivals = incoming.unionByName(earlier.join(incoming, _KEY, "semi"))
 
     known = daily.read(months).select(*_KEY, F.lit("updated").alias("action"))
-    revisions = incoming.join(known, _KEY, "left").fillna({"action": "inserted"})
-    warehouse.replace_table(revisions, DAILY_REVISIONS)
-
-    totals = incoming.select(*DAILY_COLUMNS)
-    daily.update(months, lambda stored: stored.join(totals, _KEY, "left_anti").unionByName(totals))
+    winners = rainfall.newest_file_totals(rivals).join(known, _KEY, "left")
+    file_day = [*_KEY, "received_at", "file_name"]
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append_unseen(incoming, BULLETIN_TOTALS, file_day),
+        lambda: warehouse.replace_table(winners.fillna({"action": "inserted"}), DAILY_REVISIONS),
+    )
+    revisions = warehouse.read_table(DAILY_REVISIONS)
+    daily.update(months, lambda stored: rainfall.with_revisions(stored, revisions))
     warehouse.refresh(SILVER_DAILY)
-    return warehouse.read_table(DAILY_REVISIONS)
+    return revisions
 
 
 def daily_with_actions(warehouse: Warehouse) -> DataFrame:
@@ -56,22 +63,22 @@ def daily_with_actions(warehouse: Warehouse) -> DataFrame:
 def refresh_gold(warehouse: Warehouse, revised: DataFrame | None = None) -> DataFrame:
     """Make gold's rain columns follow the daily table again, and list the samples that changed.
 
-    ``revised`` limits the work to the stations it names. Their whole series is looked at, because
-    a day that turns wet or dry also changes the days since rain of later samples. Only months with
-    a changed sample are rewritten, so a second refresh writes nothing.
+    ``revised`` limits the work to the stations it names. Their whole series is looked at, because a
+    day that turns wet or dry also changes the days since rain of later samples. A sample whose day
+    has left the daily table loses its rain. Only months with a changed sample are rewritten, so a
+    second refresh writes nothing.
     """
     gold = warehouse.monthly(GOLD_FACT)
     gold.recover()
-    daily = warehouse.read_table(SILVER_DAILY)
+    daily, samples = warehouse.read_table(SILVER_DAILY), gold.read().dropna(subset=STATION_DATE)
     if revised is not None:
-        daily = daily.join(revised.select(STATION).distinct(), STATION, "semi")
-    current = rain_context(daily).select(
-        STATION, F.col(DAY).alias(SAMPLE_DATE), F.struct(*RAIN_CONTEXT).alias("new")
-    )
+        stations = revised.select(STATION).distinct()
+        daily, samples = (rows.join(stations, STATION, "semi") for rows in (daily, samples))
+    current = rainfall.rain_context(daily).withColumnRenamed(DAY, SAMPLE_DATE)
     changes = materialize(
-        gold.read()
-        .select(SITE, *STATION_DATE, F.struct(*RAIN_CONTEXT).alias("old"))
-        .join(current, STATION_DATE)
+        samples.select(SITE, *STATION_DATE, F.struct(*RAIN_CONTEXT).alias("old"))
+        .join(current, STATION_DATE, "left")
+        .select(SITE, *STATION_DATE, "old", F.struct(*RAIN_CONTEXT).alias("new"))
         .where(F.col("old") != F.col("new"))
     )
 

@@ -12,7 +12,6 @@ from hydrospark.operators.corrections import corrected, corrected_cells
 from hydrospark.operators.sample_rain import STATION_DATE
 from hydrospark.plans import medallion, tables
 from hydrospark.schemas import DAILY_MM, STATION
-from hydrospark.sources.snapshots import SnapshotStore
 from hydrospark.sources.warehouse import SchemaChangeRefused, Table, Warehouse
 
 
@@ -26,11 +25,6 @@ class WriteReport:
     sites: int
 
 
-def sample_versions(warehouse: Warehouse) -> SnapshotStore:
-    """The bronze store that keeps every version of the samples."""
-    return SnapshotStore(warehouse, tables.SAMPLE_VERSIONS)
-
-
 def reload_corrected(
     warehouse: Warehouse,
     base_load: int,
@@ -44,7 +38,7 @@ def reload_corrected(
     so a retry neither swaps values back nor adds a version. Returns the audit trail: every changed
     cell, with the rain of its rebuilt gold row.
     """
-    versions = sample_versions(warehouse)
+    versions = medallion.sample_versions(warehouse)
     base = versions.read(base_load)
     note = f"load {base_load} with reported swaps undone and labels filled from field notes"
     versions.reload_snapshot(corrected(base, reports, notes), base_load + 1, at, note)

@@ -20,10 +20,11 @@ SILVER_DAILY = Table("silver.precipitacao_diaria", month_of=DAY)
 GOLD_FACT = Table("gold.fato_qualidade_agua", month_of=SAMPLE_DATE)
 
 SAMPLE_VERSIONS = "bronze.coletas_agua_versoes"
-BULLETIN_LINES = Table("bronze.boletins")
-BULLETIN_QUARANTINE = Table("bronze.boletins_quarentena")
-VALID_READINGS = Table("silver.leituras")
-READING_QUARANTINE = Table("silver.leituras_quarentena")
+BULLETIN_LINES = Table("bronze.boletins", month_of="received_at")
+BULLETIN_QUARANTINE = Table("bronze.boletins_quarentena", month_of="received_at")
+BULLETIN_TOTALS = Table("silver.precipitacao_boletins", month_of=DAY)
+CHECKED_READINGS = Table("silver.leituras", partition=("outcome", "string"))
+GAUGE_REGISTER = Table("silver.estacoes")
 DAILY_REVISIONS = Table("silver.precipitacao_revisoes")
 
 

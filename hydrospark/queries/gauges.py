@@ -76,6 +76,12 @@ def preferred_gauge_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge_choice.preferred_gauge_rainfall(network.table("sampling_sites"), network.daily())
 
 
+def own_gauge_changeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each team's own gauge is as reliable as the public one, and agrees with it."""
+    network = Network(spark, data_dir)
+    return gauge_choice.compare_gauges(network.table("sampling_sites"), network.daily())
+
+
 def nearest_reporting_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest gauge that reported well, for visits whose own gauge did not."""
     network = Network(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import run_together
-from hydrospark.operators import cleaning, rainfall, sample_rain
+from hydrospark.operators import cleaning, lineage, rainfall, sample_rain
 from hydrospark.plans import documentation, intake, late_rain, medallion, reloads, tables
 from hydrospark.plans.network import Network
 from hydrospark.schemas import DEPTH
@@ -33,6 +33,17 @@ def sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rain.sample_report(gold_quality_fact(spark, data_dir))
 
 
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each gold row to the upload that first held it and the gauge files behind its rain."""
+    network = Network(spark, data_dir)
+    return lineage.sample_sources(
+        network.table("water_samples"),
+        network.readings(),
+        network.table("sample_loads"),
+        network.raw("load_log"),
+    )
+
+
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document the published tables in the catalog and list their columns and comments."""
     network = Network(spark, data_dir)
@@ -45,7 +56,7 @@ def correction_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the corrected samples as a new version of all layers and list the changed cells."""
     network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark)
     delivered = cleaning.typed_samples_with_losses(network.raw("water_samples"))
-    versions = reloads.sample_versions(warehouse)
+    versions = medallion.sample_versions(warehouse)
     run_together(
         spark,
         lambda: versions.reload_snapshot(delivered, 1, note="as delivered"),
@@ -66,7 +77,14 @@ def bulletin_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable lines of newly delivered gauge files and quarantine the rest."""
     delivered = Network(spark, data_dir).raw("rain_bulletins")
     lines = intake.ingest_bulletins(Warehouse.scratch(spark), delivered)
-    return lines.drop("received_at").withColumn(DEPTH, F.col(DEPTH).cast("double"))
+    return lines.drop("received_at", "cells").withColumn(DEPTH, F.col(DEPTH).cast("double"))
+
+
+def gauge_register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land delivered gauge files with all their columns, and complete the register from them."""
+    network, warehouse = Network(spark, data_dir), Warehouse.scratch(spark)
+    intake.ingest_bulletins(warehouse, network.raw("rain_bulletins"))
+    return intake.refresh_register(warehouse, network.raw("gauges"))
 
 
 def daily_rainfall_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,25 @@
-"""Named Parquet tables in the bronze, silver and gold schemas of the session's catalog."""
+"""Named Parquet tables in the bronze, silver and gold schemas of the session's catalog.
+
+Each table's columns and comments are also kept in a small file beside its folder, so that a session
+whose catalog is in memory finds the tables again as they were.
+"""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.execution import scratch_folder
+from hydrospark.distributed.execution import cached, scratch_folder
+from hydrospark.distributed.joins import unseen
 from hydrospark.sources import files
-from hydrospark.sources.monthly_table import MONTH, MonthlyTable, monthly_writer
+from hydrospark.sources.monthly_table import MONTH, MonthlyTable, monthly_writer, months_in
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -79,7 +85,9 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, table: Table) -> None:
         """Replace a table's rows and schema. Its comments stay, for the columns that stay."""
-        about_table, about_columns = self.comments(table) if self.exists(table) else (None, {})
+        about_table, about_columns = (
+            self.comments(table) if self.exists(table) else self._recall(table)["comments"]
+        )
         metadata = {name: {"comment": comment} for name, comment in about_columns.items()}
         documented = df.select(
             *(F.col(name).alias(name, metadata=metadata.get(name, {})) for name in df.columns)
@@ -87,6 +95,7 @@ class Warehouse:
         self._overwriter(documented, table, "static").saveAsTable(self.catalog_name(table))
         if about_table is not None:
             self.comment_table(table, about_table)
+        self._remember(table)
 
     def overwrite_table(self, df: DataFrame, table: Table) -> None:
         """Create a table or replace its rows; raise `SchemaChangeRefused` if columns differ."""
@@ -100,6 +109,27 @@ class Warehouse:
         else:
             self.replace_table(df, table)
 
+    def overwrite_partition(self, df: DataFrame, table: Table, value: int) -> None:
+        """Make one numbered partition hold exactly the given rows, even if there are none."""
+        column, data_type = table.partition
+        rows = df.withColumn(column, F.lit(value).cast(data_type))
+        if self.exists(table):
+            folder = files.child(self.location(table), f"{column}={value:d}")
+            self._conform(rows, table).drop(column).write.mode("overwrite").parquet(folder)
+            self.refresh(table)
+        else:
+            self.replace_table(rows, table)
+
+    def append_unseen(self, df: DataFrame, table: Table, keys: Sequence[str]) -> None:
+        """Add the rows whose key a table laid out by month lacks, so that a retry adds nothing."""
+        if not self.exists(table):
+            self.replace_table(df, table)
+            return
+        stored = self.monthly(table)
+        with cached(self._conform(df, table)) as rows:
+            stored.append(unseen(rows, stored.read(months_in(rows, table.month_of)), keys))
+        self.refresh(table)
+
     def monthly(self, table: Table) -> MonthlyTable:
         """The files of a table laid out by month, for updates. Call `refresh` after one."""
         schema = _ddl(self.read_table(table))
@@ -126,14 +156,25 @@ class Warehouse:
         self.spark.sql(
             f"COMMENT ON TABLE {self.catalog_name(table)} IS :comment", args={"comment": comment}
         )
+        self._remember(table)
 
     def comment_columns(self, table: Table, comments: Mapping[str, str]) -> None:
         """Document columns, replacing what was said about them before."""
-        for column, comment in comments.items():
+        _, current = self.comments(table)
+        for column, comment in comments.items() - current.items():
             self.spark.sql(
                 f"ALTER TABLE {self.catalog_name(table)} ALTER COLUMN `{column}` COMMENT :comment",
                 args={"comment": comment},
             )
+        self._remember(table)
+
+    def _remember(self, table: Table) -> None:
+        known = {"columns": _ddl(self.read_table(table)), "comments": self.comments(table)}
+        files.write_text(self.spark, f"{self.location(table)}.json", json.dumps(known))
+
+    def _recall(self, table: Table) -> dict:
+        known = files.read_text(self.spark, f"{self.location(table)}.json", default="")
+        return json.loads(known) if known else {"columns": None, "comments": (None, {})}
 
     def _create_schema(self, name: str, folder: str) -> None:
         if not self.spark.catalog.databaseExists(name):
@@ -166,12 +207,16 @@ class Warehouse:
         location = self.location(table)
         if not files.exists(self.spark, files.child(location, "_SUCCESS")):
             return False
+        known = self._recall(table)
         try:
             stored = self.spark.read.parquet(location)
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            if known["columns"] is None:
                 return False
-            raise
+            month = f", {MONTH} int" if table.month_of else ""
+            stored = self.spark.createDataFrame([], known["columns"] + month)
         if table.partition:
             column, data_type = table.partition
             stored = stored.withColumn(column, F.col(column).cast(data_type))
@@ -182,6 +227,10 @@ class Warehouse:
             args={"folder": location},
         )
         self.refresh(table)
+        about_table, about_columns = known["comments"]
+        self.comment_columns(table, {k: v for k, v in about_columns.items() if k in stored.columns})
+        if about_table is not None:
+            self.comment_table(table, about_table)
         return True
 
 

@@ -37,8 +37,12 @@ def test_a_late_file_fills_the_gap_left_by_the_pipeline(spark, tmp_path):
         (folder / "data_1.csv").write_text(f"{HEADER}\n{line}\n")
 
     warehouse = {"warehouse": tmp_path / "warehouse", "prefix": f"test_{uuid.uuid4().hex}"}
-    run("pipeline", sheets=sheet, gauges=gauges, station="A", output=tmp_path / "rows", **warehouse)
+    sources = {"sheets": sheet, "gauges": gauges, "station": "A"}
+    run("pipeline", "--all-columns", output=tmp_path / "rows", **sources, **warehouse)
     assert spark.read.parquet(str(tmp_path / "rows")).first().gold_unmatched_rows == 1
     run("bulletins", delivery=delivery, output=tmp_path / "changes", **warehouse)
     [change] = spark.read.parquet(str(tmp_path / "changes")).collect()
     assert (change.old_dias_desde_ultima_chuva, change.dias_desde_ultima_chuva) == (None, 3)
+
+    run("versions", "--changes-of=1", output=tmp_path / "first", **warehouse)
+    assert spark.read.parquet(str(tmp_path / "first")).select("change").collect() == [("added",)]

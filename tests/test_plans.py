@@ -60,11 +60,11 @@ def test_silver_refuses_to_change_its_schema(spark, warehouse, awkward):
         medallion.publish_silver_samples(warehouse)
 
 
-def test_landing_a_file_again_adds_nothing_and_keeps_the_others(warehouse, awkward):
+def test_incremental_landing_replaces_a_file_and_keeps_the_others(warehouse, awkward):
     lines = awkward.table("rain_readings").drop("received_at")
     medallion.land_readings(warehouse, lines.where(F.col("source_file") != "data_1.csv"))
-    landed = medallion.land_readings(warehouse, lines.where(F.col("source_file") != "data_.csv"))
-    assert_same_rows(landed, lines)
+    later = lines.where(F.col("source_file") != "data_.csv")
+    assert_same_rows(medallion.land_readings(warehouse, later, incremental=True), lines)
 
 
 def test_the_dictionary_holds_the_last_comments_also_after_a_reload(warehouse, awkward):
@@ -102,16 +102,16 @@ def test_every_line_is_either_valid_or_quarantined(warehouse, awkward):
     lines = awkward.raw("rain_readings")
     with pytest.raises(intake.UnreadableReading):
         intake.quarantine_readings(warehouse, lines, strict=True)
-    assert not warehouse.exists(tables.VALID_READINGS)
+    assert not warehouse.exists(tables.CHECKED_READINGS)
 
     quarantine = intake.quarantine_readings(warehouse, lines)
-    valid = warehouse.read_table(tables.VALID_READINGS)
+    valid = intake.valid_readings(warehouse)
     assert valid.count() + quarantine.count() == lines.count()
     assert_same_rows(
         valid.select("nomeestacao", "reading_time", "rain_mm"),
         sql_rows(
             awkward.folder,
-            "SELECT nomeestacao, reading_time, mm FROM readings "
+            "SELECT nomeestacao, reading_time, mm::DOUBLE FROM readings "
             "WHERE mm >= 0 OR valormedida IS NULL",
         ),
     )
@@ -140,7 +140,7 @@ def test_late_rain_ends_like_a_rebuild_despite_stops_and_repeats(warehouse, awkw
 
 def test_a_retried_correction_neither_swaps_back_nor_adds_a_version(warehouse, awkward):
     delivered = typed_samples_with_losses(awkward.raw("water_samples"))
-    store = reloads.sample_versions(warehouse)
+    store = medallion.sample_versions(warehouse)
     store.reload_snapshot(delivered, 1)
     medallion.publish_daily_rainfall(warehouse, awkward.raw("rain_readings"))
     reports, notes = awkward.raw("swap_reports"), awkward.raw("field_notes")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from hydrospark.plans.network import Network
 from hydrospark.queries import all_queries, check_sql
 from tests.compare import assert_matches_sql
+from tests.events import recorded
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if check_sql(name)]
@@ -16,14 +18,21 @@ FORBIDDEN_OPERATORS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLo
 
 @pytest.mark.parametrize("network", ["awkward_dir", "realistic_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, capsys, name, network):
+def test_query_matches_its_sql(spark, request, tmp_path, name, network):
     data_dir = request.getfixturevalue(network)
-    result = QUERIES[name](spark, data_dir)
-    assert assert_matches_sql(result, data_dir, check_sql(name)) > 0, "nothing was compared"
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    with recorded(spark, tmp_path) as work:
+        compared = assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, check_sql(name))
+    assert compared > 0, "nothing was compared"
+    plans = "".join(work.plans)
+    assert plans and not [operator for operator in FORBIDDEN_OPERATORS if operator in plans]
+
+
+@pytest.mark.parametrize("name", ["duplicate_readings", "reading_quarantine"])
+def test_query_scans_the_readings_once(spark, realistic_dir, tmp_path, name):
+    readings = Network(spark, realistic_dir).raw("rain_readings").count()
+    with recorded(spark, tmp_path) as work:
+        QUERIES[name](spark, realistic_dir).collect()
+    assert work.rows_scanned == pytest.approx(readings, rel=0.1)
 
 
 def test_every_query_says_what_it_does():

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrospark.schemas import SHEET_COLUMNS
-from hydrospark.sources import bulletins
+from hydrospark.sources import batch_table, bulletins
 from hydrospark.sources.csv_files import read_readings, read_sheets
 from hydrospark.sources.monthly_table import MonthlyTable
 from hydrospark.sources.snapshots import SnapshotStore
@@ -21,17 +21,18 @@ HEADER = "nomeEstacao;datahora;valorMedida"
 NUMBERS = Table("silver.numbers")
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_sheet_cells_come_back_as_written(spark, tmp_path, line_end):
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r", "\r\n"]])
+def test_sheet_cells_come_back_as_written(spark, tmp_path, line_ends):
     texts = ["a,b", '"', 'say ""hi""', "a\nb", "a\r\nb", "a\rb", "a\\", " a ", "#", "null", "ç🌧"]
-    with open(tmp_path / "sheet.csv", "w", newline="", encoding="utf-8-sig") as file:
-        writer = csv.DictWriter(file, SHEET_COLUMNS, lineterminator=line_end)
-        writer.writeheader()
-        writer.writerows({"site_id": n, "cor": text} for n, text in enumerate(texts))
-    declared = read_sheets(spark, str(tmp_path), line_end=line_end)
-    assert_same_rows(declared.select("site_id", "cor"), enumerate(texts))
-    detected = read_sheets(spark, str(tmp_path)).select("site_id", "cor")
-    assert_same_rows(detected, enumerate(text.replace(line_end, "\n") for text in texts))
+    texts += ["\r\n", "\ra\r", "\n", "plain"]
+    rows = [{"site_id": n, "cor": text, "tds": text} for n, text in enumerate(texts)]
+    for n, line_end in enumerate(line_ends):
+        with open(tmp_path / f"sheet [{n}]+%.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, SHEET_COLUMNS, lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows(rows)
+    sheets = read_sheets(spark, str(tmp_path)).select(*rows[0])
+    assert_same_rows(sheets, [row.values() for row in rows] * len(line_ends))
 
 
 def test_a_sheet_with_its_columns_in_another_order_is_refused(spark, tmp_path):
@@ -50,6 +51,36 @@ def test_gauge_files_are_chosen_by_name_and_may_have_more_columns(spark, tmp_pat
     )
 
 
+@pytest.mark.parametrize(("plain", "wider"), [(1, 50), (50, 1)])
+def test_only_some_gauge_files_may_have_more_columns(spark, tmp_path, plain, wider):
+    (tmp_path / "data_1.csv").write_text(f"{HEADER}\n" + "A;t;1\n" * plain)
+    (tmp_path / "data_2.csv").write_text(f"{HEADER};uf\n" + "B;t;2;RJ\n" * wider)
+    expected = [("A", "t", "1", "data_1.csv")] * plain + [("B", "t", "2", "data_2.csv")] * wider
+    assert_same_rows(read_readings(spark, str(tmp_path)), expected)
+
+
+def test_all_columns_are_read_by_each_file_s_own_header(spark, tmp_path):
+    (tmp_path / "data_0.csv").write_text("")
+    (tmp_path / "data_1.csv").write_text(f"{HEADER}\nA;t;1\n")
+    (tmp_path / "data_2.csv").write_text(f'UF;{HEADER};rio\n"R;J";B;t;2;\n', "utf-8-sig")
+    lines = read_readings(spark, str(tmp_path), all_columns=True)
+    assert_same_rows(
+        lines.select("nomeestacao", "valormedida", "cells.uf", F.size("cells")),
+        [("A", "1", None, 3), ("B", "2", "R;J", 5)],
+    )
+    (tmp_path / "data_3.csv").write_text(f"nivel\n{HEADER}\n")
+    with pytest.raises(Exception, match="not in the header of .*data_3.csv"):
+        read_readings(spark, str(tmp_path), all_columns=True)
+
+
+def test_a_gauge_file_may_be_a_folder_of_parts(spark, tmp_path):
+    for name, part in [("data_1 a%25.csv", 0), ("data_1 a%25.csv", 1), ("old_data_2.csv", 0)]:
+        (tmp_path / f"source_file={name}").mkdir(exist_ok=True)
+        (tmp_path / f"source_file={name}" / f"part-{part}").write_text(f"{HEADER}\nA;t;{part}")
+    expected = [("A", "t", part, "data_1 a%.csv") for part in "01"]
+    assert_same_rows(read_readings(spark, str(tmp_path)), expected)
+
+
 def test_gauge_files_that_would_misalign_are_refused(spark, tmp_path):
     (tmp_path / "data_1.csv").write_text("nomeEstacao;datahora;nivel\nA;t;1\n")
     with pytest.raises(ValueError, match="valormedida"):
@@ -77,7 +108,7 @@ def test_delivered_files_are_each_read_by_their_own_header(spark, tmp_path):
         [("data_1.csv", 2, "A", datetime(2025, 1, 1), 1.5), ("data_2.csv", 2, "B", None, 2)],
     )
     assert_same_rows(
-        bulletins.rejections(delivered),
+        bulletins.rejections(delivered).drop("received_at"),
         [
             ("data_1.csv", 4, "wrong_cell_count", "A;cut"),
             ("data_3.csv", None, "bad_header", "nivel"),
@@ -160,6 +191,30 @@ class TestMonthlyTable:
         assert [row.n for row in table.read().orderBy("day").collect()] == [1, 1, 1, 2]
 
 
+def test_batches_count_once_through_replays_and_merges(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("site", "day").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(batch_table, "FAN_IN", 2)
+    schema, layout = "site int, day date, n long", batch_table.Layout("site", F.col("day"))
+    table = batch_table.BatchTable(spark, str(tmp_path), schema, add_up, layout)
+    rows = spark.sql("VALUES (1, DATE '2025-01-01', 1L), (2, NULL, 1L) AS t (site, day, n)")
+    assert table.read().collect() == []
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5):
+        table.add(rows, batch_id)
+        assert table.read(near=rows.where("site = 2")).collect() == [(2, None, batch_id + 1)]
+    assert_same_rows(table.read(before=5), [(1, date(2025, 1, 1), 5), (2, None, 5)])
+    assert len(list(tmp_path.glob("of-*"))) == 3
+
+
+def test_a_load_written_again_without_rows_is_empty(spark, warehouse):
+    store = SnapshotStore(warehouse, "bronze.numbers")
+    for size in (3, 0):
+        store.reload_snapshot(spark.range(size), 1)
+    assert store.loads().isEmpty()
+    assert store.log().select("load_id", "row_count").collect() == [(1, 0)]
+
+
 def test_a_store_keeps_every_load_and_an_empty_one_hides_the_earlier(spark, warehouse):
     store = SnapshotStore(warehouse, "bronze.numbers")
     store.reload_snapshot(spark.range(2), 1, datetime(2025, 1, 1), "first")
