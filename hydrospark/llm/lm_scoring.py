@@ -67,7 +67,7 @@ def score_documents(
     the model's log10 probability ``score``, and ``base_score``, that of the smoothed counts alone.
 
     At most ``broadcast_words`` counts are sent to every task. The others are joined to the tokens
-    that need them.
+    that need them. The counts are exact, while ``score`` varies a little with the partitioning.
 
     A null or empty text is an end alone. Repeated rows count and are scored once each, and ids may
     repeat or be null. Without training rows no word is known. Other columns are ignored, and an

@@ -29,10 +29,21 @@ from hydrospark.sources import files
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+_SMALL_FILE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables ``documents``, ``pages`` and ``conversations``."""
-    return apply_defaults(spark).read.parquet(files.child(data_dir, f"{name}.parquet"))
+    """One of the corpus tables ``documents``, ``pages`` and ``conversations``.
+
+    A table that is one small file is dealt out to all cores, since one task would read all of it.
+    """
+    address = files.child(data_dir, f"{name}.parquet")
+    table = apply_defaults(spark).read.parquet(files.literal(address))
+    file_system, path = files.resolve(spark, address)
+    status = file_system.getFileStatus(path)
+    if status.isFile() and status.getLen() <= _SMALL_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def check_sql(name: str) -> str:
