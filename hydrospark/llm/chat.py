@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import deal_out, fan_out, lookup
-from hydrospark.llm.frames import stored
+from hydrospark.distributed.joins import broadcast_if_small, deal_out, fan_out
+from hydrospark.functions import evaluated_once
 
 TURNS_PER_PART = 512
 ASSISTANT = "assistant"
@@ -85,47 +85,52 @@ def expand_examples(
 ) -> DataFrame:
     """The examples of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A result row has ``conv_id``, ``example``, ``part``, ``text``, ``loss_start`` and ``loss_end``.
-    ``example`` ascends within a conversation, and an example's text is that of its rows in the
-    order of ``part``, which is the turn number divided by ``turns_per_part``. The loss mask covers
-    the code points of a row's text from ``loss_start``, counted from 0, to before ``loss_end``.
+    A result row has ``conv_id``, ``example``, ``whole``, ``part``, ``text``, ``loss_start`` and
+    ``loss_end``. ``example`` ascends within a conversation, and is ``whole`` if it holds all turns.
+    An example's text is that of its rows in the order of ``part``, which is the turn number divided
+    by ``turns_per_part``. The loss mask covers the code points of a row's text from ``loss_start``,
+    counted from 0, to before ``loss_end``.
 
     Turns after the last reply teach nothing and are left out. With ``keep_unanswered`` they close
-    one more example, whose mask is empty, so that the output holds every turn.
+    one more example, whose mask is empty, so that every conversation has a whole one.
 
     A null text or role is empty. Null turn numbers come last, and null ids are one conversation.
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored,
     and an empty table gives no rows.
     """
-    parts = stored(_parts(turns, template, turns_per_part), "parts")
-    extents = parts.groupBy("conversation").agg(
-        F.min("part").alias("first_part"), F.max("part").alias("last_part")
+    placed = _placed(turns, turns_per_part)
+    # Reading only ids and turn numbers finds the few conversations that have several parts.
+    long = broadcast_if_small(
+        placed.groupBy("conversation")
+        .agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
+        .where(F.col("first_part") < F.col("last_part"))
     )
-    parts = lookup(parts, extents, ["conversation"])
-    cuts, length = F.col("cuts"), F.length("text").cast("long")
+    parts = _parts(placed, template).join(long, "conversation", "left")
+    cuts, length = F.col("cuts"), F.col("length")
+    is_last = F.coalesce("last_part", "part") == F.col("part")
     if keep_unanswered:
-        answered = F.try_element_at(cuts, F.lit(-1))["stop"].eqNullSafe(length)
-        closes = (F.col("part") == F.col("last_part")) & ~answered
-        cuts = F.when(closes, F.array_append(cuts, _cut(length, length, length))).otherwise(cuts)
-    parts = parts.withColumn("cuts", cuts)
-
-    # A part with many replies is first dealt out, so that no one task makes all its copies.
-    many = F.size("cuts") > _REPLIES_PER_TASK
-    firsts = F.sequence(F.lit(1), F.size("cuts"), F.lit(_REPLIES_PER_TASK))
+        unanswered = is_last & ~F.try_element_at(cuts, F.lit(-1))["stop"].eqNullSafe(length)
+        closed = F.array_append(cuts, _cut(length, length, length))
+        cuts = F.when(unanswered, closed).otherwise(cuts)
+    parts = parts.withColumns({"cuts": cuts, "end": F.when(is_last, length)})
+
+    # A part with many turns is first dealt out, so that no one task makes all its copies.
+    many = F.col("n_turns") > 2 * _REPLIES_PER_TASK
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_REPLIES_PER_TASK))
     some_cuts = F.transform(firsts, lambda first: F.slice("cuts", first, _REPLIES_PER_TASK))
     dealt = deal_out(parts.where(many).withColumn("cuts", F.explode(some_cuts)))
     endings = _with_examples(parts.where(~many).union(dealt))
     endings = endings.withColumn("text", F.left("text", F.col("stop").cast("int")))
 
-    long = parts.where(F.col("first_part") < F.col("last_part"))
-    later = _with_examples(long.where(F.col("part") > F.col("first_part")))
-    earlier = long.where(F.col("part") < F.col("last_part")).select("conversation", "part", "text")
+    later = _with_examples(parts.where(F.col("part") > F.col("first_part")))
+    later = later.select("conversation", "example", "whole")
+    earlier = parts.where(F.col("part") < F.col("last_part")).select("conversation", "part", "text")
     contexts = (
-        fan_out(later.select("conversation", "example"), earlier, "conversation", "example")
+        fan_out(later, earlier, "conversation", "example")
         .where(F.col("part") < F.col("example.part"))
         .withColumns(dict.fromkeys(("loss_start", "loss_end"), F.lit(0).cast("long")))
     )
-    columns = ("conversation.conv_id", "example", "part", "text", "loss_start", "loss_end")
+    columns = ("conversation.conv_id", "example", "whole", "part", "text", "loss_start", "loss_end")
     return endings.select(*columns).union(contexts.select(*columns))
 
 
@@ -141,18 +146,28 @@ def _cut(loss_start: Column, loss_end: Column, stop: Column) -> Column:
 
 def _with_examples(parts: DataFrame) -> DataFrame:
     """A row for each cut. An example is named by the part and the code point where it stops."""
-    return parts.select("*", F.inline("cuts")).withColumn("example", F.struct("part", "stop"))
+    return parts.select("*", F.inline("cuts")).withColumns(
+        {"example": F.struct("part", "stop"), "whole": F.col("stop").eqNullSafe(F.col("end"))}
+    )
 
 
-def _parts(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
-    """Each part's formatted ``text``, and the ``cuts`` after its replies."""
+def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``turn`` with its ``part`` and a key of its ``conversation`` that is never null."""
     number, last = F.col("turn").cast("long"), F.lit((1 << 63) - 1)
     part = F.call_function("div", number - F.pmod(number, turns_per_part), F.lit(turns_per_part))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    # Within a struct, null equals null.
-    gathered = turns.groupBy(
-        F.struct("conv_id").alias("conversation"), F.coalesce(part, last).alias("part")
-    ).agg(F.sort_array(F.collect_list(F.struct(number.alias("turn"), role, text))).alias("turns"))
+    return turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.coalesce(part, last).alias("part"),
+        F.struct(number.alias("number"), role, text).alias("turn"),
+    )
+
+
+def _parts(placed: DataFrame, template: Template) -> DataFrame:
+    """Each part's formatted ``text``, its ``length``, and the ``cuts`` after its replies."""
+    gathered = placed.groupBy("conversation", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns")
+    )
 
     def render(turn: Column) -> Column:
         return F.struct(
@@ -171,9 +186,16 @@ def _parts(turns: DataFrame, template: Template, turns_per_part: int) -> DataFra
     no_cuts = F.array().cast("array<struct<loss_start: long, loss_end: long, stop: long>>")
     outset = F.struct(F.lit(0).cast("long").alias("stop"), no_cuts.alias("cuts"))
     pieces = F.transform("turns", lambda t: F.concat(t["opening"], t["body"], F.lit(template.end)))
-    return gathered.withColumn("turns", F.transform("turns", render)).select(
-        "conversation",
-        "part",
-        F.array_join(pieces, "").alias("text"),
-        F.aggregate("turns", outset, advance)["cuts"].alias("cuts"),
+    return (
+        gathered.withColumn("n_turns", F.size("turns"))
+        .withColumn("turns", F.transform("turns", render))
+        .withColumn("layout", evaluated_once(F.aggregate("turns", outset, advance)))
+        .select(
+            "conversation",
+            "part",
+            "n_turns",
+            F.array_join(pieces, "").alias("text"),
+            F.col("layout.stop").alias("length"),
+            "layout.cuts",
+        )
     )

@@ -48,7 +48,8 @@ def test_each_reply_is_one_example_with_all_that_came_before(spark, keep_unanswe
     choices = [None, *range(12)], [None, *range(-2, 9)], roles, [None, "", "é🌧", "a\nb", "ok"]
     rows = [tuple(map(draw.choice, choices)) for _ in range(80)]
     rows += [(20, turn, roles[turn % 2], f"turn {turn}") for turn in range(91)]
-    rows += [(21, 0, "user", "never answered"), (22, 0, "assistant", "long " * 20_000), *rows[:5]]
+    rows += [(21, turn, "user", "never answered") for turn in range(40)]
+    rows += [(22, 0, "assistant", "long " * 20_000), *rows[:5]]
     turns = with_clashes(spark.createDataFrame(rows, TURNS))
     examples = expand_examples(turns, keep_unanswered=keep_unanswered, turns_per_part=part_size)
     assert_same_rows(whole_examples(examples), plain_examples(rows, keep_unanswered))
