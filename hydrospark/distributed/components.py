@@ -46,9 +46,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def _leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """For each node, the member with the lowest draw in any group that a task puts it in."""
+    # The last pass is only complete if its few links really are in one partition.
+    dealt = links.repartition(1) if tasks == 1 else links.repartitionByRange(tasks, "a", "b")
     return (
-        links.repartitionByRange(tasks, "a", "b")
-        .withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        dealt.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
         .mapInPandas(_merge_locally, "node string, leader string, draw long")
         .groupBy("node")
         .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
