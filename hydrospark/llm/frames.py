@@ -27,13 +27,14 @@ def with_fields(df: DataFrame, struct: Column, *names: str) -> DataFrame:
 def row_key(id_col: str, text_col: str) -> Column:
     """A short key that tells documents apart even where their ids repeat or are null.
 
-    Keys sort by id, with null last.
+    Keys sort by id, with null last. Their fields are nullable like those of a stored key, or a join
+    of the two would cast one and shuffle it again.
     """
     return F.struct(
         F.col(id_col).isNull().alias("unnamed"),
         F.col(id_col).cast("long").alias("id"),
         F.xxhash64(text_col).alias("text_hash"),
-    )
+    ).cast("struct<unnamed: boolean, id: long, text_hash: long>")
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -43,7 +44,7 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     # Spark applies this limit of one row per key ahead of the shuffle too.
     place = F.row_number().over(Window.partitionBy("key").orderBy(others))
     single = keyed.withColumn("place", place).where(F.col("place") == 1)
-    return single.join(kept.select("key"), "key", "semi").select("row.*")
+    return single.join(kept.select("key").distinct(), "key").select("row.*")
 
 
 def in_fold(id_col: str, fold: int, folds: int = 5) -> Column:
