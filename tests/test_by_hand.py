@@ -167,7 +167,11 @@ def test_a_spike_and_a_blocked_gauge_at_their_thresholds(run):
     gauges = [{"nomeestacao": name, "municipality": "M"} for name in "ABC"]
     assert_same_rows(
         run("suspect_gauge_days", rain_readings=well_covered(lines), gauges=gauges),
-        [("A", day(1), 50.0, "M", 2, 5.0, "spike"), ("A", day(3), 0.0, "M", 2, 10.0, "blocked")],
+        [
+            ("A", day(1), 50.0, "M", 2, 5.0, "spike"),
+            ("A", day(3), 0.0, "M", 2, 10.0, "blocked"),
+            ("C", day(4), 90.0, "M", 2, 4.95, "spike"),
+        ],
     )
 
 
