@@ -19,6 +19,8 @@ from hydrospark.llm import batches
 
 GROUPS = 256
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 _FAN_OUT = 4
 _PAIRS_AT_ONCE = 4096
 _MAX_COUNT = np.iinfo(np.uint8).max
@@ -45,7 +47,7 @@ def count_vectors(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def surviving_pairs(
     tiles: np.ndarray, points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Pairs:
     """The pairs of rows within a tile whose Jaccard similarity may reach the threshold.
 
     Yields their row numbers and the bound on their similarity, a few thousand at a time. Rows that
@@ -81,7 +83,7 @@ def _pack(tiles: np.ndarray, points: _Level) -> list[_Level]:
 
 def _descend(
     levels: list[_Level], lefts: np.ndarray, rights: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Pairs:
     *lower, level = levels
     for first in range(0, len(lefts), _PAIRS_AT_ONCE):
         some = slice(first, first + _PAIRS_AT_ONCE)

@@ -12,7 +12,7 @@ shingle is one shingle. A null text, or one without words, has none and is linke
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -88,8 +88,8 @@ def jaccard_groups(
 
     The component is the smallest id that links lead to, and the row that has it is kept. The groups
     are those of all links, but a pair that is already connected is not compared. In crowded buckets
-    each set first tries only its likeliest partner, for as long as that merges much. A last pass
-    then tries every pair that is still apart.
+    each set first tries only its likeliest partner, until few candidates are left. A last pass then
+    tries every pair that is still apart.
 
     Repeated rows each get a row, the same one, and a null id is the largest. Other columns are
     ignored, and an empty table gives no rows.
@@ -97,17 +97,15 @@ def jaccard_groups(
     index = _Index.build(docs, id_col, text_col, ngram, threshold, block_points)
     links, components = [], None
     pending = stored(_open_buckets(index.entries, None), "buckets")
-    before, crowded = float("inf"), F.col("points") > _CROWD
-    while 0 < (apart := pending.where(crowded & ~F.col("major")).count()) <= 0.75 * before:
-        found = index.verify(index.likeliest_partners(pending.where(crowded)))
-        if found.isEmpty():
+    while (offers := index.likeliest_partners(pending)) is not None:
+        if (found := index.verify(offers)).isEmpty():
             break
         links.append(found)
-        components, before = _components(links), apart
+        components = _components(links)
         pending = stored(_open_buckets(pending, components), "buckets")
     links.append(index.verify(index.all_candidates(pending)))
 
-    nodes = _with_component(index.nodes.select("digest", "node", "first"), _components(links))
+    nodes = _with_component(index.nodes, _components(links))
     leaders = nodes.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(nodes, leaders, ["component"]).select("digest", "leader")
     leader = F.coalesce("leader", "key")
@@ -172,12 +170,23 @@ class _Index:
         rows, points = signed.select("key", "size", "digest"), signed.select("node", "size", "point")
         return _Index(texts, rows, nodes, points, stored(entries, "entries"), ngram, ratio, block_points)
 
-    def likeliest_partners(self, buckets: DataFrame) -> DataFrame:
-        """For each node, the one of another component with the highest bound in its blocks."""
-        block = F.pmod(F.xxhash64("route", "node"), F.ceil(F.col("points") / _LINKING_BLOCK_POINTS))
-        tiles = buckets.withColumns(dict.fromkeys(("block", "low_block", "high_block"), block))
-        offers = self._search(tiles, best_only=True)
-        return offers.groupBy("a").agg(F.max(F.struct("bound", "b"))["b"].alias("b"))
+    def likeliest_partners(self, buckets: DataFrame) -> DataFrame | None:
+        """For each node, the one of another component with the highest bound in its blocks.
+
+        Crowded buckets are cut into small blocks, which also tell how many candidates a node has in
+        all. If that is only a few on average, the result is None.
+        """
+        blocks = F.ceil(F.col("points") / _LINKING_BLOCK_POINTS)
+        block = F.pmod(F.xxhash64("route", "node"), blocks)
+        tiles = buckets.where(F.col("points") > _CROWD).withColumns(
+            {"blocks": blocks, "low_block": block, "high_block": block, "side": F.col("node")}
+        )
+        offers = self._search(tiles, _best_partners, "a long, b long, bound double, rivals long")
+        offers = offers.groupBy("a").agg(
+            F.max(F.struct("bound", "b"))["b"].alias("b"), F.max("rivals").alias("rivals")
+        )
+        offers = stored(offers, "offers")
+        return offers if offers.agg(F.avg("rivals") > _CROWD).first()[0] else None
 
     def all_candidates(self, buckets: DataFrame) -> DataFrame:
         """Every pair of nodes of different components that no bound rules out.
@@ -197,26 +206,32 @@ class _Index:
         ).withColumns(
             {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
         )
-        return self._search(tiles, best_only=False)
+        # Within a tile of two blocks, only points of different blocks are paired.
+        side = F.when(F.col("block") == F.col("partner"), F.col("node")).otherwise(F.col("block"))
+        tiles = tiles.select(*_TILE, "node", "component", side.alias("side"))
+        return self._search(tiles, _all_partners, "a long, b long")
 
-    def _search(self, tiles: DataFrame, best_only: bool) -> DataFrame:
+    def _search(self, tiles: DataFrame, report: Callable, schema: str) -> DataFrame:
+        """Run the R-tree join of each tile, and ``report`` on the pairs that survive it."""
         threshold = self.threshold
-        # Within a tile of two blocks, only points of different blocks are paired.
-        side = F.when(F.col("low_block") < F.col("high_block"), F.col("block")).otherwise(F.col("node"))
-        return (
-            tiles.select(*_TILE, "node", "component", side.alias("side"))
-            .join(self.points, "node")
-            .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE)
-            .transform(tasks.map_batches, lambda rows: _search_tiles(rows, threshold, best_only), "a long, b long, bound double")
-        )
+
+        def search(rows: tasks.Batches) -> tasks.Batches:
+            for batch, numbers in _whole_tiles(rows):
+                points = batches.byte_view(batch["point"])[0].reshape(-1, count_tree.GROUPS)
+                sizes = batch["size"].to_numpy()
+                labels = np.column_stack([batch["component"], batch["side"]])
+                found = count_tree.surviving_pairs(numbers, points, sizes, labels, threshold)
+                yield from report(batch, found)
+
+        placed = tiles.join(self.points, "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
+        return tasks.map_batches(placed, search, schema)
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` whose sets do reach the threshold."""
         ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = stored(candidates.select(*ends).distinct(), "candidates")
-        paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        needed = self.nodes.join(paired, "node", "semi").select("node", F.col("first").alias("key"))
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        needed = _among(self.nodes, paired, "node").select("node", F.col("first").alias("key"))
         needed = stored(needed, "needed")
         texts = _among(self.texts, needed, "key").distinct().join(needed, "key")
         texts = stored(texts.select("node", "key", "text"), "texts")
@@ -270,31 +285,23 @@ def _open_buckets(entries: DataFrame, components: DataFrame | None) -> DataFrame
     )
 
 
-def _search_tiles(
-    rows: tasks.Batches, threshold: Fraction, best_only: bool
-) -> tasks.Batches:
-    for batch, tiles in _whole_tiles(rows):
-        nodes, sizes = batch["node"].to_numpy(), batch["size"].to_numpy()
-        points = batches.byte_view(batch["point"])[0].reshape(-1, count_tree.GROUPS)
-        labels = np.column_stack([batch["component"], batch["side"]])
-        found = count_tree.surviving_pairs(tiles, points, sizes, labels, threshold)
-        for left, right, bound in [_best_of_each(found, len(nodes))] if best_only else found:
-            if len(left):
-                yield pa.record_batch({"a": nodes[left], "b": nodes[right], "bound": bound})
-
-
-def _best_of_each(
-    found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row that is in a pair, its partner with the highest bound, and that bound."""
-    partners, highest = np.zeros(rows, np.int64), np.zeros(rows)
+def _all_partners(batch: pa.RecordBatch, found: count_tree.Pairs) -> tasks.Batches:
+    nodes = batch["node"].to_numpy()
+    return (pa.record_batch({"a": nodes[a], "b": nodes[b]}) for a, b, _ in found if len(a))
+
+
+def _best_partners(batch: pa.RecordBatch, found: count_tree.Pairs) -> tasks.Batches:
+    """Each paired row's partner with the highest bound, and its estimated ``rivals`` in all blocks."""
+    (partners, counts), highest = np.zeros((2, len(batch)), np.int64), np.zeros(len(batch))
     for left, right, bound in found:
         for own, other in ((left, right), (right, left)):
+            np.add.at(counts, own, 1)
             np.maximum.at(highest, own, bound)
             wins = bound == highest[own]
             partners[own[wins]] = other[wins]
-    paired = np.flatnonzero(highest)
-    return paired, partners[paired], highest[paired]
+    nodes, rivals = batch["node"].to_numpy(), counts * batch["blocks"].to_numpy()
+    offers = pa.record_batch({"a": nodes, "b": nodes[partners], "bound": highest, "rivals": rivals})
+    yield offers.filter(counts > 0)
 
 
 def _whole_tiles(rows: tasks.Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
