@@ -1,8 +1,8 @@
 """R-trees over count vectors, which bound the overlap of sets (Zhang et al., 2017).
 
-Tokens are hashed into `GROUPS` groups, and a set becomes the point of its counts per group. Two sets
-share at most the sum of the smaller count of each group. The upper corner of a bounding box gives
-the same bound for all the points in it, so whole subtrees are ruled out at once.
+Tokens are hashed into `GROUPS` groups, and a set becomes the point of its counts per group. Two
+sets share at most the sum of the smaller count of each group. The upper corner of a bounding box
+gives the same bound for all the points in it, so whole subtrees are ruled out at once.
 
 A task packs one tree for each tile of points that it holds, and joins all of them in one descent.
 """
@@ -18,6 +18,7 @@ import numpy as np
 from hydrospark.llm import batches
 
 GROUPS = 256
+FINE_GROUPS = 8 * GROUPS
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -45,8 +46,20 @@ def count_vectors(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.minimum(counts, _MAX_COUNT).astype(np.uint8).reshape(-1, GROUPS)
 
 
+def count_parities(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each set's count is odd in each of `FINE_GROUPS` other groups, as a row of bits."""
+    cells = batches.owners(offsets) * FINE_GROUPS + tokens // GROUPS % FINE_GROUPS
+    bits = np.zeros((len(offsets) - 1) * FINE_GROUPS // 8, np.uint8)
+    np.bitwise_xor.at(bits, cells >> 3, (1 << (cells & 7)).astype(np.uint8))
+    return bits.reshape(-1, FINE_GROUPS // 8)
+
+
 def surviving_pairs(
-    tiles: np.ndarray, points: np.ndarray, sizes: np.ndarray, labels: np.ndarray, threshold: Fraction
+    tiles: np.ndarray,
+    points: np.ndarray,
+    sizes: np.ndarray,
+    labels: np.ndarray,
+    threshold: Fraction,
 ) -> Pairs:
     """The pairs of rows within a tile whose Jaccard similarity may reach the threshold.
 
@@ -62,6 +75,25 @@ def surviving_pairs(
         yield order[left], order[right], bound
 
 
+def tightened(pairs: Pairs, parities: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Pairs:
+    """The pairs that also survive the bound of their `count_parities`.
+
+    Each bit that differs takes a token that only one set has. Among near copies just below the
+    threshold, this rules out most pairs whose differences cancel in the coarse counts.
+    """
+    words = parities.view(np.uint64)
+    for left, right, bound in pairs:
+        both = sizes[left] + sizes[right]
+        unshared = np.bitwise_count(words[left] ^ words[right]).sum(axis=1, dtype=np.int64)
+        overlap = (both - unshared) // 2
+        kept = _reaches(overlap, both, threshold)
+        yield left[kept], right[kept], np.minimum(bound, overlap / (both - overlap))[kept]
+
+
+def _reaches(overlap: np.ndarray, both: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return overlap * threshold.denominator >= (both - overlap) * threshold.numerator
+
+
 def _pack(tiles: np.ndarray, points: _Level) -> list[_Level]:
     """Bulk-load the trees: neighbours within a tile get a common box until each tile has one."""
     levels = [points]
@@ -97,18 +129,15 @@ def _descend(
 def _promising(
     level: _Level, left: np.ndarray, right: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    def reaches(overlap: np.ndarray, both: np.ndarray) -> np.ndarray:
-        return overlap * threshold.denominator >= (both - overlap) * threshold.numerator
-
     lows, highs = (level.low[left], level.low[right]), (level.high[left], level.high[right])
     both, overlap = np.add(*lows)[:, 0], np.minimum(*highs)[:, 0]
     labels_differ = (np.minimum(*lows) < np.maximum(*highs))[:, 1:].all(axis=1)
-    kept = labels_differ & reaches(overlap, both)
+    kept = labels_differ & _reaches(overlap, both, threshold)
     left, right, both, overlap = left[kept], right[kept], both[kept], overlap[kept]
 
     minima = np.minimum(level.corner[left], level.corner[right]).sum(axis=1, dtype=np.uint16)
     overlap = np.minimum(overlap, minima + np.minimum(level.excess[left], level.excess[right]))
-    kept = reaches(overlap, both)
+    kept = _reaches(overlap, both, threshold)
     return left[kept], right[kept], (overlap / np.maximum(both - overlap, 1))[kept]
 
 

@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Each distinct shingle set becomes one *node*, with a count vector as its point.
-2. The index is spread over the cluster by sending each point along its `shingles.signatures` routes,
-   so that any two similar sets meet in some *bucket*. Large buckets are cut into *tiles*.
+2. The index is spread over the cluster by sending each point along the routes of its signature, so
+   that any two similar sets meet in some *bucket*. Large buckets are cut into *tiles*.
 3. The R-tree of each tile (`count_tree`) rules out the pairs whose overlap is bounded too low.
 4. The pairs that survive are verified on their words.
 
@@ -63,10 +63,8 @@ def jaccard_join(
     """
     index = _Index.build(docs, id_col, text_col, ngram, threshold, block_points)
     links = index.verify(index.all_candidates(_open_buckets(index.entries, None)))
-    ends = (F.col("a_key.id"), F.col("b_key.id"))
-    pairs = links.select(
-        F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"), "intersection", "union"
-    )
+    ends = F.least("a_key", "b_key")["id"], F.greatest("a_key", "b_key")["id"]
+    pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "sizes.*")
     members = index.rows.join(index.nodes.select("digest", "first"), "digest", "left").select(
         F.col("key.id").alias(id_col),
         F.col("size").alias("n_shingles"),
@@ -95,14 +93,12 @@ def jaccard_groups(
     ignored, and an empty table gives no rows.
     """
     index = _Index.build(docs, id_col, text_col, ngram, threshold, block_points)
-    links, components = [], None
-    pending = stored(_open_buckets(index.entries, None), "buckets")
+    links, pending = [], stored(_open_buckets(index.entries, None), "buckets")
     while (offers := index.likeliest_partners(pending)) is not None:
         if (found := index.verify(offers)).isEmpty():
             break
         links.append(found)
-        components = _components(links)
-        pending = stored(_open_buckets(pending, components), "buckets")
+        pending = stored(_open_buckets(pending, _components(links)), "buckets")
     links.append(index.verify(index.all_candidates(pending)))
 
     nodes = _with_component(index.nodes, _components(links))
@@ -133,7 +129,7 @@ def drop_near_copies(
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``rows`` of a corpus, its distinct sets as ``nodes``, and their ``entries`` in buckets."""
+    """A corpus's ``rows``, its distinct sets as ``nodes``, and their ``entries`` in buckets."""
 
     texts: DataFrame
     rows: DataFrame
@@ -154,8 +150,9 @@ class _Index:
         texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
         signed = shingles.signatures(texts, ngram, ratio)
         signed = stored(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
-        firsts = signed.where("size > 0").groupBy("digest").agg(F.min(F.struct("key", "node")).alias("row"))
-        nodes = stored(firsts.select("digest", "row.node", F.col("row.key").alias("first")), "nodes")
+        row = F.min(F.struct(F.col("key").alias("first"), "node")).alias("row")
+        firsts = signed.where("size > 0").groupBy("digest").agg(row)
+        nodes = stored(firsts.select("digest", "row.*"), "nodes")
 
         routes = _among(signed, nodes, "node").select("node", F.explode("routes").alias("route"))
         # Near copies share many routes. Of the buckets that hold the same nodes, one is enough.
@@ -167,8 +164,16 @@ class _Index:
             .agg(F.min("route").alias("route"))
         )
         entries = _among(routes, stored(buckets.select("route"), "routes"), "route")
-        rows, points = signed.select("key", "size", "digest"), signed.select("node", "size", "point")
-        return _Index(texts, rows, nodes, points, stored(entries, "entries"), ngram, ratio, block_points)
+        return _Index(
+            texts=texts,
+            rows=signed.select("key", "size", "digest"),
+            nodes=nodes,
+            points=signed.select("node", "size", "point", "parity"),
+            entries=stored(entries, "entries"),
+            ngram=ngram,
+            threshold=ratio,
+            block_points=block_points,
+        )
 
     def likeliest_partners(self, buckets: DataFrame) -> DataFrame | None:
         """For each node, the one of another component with the highest bound in its blocks.
@@ -217,11 +222,11 @@ class _Index:
 
         def search(rows: tasks.Batches) -> tasks.Batches:
             for batch, numbers in _whole_tiles(rows):
-                points = batches.byte_view(batch["point"])[0].reshape(-1, count_tree.GROUPS)
+                points, parities = (_matrix(batch[name]) for name in ("point", "parity"))
                 sizes = batch["size"].to_numpy()
                 labels = np.column_stack([batch["component"], batch["side"]])
                 found = count_tree.surviving_pairs(numbers, points, sizes, labels, threshold)
-                yield from report(batch, found)
+                yield from report(batch, count_tree.tightened(found, parities, sizes, threshold))
 
         placed = tiles.join(self.points, "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
         return tasks.map_batches(placed, search, schema)
@@ -260,7 +265,8 @@ def _components(links: list[DataFrame]) -> DataFrame:
 def _with_component(nodes: DataFrame, components: DataFrame | None) -> DataFrame:
     if components is None:
         return nodes.withColumn("component", F.col("node"))
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _open_buckets(entries: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -285,13 +291,17 @@ def _open_buckets(entries: DataFrame, components: DataFrame | None) -> DataFrame
     )
 
 
+def _matrix(rows: pa.BinaryArray) -> np.ndarray:
+    return batches.byte_view(rows)[0].reshape(len(rows), -1)
+
+
 def _all_partners(batch: pa.RecordBatch, found: count_tree.Pairs) -> tasks.Batches:
     nodes = batch["node"].to_numpy()
     return (pa.record_batch({"a": nodes[a], "b": nodes[b]}) for a, b, _ in found if len(a))
 
 
 def _best_partners(batch: pa.RecordBatch, found: count_tree.Pairs) -> tasks.Batches:
-    """Each paired row's partner with the highest bound, and its estimated ``rivals`` in all blocks."""
+    """Each paired row's partner with the highest bound, and its ``rivals`` over all blocks."""
     (partners, counts), highest = np.zeros((2, len(batch)), np.int64), np.zeros(len(batch))
     for left, right, bound in found:
         for own, other in ((left, right), (right, left)):

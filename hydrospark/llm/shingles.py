@@ -22,7 +22,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def signatures(rows: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
-    """For each ``key`` and ``text``: the set's ``size``, ``digest``, ``point`` and ``routes``.
+    """Per ``key`` and ``text``: the set's ``size``, ``digest``, ``point``, ``parity``, ``routes``.
 
     The routes are the set's first shingles in one order of all shingles, and there are so many that
     two sets at the threshold must have one in common (Chaudhuri et al., 2006). That holds for any
@@ -41,13 +41,13 @@ def signatures(rows: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
                 tokens[span][recurs[span].argsort(kind="stable")[: most + 1]]
                 for span, most in zip(spans, spare.tolist())
             ]
-            points = count_tree.count_vectors(tokens, offsets)
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "size": sizes,
                     "digest": [xxhash.xxh3_128_digest(tokens[span]) for span in spans],
-                    "point": batches.as_binary(points, count_tree.GROUPS * np.arange(len(offsets))),
+                    "point": _rows_of(count_tree.count_vectors(tokens, offsets)),
+                    "parity": _rows_of(count_tree.count_parities(tokens, offsets)),
                     "routes": batches.as_lists(
                         np.concatenate(routes), batches.offsets_of(np.minimum(sizes, spare + 1))
                     ),
@@ -55,7 +55,7 @@ def signatures(rows: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
             )
 
     key = rows.schema["key"].dataType.simpleString()
-    schema = f"key {key}, size long, digest binary, point binary, routes array<long>"
+    schema = f"key {key}, size long, digest binary, point binary, parity binary, routes array<long>"
     return tasks.map_batches(rows, sign, schema)
 
 
@@ -78,6 +78,10 @@ def overlap(left: Column, right: Column, ngram: int) -> Column:
     return measured(left.cast("binary"), right.cast("binary"))
 
 
+def _rows_of(matrix: np.ndarray) -> pa.BinaryArray:
+    return batches.as_binary(matrix, matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
 def _shingle_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted numbers: long spellings first, then by hash."""
     words, numbers, offsets = batches.split_words(texts)
