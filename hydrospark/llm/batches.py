@@ -114,12 +114,13 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray
 
 
 def cut_before_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-    """Like `split_words`, but losing nothing: texts are cut before each space that ends a word.
+    """Like `split_words`, but lossless: cut before each space or line feed that ends a word.
 
     Subword tokenizers never join across such a cut, so each distinct part is encoded only once.
     """
     data, offsets = byte_view(or_empty(texts))
-    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    spaces = np.flatnonzero(blank[1:] & (data[:-1] > ord(" "))) + 1
     after_wide = (data[spaces - 1] > 0x7F) & np.isin(data[spaces - 2], _BEFORE_WIDE_SPACE_ENDS)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~after_wide]] = is_cut[offsets] = True

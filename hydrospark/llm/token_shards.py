@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
 
@@ -33,7 +34,7 @@ _MAGIC = b"TOKENEF1"
 # The magic, the first document id, and the bytes of a token id and of each of the two codes.
 _HEADER = struct.Struct("<8sqIII")
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 128
 _DOCUMENTS_PER_READ = 512
 
 
@@ -164,9 +165,9 @@ def _encode_slices(
     in_order: tasks.Batches, definition: str, end_id: int, shard_tokens: int
 ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """For each slice of rows: the number of its shard, its document ids, token ids and lengths."""
-    encoder, written = None, 0
+    written = 0
     for batch in batches.sliced(in_order, "text", min(shard_tokens, 2 * batches.SLICE_BYTES)):
-        encoder = encoder or _Encoder(definition)
+        encoder = _encoder_for(definition)
         ids, offsets = encoder.encode(batch["text"])
         width = 2 if max(encoder.highest_id, end_id) <= 0xFFFF else 4
         ids = np.insert(ids, offsets[1:], end_id).astype(f"<u{width}")
@@ -174,6 +175,12 @@ def _encode_slices(
         written += len(ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder_for(definition: str) -> _Encoder:
+    """One encoder for each Python worker, so that what it remembers serves its next tasks too."""
+    return _Encoder(definition)
+
+
 class _Encoder:
     """The tokenizers library, asked only once about each word where that gives the same ids."""
 
@@ -216,5 +223,5 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     )
