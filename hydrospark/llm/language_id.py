@@ -142,13 +142,15 @@ def _sample_passages(
     room = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
     starts = (F.pmod(F.xxhash64("draw", F.lit(n)), room) + 1 for n in range(PASSAGES_PER_DOCUMENT))
     passages = F.array(*(F.substring("text", start.cast("int"), PASSAGE_CHARS) for start in starts))
+    # Only about twice the quota get past the scan, however many documents a language has.
+    chances = (F.when(F.col("label") == name, 2 * quota / size) for name, size in sizes.items())
     drawn = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+        labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
+        .where(F.col("draw") / 2.0**53 < F.coalesce(*chances, F.lit(0.0)))
+        .where(F.col("text").rlike(r"\p{L}"))
         .select("label", "draw", passages.alias("passages"))
         .distinct()
     )
-    # Spark applies the limit within each task first, so no language meets in one task whole.
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     chosen = drawn.withColumn("place", place).where(F.col("place") <= quota)
     return chosen.select("label", "draw", F.explode(F.array_distinct("passages")).alias("passage"))
