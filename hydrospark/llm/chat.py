@@ -3,8 +3,8 @@
 Every assistant turn becomes an example of its own: all turns before it are the context, and only
 that reply is under the loss mask. Everything is built from Spark's own functions.
 
-A conversation is never gathered whole. Its turns are joined into *parts* of bounded length, and an
-example has a row for each part that it reaches into. Ordinary conversations have a single part.
+Turns are joined into *parts* of a bounded number of turns, and an example has a row for each part
+that it reaches into. An ordinary conversation is a single part; a long one is never gathered whole.
 """
 
 from __future__ import annotations
@@ -12,16 +12,18 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import broadcast_if_small, deal_out, fan_out
+from hydrospark.distributed.joins import by_group_size, deal_out, fan_out, lookup
 from hydrospark.functions import evaluated_once
+from hydrospark.llm.frames import stored
 
 TURNS_PER_PART = 512
 ASSISTANT = "assistant"
 
 _REPLIES_PER_TASK = 16
+_COLUMNS = ("conversation.conv_id", "example", "whole", "part", "text", "loss_start", "loss_end")
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,9 @@ def expand_examples(
 
     A result row has ``conv_id``, ``example``, ``whole``, ``part``, ``text``, ``loss_start`` and
     ``loss_end``. ``example`` ascends within a conversation, and is ``whole`` if it holds all turns.
-    An example's text is that of its rows in the order of ``part``, which is the turn number divided
-    by ``turns_per_part``. The loss mask covers the code points of a row's text from ``loss_start``,
-    counted from 0, to before ``loss_end``.
+    An example's text is that of its rows in the order of ``part``. A part holds at most
+    ``turns_per_part`` turns, however they are numbered. The loss mask covers the code points of a
+    row's text from ``loss_start``, counted from 0, to before ``loss_end``.
 
     Turns after the last reply teach nothing and are left out. With ``keep_unanswered`` they close
     one more example, whose mask is empty, so that every conversation has a whole one.
@@ -98,40 +100,17 @@ def expand_examples(
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored,
     and an empty table gives no rows.
     """
-    placed = _placed(turns, turns_per_part)
-    # Reading only ids and turn numbers finds the few conversations that have several parts.
-    long = broadcast_if_small(
-        placed.groupBy("conversation")
-        .agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
-        .where(F.col("first_part") < F.col("last_part"))
-    )
-    parts = _parts(placed, template).join(long, "conversation", "left")
-    cuts, length = F.col("cuts"), F.col("length")
-    is_last = F.coalesce("last_part", "part") == F.col("part")
-    if keep_unanswered:
-        unanswered = is_last & ~F.try_element_at(cuts, F.lit(-1))["stop"].eqNullSafe(length)
-        closed = F.array_append(cuts, _cut(length, length, length))
-        cuts = F.when(unanswered, closed).otherwise(cuts)
-    parts = parts.withColumns({"cuts": cuts, "end": F.when(is_last, length)})
 
-    # A part with many turns is first dealt out, so that no one task makes all its copies.
-    many = F.col("n_turns") > 2 * _REPLIES_PER_TASK
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_REPLIES_PER_TASK))
-    some_cuts = F.transform(firsts, lambda first: F.slice("cuts", first, _REPLIES_PER_TASK))
-    dealt = deal_out(parts.where(many).withColumn("cuts", F.explode(some_cuts)))
-    endings = _with_examples(parts.where(~many).union(dealt))
-    endings = endings.withColumn("text", F.left("text", F.col("stop").cast("int")))
+    def in_one_part(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns({"part": F.lit(0).cast("long"), "is_last": F.lit(True)})
+        return _endings(_parts(placed, template, keep_unanswered))
 
-    later = _with_examples(parts.where(F.col("part") > F.col("first_part")))
-    later = later.select("conversation", "example", "whole")
-    earlier = parts.where(F.col("part") < F.col("last_part")).select("conversation", "part", "text")
-    contexts = (
-        fan_out(later, earlier, "conversation", "example")
-        .where(F.col("part") < F.col("example.part"))
-        .withColumns(dict.fromkeys(("loss_start", "loss_end"), F.lit(0).cast("long")))
-    )
-    columns = ("conversation.conv_id", "example", "whole", "part", "text", "loss_start", "loss_end")
-    return endings.select(*columns).union(contexts.select(*columns))
+    def in_several_parts(rows: DataFrame) -> DataFrame:
+        parts = stored(_parts(_placed(rows, turns_per_part), template, keep_unanswered), "parts")
+        return _endings(parts).union(_contexts(parts))
+
+    keyed = _keyed(turns)
+    return by_group_size(keyed, ["conversation"], in_one_part, in_several_parts, turns_per_part)
 
 
 def loss_text(template: Template = Template()) -> Column:
@@ -151,21 +130,75 @@ def _with_examples(parts: DataFrame) -> DataFrame:
     )
 
 
-def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each ``turn`` with its ``part`` and a key of its ``conversation`` that is never null."""
-    number, last = F.col("turn").cast("long"), F.lit((1 << 63) - 1)
-    part = F.call_function("div", number - F.pmod(number, turns_per_part), F.lit(turns_per_part))
+def _endings(parts: DataFrame) -> DataFrame:
+    """The last row of each example: its part up to the end of its reply."""
+    # A part with many turns is first dealt out, so that no one task makes all its copies.
+    many = F.col("n_turns") > 2 * _REPLIES_PER_TASK
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_REPLIES_PER_TASK))
+    some_cuts = F.transform(firsts, lambda first: F.slice("cuts", first, _REPLIES_PER_TASK))
+    dealt = deal_out(parts.where(many).withColumn("cuts", F.explode(some_cuts)))
+    endings = _with_examples(parts.where(~many).union(dealt))
+    return endings.withColumn("text", F.left("text", F.col("stop").cast("int"))).select(*_COLUMNS)
+
+
+def _contexts(parts: DataFrame) -> DataFrame:
+    """The other rows of each example: the whole parts before that of its reply."""
+    later = _with_examples(parts.where("part > 0")).select("conversation", "example", "whole")
+    earlier = parts.where(F.col("end").isNull()).select("conversation", "part", "text")
+    return (
+        fan_out(later, earlier, "conversation", "example")
+        .where(F.col("part") < F.col("example.part"))
+        .withColumns(dict.fromkeys(("loss_start", "loss_end"), F.lit(0).cast("long")))
+        .select(*_COLUMNS)
+    )
+
+
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Each ``turn`` as a struct that sorts in order, and a ``conversation`` that is never null."""
+    number = F.col("turn").cast("long")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    return turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(part, last).alias("part"),
-        F.struct(number.alias("number"), role, text).alias("turn"),
+    turn = F.struct(number.isNull().alias("unnumbered"), number.alias("number"), role, text)
+    return turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+
+
+def _placed(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with the ``part`` that its rank falls in, and whether that ``is_last``.
+
+    Copies are counted, and the distinct turns are sorted over many tasks. A turn's rank is then
+    what the earlier tasks hold of its conversation, plus what comes before it in its own.
+    """
+    distinct = turns.groupBy("conversation", "turn").agg(F.count("*").alias("n"))
+    in_order = distinct.orderBy("conversation", "turn").withColumn("task", F.spark_partition_id())
+    in_order, stretch = stored(in_order, "turns"), ["conversation", "task"]
+    conversation = Window.partitionBy("conversation")
+    sizes = in_order.groupBy(*stretch).agg(F.sum("n").alias("n"))
+    offsets = sizes.select(
+        *stretch,
+        (F.sum("n").over(conversation.orderBy("task")) - F.col("n")).alias("offset"),
+        F.sum("n").over(conversation).alias("total"),
+    )
+    so_far = F.sum("n").over(Window.partitionBy(*stretch).orderBy("turn"))
+    ranked = lookup(in_order, offsets, stretch).withColumn("stop", F.col("offset") + so_far)
+
+    start, stop = F.col("stop") - F.col("n"), F.col("stop")
+    first, last = (F.call_function("div", at, F.lit(turns_per_part)) for at in (start, stop - 1))
+    part_start, part_stop = F.col("part") * turns_per_part, (F.col("part") + 1) * turns_per_part
+    copies = (F.least(stop, part_stop) - F.greatest(start, part_start)).cast("int")
+    return (
+        ranked.withColumn("part", F.explode(F.sequence(first, last)))
+        .repartition("conversation", "part")
+        .select(
+            "conversation",
+            "part",
+            (part_stop >= F.col("total")).alias("is_last"),
+            F.explode(F.array_repeat("turn", copies)).alias("turn"),
+        )
     )
 
 
-def _parts(placed: DataFrame, template: Template) -> DataFrame:
-    """Each part's formatted ``text``, its ``length``, and the ``cuts`` after its replies."""
-    gathered = placed.groupBy("conversation", "part").agg(
+def _parts(placed: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """Each part's ``text`` and the ``cuts`` after its replies. Only the last has an ``end``."""
+    gathered = placed.groupBy("conversation", "part", "is_last").agg(
         F.sort_array(F.collect_list("turn")).alias("turns")
     )
 
@@ -186,6 +219,11 @@ def _parts(placed: DataFrame, template: Template) -> DataFrame:
     no_cuts = F.array().cast("array<struct<loss_start: long, loss_end: long, stop: long>>")
     outset = F.struct(F.lit(0).cast("long").alias("stop"), no_cuts.alias("cuts"))
     pieces = F.transform("turns", lambda t: F.concat(t["opening"], t["body"], F.lit(template.end)))
+    cuts, length, is_last = F.col("layout.cuts"), F.col("layout.stop"), F.col("is_last")
+    if keep_unanswered:
+        unanswered = is_last & ~F.try_element_at(cuts, F.lit(-1))["stop"].eqNullSafe(length)
+        closed = F.array_append(cuts, _cut(length, length, length))
+        cuts = F.when(unanswered, closed).otherwise(cuts)
     return (
         gathered.withColumn("n_turns", F.size("turns"))
         .withColumn("turns", F.transform("turns", render))
@@ -195,7 +233,7 @@ def _parts(placed: DataFrame, template: Template) -> DataFrame:
             "part",
             "n_turns",
             F.array_join(pieces, "").alias("text"),
-            F.col("layout.stop").alias("length"),
-            "layout.cuts",
+            F.when(is_last, length).alias("end"),
+            cuts.alias("cuts"),
         )
     )

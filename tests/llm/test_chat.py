@@ -55,6 +55,23 @@ def test_each_reply_is_one_example_with_all_that_came_before(spark, keep_unanswe
     assert_same_rows(whole_examples(examples), plain_examples(rows, keep_unanswered))
 
 
+def test_parts_stay_small_however_the_turns_are_numbered(spark):
+    rows = [(1, None, "user", f"unnumbered {n}") for n in range(50)]
+    rows += [(None, 7, "user", f"tied {n}") for n in range(50)]
+    rows += [(2, 0, "user", "again")] * 45 + [(2, 1, "assistant", "again")] * 11
+    rows += [(3, turn << 40, "assistant", "far apart") for turn in range(8)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = session.createDataFrame(rows, TURNS)
+    examples = expand_examples(turns, keep_unanswered=True, turns_per_part=8)
+    assert_same_rows(whole_examples(examples), plain_examples(rows, True))
+    sizes = {1: [8] * 6 + [2], None: [8] * 6 + [2], 2: [8] * 7, 3: [8]}
+    assert_same_rows(
+        examples.where("whole").select("conv_id", "part", F.size(Template().parse(F.col("text")))),
+        [(conv_id, *part) for conv_id in sizes for part in enumerate(sizes[conv_id])],
+    )
+
+
 @pytest.mark.parametrize("template", [Template(), Template("[TURN]", "[SAYS]", "</s>", ("$1",))])
 def test_control_strings_cannot_be_forged_and_come_back_as_written(spark, template):
     draw, controls = random.Random(0), [template.start, template.separator, template.end]
