@@ -137,6 +137,25 @@ def fit_mixture(
     return Mixture(tuple(dimensions), *rake(cells, len(dimensions), budget, tolerance))
 
 
+def mix_documents(
+    docs: DataFrame,
+    targets: Mapping[str, Mapping[object, float]] | None = None,
+    *,
+    budget: float | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that a mixture of sources, languages and topics keeps, with their columns unchanged.
+
+    It reads ``doc_id``, ``text``, ``source`` and ``lang``; see `fit_mixture` for the arguments and
+    for nulls. The texts are read once to fit and once to draw, and are not shuffled while the cells
+    are few enough to broadcast. Repeated rows all stay or all go. An empty table gives no rows.
+    """
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document"))
+    described = describe_documents(rows).drop("text")
+    mixture = fit_mixture(described, targets=targets, budget=budget)
+    return mixture.sample(described, seed=seed).where("kept").select("document.*")
+
+
 def _flattened(margin: DataFrame, temperature: float, budget: float, usage: float) -> Column:
     """A value's tempered share of the budget. What one cannot supply goes to the others."""
     wish, supply = F.col("tokens") ** (1 / temperature), F.col("tokens") * usage

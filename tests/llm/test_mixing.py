@@ -7,7 +7,7 @@ import random
 import pytest
 
 from hydrospark.llm import queries
-from hydrospark.llm.mixing import describe_documents, fit_mixture
+from hydrospark.llm.mixing import describe_documents, fit_mixture, mix_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -94,3 +94,21 @@ def test_the_query_evens_out_the_languages(spark, realistic_dir):
     before, after = (shares(sample, "lang", weight) for weight in ("everything", "probability"))
     assert max(after.values()) < max(before.values()) - 0.1
     assert 0.5 < sample.kept.mean() < 0.7
+
+
+def test_mixed_documents_keep_their_columns_and_their_texts_are_not_shuffled(spark):
+    rows = [
+        (n, f"keyword{n % 7} " * (1 + n % 5), "ab"[n % 2], "xyyy"[n % 4], -1, "own", None)
+        for n in range(300)
+    ]
+    rows += [*rows[:40], (None, None, None, None, None, None, None)]
+    columns = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame(rows, f"{columns}, n_tokens long, topic string, kept boolean")
+    described = describe_documents(docs)
+    drawn = fit_mixture(described).sample(described).where("kept").collect()
+    ids = {row.doc_id for row in drawn}
+    mixed = mix_documents(docs)
+    assert 100 < len(ids) < 260 and mixed.dtypes == docs.dtypes
+    assert sorted(map(tuple, mixed.collect())) == sorted(row for row in rows if row[0] in ids)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    assert mix_documents(docs.limit(0)).collect() == []
