@@ -108,6 +108,11 @@ def test_history_spans_more_loads_than_one_word_has_bits(spark, tmp_path, query)
         for load in range(130)
         for site in draw.sample(range(6), 5)
     ]
+    loads += [
+        sample(9, None, od=value) | {"load_id": 2**40 + 3 * load}
+        for load in range(130)
+        for value in ("steady", *([load] if load % 2 else []))
+    ]
     folder = write_network(tmp_path, sample_loads=loads)
     assert_matches_sql(query(spark, folder), folder, check_sql(query.__name__))
 

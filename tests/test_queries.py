@@ -35,5 +35,14 @@ def test_query_scans_the_readings_once(spark, realistic_dir, tmp_path, name):
     assert work.rows_scanned == pytest.approx(readings, rel=0.1)
 
 
+def test_load_diff_scans_the_loads_once_for_their_ids_and_once_in_full(
+    spark, realistic_dir, tmp_path
+):
+    rows = Network(spark, realistic_dir).raw("sample_loads").count()
+    with recorded(spark, tmp_path) as work:
+        QUERIES["load_diff"](spark, realistic_dir).collect()
+    assert work.rows_scanned == 2 * rows
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
