@@ -37,6 +37,7 @@ _SHARED_VIEWS = (
     "bulletin_files",
     "bulletin_lines",
     "merged_daily",
+    "standing_forecasts",
 )
 
 

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrospark.operators import cleaning, outliers, sample_quality, sample_rain, scorecard, triage
+from hydrospark.operators import (
+    cleaning,
+    double_entry,
+    outliers,
+    sample_quality,
+    sample_rain,
+    scorecard,
+    triage,
+)
 from hydrospark.plans.network import Network
 from hydrospark.schemas import COVERAGE, READING_COUNT, VISIT, WEATHER, WET
 
@@ -63,6 +71,12 @@ def transposition_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.transposition_suspects(network.samples(), network.raw("swap_reports"))
 
 
+def notebook_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sheet values that differ from the retyped field notebook, by kind of slip."""
+    network = Network(spark, data_dir)
+    return double_entry.notebook_discrepancies(network.samples(), network.raw("notebook_entries"))
+
+
 def outlier_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each outlier a transcription error, a response to rain or natural, and how surely."""
     network = Network(spark, data_dir)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrospark.operators import sample_rain, sampling
+from hydrospark.operators import forecast_use, sample_rain, sampling
 from hydrospark.plans.network import Network
 from hydrospark.schemas import DAYS_SINCE_RAIN, SAMPLE_DATE, SITE, VISIT, WET
 
@@ -62,6 +62,19 @@ def forecast_sampling_plan(
     return sampling.sampling_plan(visits, days, sites, start)
 
 
+def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many days ahead each station's rain forecasts are good enough to plan a visit."""
+    network = Network(spark, data_dir)
+    return forecast_use.forecast_skill(network.raw("rain_forecasts"), network.daily())
+
+
+def forecast_guided_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each visit would have caught rain by following the forecast of its eve."""
+    network = Network(spark, data_dir)
+    forecasts = network.raw("rain_forecasts")
+    return forecast_use.forecast_guided_visits(network.samples(), forecasts, network.daily())
+
+
 def _visits_and_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     network = Network(spark, data_dir)
     return network.samples().select(SITE, *sample_rain.STATION_DATE), network.daily()

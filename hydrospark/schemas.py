@@ -99,6 +99,14 @@ SOURCE_TABLES = {
     "supply_closures": (
         "site_id bigint, closed_at timestamp_ntz, reopened_at timestamp_ntz, cause string"
     ),
+    "notebook_entries": (
+        "site_id bigint, data_coleta date, typed_at timestamp_ntz, "
+        + ", ".join(f"{name} string" for name in MEASURES)
+    ),
+    "rain_forecasts": (
+        "nomeestacao string, issued_at timestamp_ntz, forecast_date date, rain_chance int, "
+        "forecast_mm double"
+    ),
     "parameter_limits": "parametro string, lo double, hi double",
     "catalog_comments": (
         "statement_no bigint, target_table string, target_column string, comment_text string"

@@ -16,6 +16,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "date": pa.date32(),
     "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -137,6 +138,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             ]
         ],
         "catalog_comments": _comments(),
+        "notebook_entries": _repeat_some(draw, [_notebook_entry(draw) for _ in range(200)]),
+        "rain_forecasts": _repeat_some(draw, [_forecast(draw) for _ in range(900)]),
     }
 
 
@@ -278,6 +281,23 @@ def _note(draw: random.Random) -> dict:
     return _visit(draw) | {"noted_at": noted_at} | {name: draw.choice(_TEXTS) for name in LABELS}
 
 
+def _notebook_entry(draw: random.Random) -> dict:
+    numbers = [*_NUMBERS, "70", "0.65", "20"]
+    cells = {name: _mostly(draw, draw.choice(numbers), _ODD_NUMBERS, 0.25) for name in MEASURES}
+    return _visit(draw) | {"typed_at": draw.choice([None, _START, datetime(2025, 4, 1)])} | cells
+
+
+def _forecast(draw: random.Random) -> dict:
+    issued_at = _moment(draw)
+    return {
+        "nomeestacao": _mostly(draw, draw.choice(_STATIONS[:5]), _ODD_NAMES),
+        "issued_at": issued_at,
+        "forecast_date": _mostly(draw, issued_at.date() + timedelta(draw.randrange(-1, 4)), [None]),
+        "rain_chance": _mostly(draw, draw.choice([0, 49, 50, 80, 100]), [None, -1, 101, 999]),
+        "forecast_mm": _mostly(draw, draw.choice([0.0, 0.4, 12.5]), [None, _NAN, -99.0], 0.3),
+    }
+
+
 def _closure(draw: random.Random) -> dict:
     closed_at = _moment(draw)
     reopened_at = closed_at + timedelta(hours=draw.choice([-1, 0, 1, 6, 24, 60]))

@@ -253,3 +253,47 @@ def test_the_register_never_mixes_two_positions(run):
             ("C", False, *[None] * 6),
         ],
     )
+
+
+def forecast(issued_at, number, chance, total=None):
+    issue = {"nomeestacao": "A", "issued_at": issued_at, "forecast_date": day(number)}
+    return issue | {"rain_chance": chance, "forecast_mm": total}
+
+
+def test_a_forecast_is_scored_as_it_stood_before_its_day_began(run):
+    lines = well_covered([reading("A", at(2), "3"), reading("A", at(3), "0")])
+    issues = [forecast(at(1, 6), 2, 10), forecast(at(1, 18), 2, 50, 1.0), forecast(at(2), 2, 100)]
+    issues += [forecast(at(2, 6), 3, 0, -99.0), forecast(at(2, 18), 3, 999), forecast(at(3), 4, 90)]
+    lines.append(reading("A", at(4), "1"))
+    skill = run("rain_forecast_skill", rain_readings=lines, rain_forecasts=issues)
+    assert skill.collect() == [("A", 1, 2, 1, 1, 1, 0.125, 0.5, 2.0)]
+
+
+def test_a_visit_moves_to_the_first_likeliest_day_known_on_its_eve(run):
+    lines = well_covered([reading("A", at(2), "0"), reading("A", at(3), "5")])
+    issues = [forecast(at(1, 18), number, chance) for number, chance in [(2, 20), (3, 70), (4, 70)]]
+    issues.append(forecast(at(2), 4, 100))
+    sheets = [sample(1, day(2), "A")] * 2 + [sample(1, day(9), "A"), sample(1, None, "A")]
+    tables = {"rain_readings": lines, "rain_forecasts": issues, "water_samples": sheets}
+    assert_same_rows(
+        run("forecast_guided_visits", **tables),
+        [(1, day(2), "A", day(3), 70, False, True), (1, day(9), "A", None, None, None, None)],
+    )
+
+
+def test_the_last_notebook_entry_shows_each_kind_of_slip(run):
+    sheet = sample(1, day(1), od="72", ph_kit="7,1", amonia=1, nitrato=2, salinidade=20, tds=2)
+    first = {"site_id": 1, "data_coleta": day(1), "typed_at": at(2), "nitrato": "9"}
+    noted = {"od": "7.2", "ph_kit": "7.1", "amonia": "4", "salinidade": "2", "tds": "20"}
+    last = first | noted | {"typed_at": at(3), "nitrato": " 2.00"}
+    found = run("notebook_discrepancies", water_samples=[sheet] * 2, notebook_entries=[last, first])
+    assert_same_rows(
+        found.drop("site_id", "data_coleta"),
+        [
+            ("od", 72.0, 7.2, "decimal_shift", 2),
+            ("ph_kit", None, 7.1, "missing", 2),
+            ("amonia", 1.0, 4.0, "different", 2),
+            ("salinidade", 20.0, 2.0, "transposed", 2),
+            ("tds", 2.0, 20.0, "transposed", 2),
+        ],
+    )
