@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrospark.llm.exact_dedup import drop_exact_copies
-from hydrospark.llm.frames import keep_rows, row_key, stored
+from hydrospark.llm.frames import stored
 from hydrospark.llm.jaccard_join import drop_near_copies
 from hydrospark.llm.language_id import drop_unidentified, fit_language_model
-from hydrospark.llm.mixing import DIMENSIONS, describe_documents, fit_mixture
+from hydrospark.llm.mixing import mix_documents
 from hydrospark.llm.queries import PIECE_MODEL, read_table
 from hydrospark.llm.sentence_pieces import encode_pieces
 from hydrospark.llm.storage import tokenizer_file
@@ -45,11 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that the tokens of sources, languages and topics are evened out."""
     apply_defaults(spark)
-    key = row_key("doc_id", "text").alias("key")
-    described = describe_documents(docs).select(key, "doc_id", *DIMENSIONS, "n_tokens")
-    described = stored(described, "described")
-    drawn = fit_mixture(described).sample(described)
-    return keep_rows(docs, drawn.where("kept"), "doc_id", "text")
+    return mix_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
