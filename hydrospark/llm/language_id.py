@@ -86,13 +86,17 @@ def fit_language_model(
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
-    sizes = dict(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
+    distinct = F.approx_count_distinct(F.when(_has_letter(), F.xxhash64("text")))
+    counted = labelled.groupBy("label").agg(F.count("*"), distinct)
+    counts = counted.limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-    sample = _sample_passages(labelled, sizes, max_documents, seed).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    if not sample.num_rows:
+    sizes = {language: rows for language, rows, _ in counts}
+    estimates = {language: texts for language, _, texts in counts if texts}
+    if not estimates:
         return LanguageModel((), np.empty((0, 0)), np.empty(0))
+    sample = _sample_passages(labelled, estimates, max_documents, seed)
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
 
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     passages, draws = sample["passage"].combine_chunks(), sample["draw"].to_numpy()
@@ -134,20 +138,46 @@ def _verdict(docs: DataFrame, model: LanguageModel, text_col: str, min_score: fl
     )(text_col)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _sample_passages(
-    labelled: DataFrame, sizes: dict[str, int], max_documents: int, seed: int
+    labelled: DataFrame, estimates: dict[str, int], max_documents: int, seed: int
+) -> pa.Table:
+    """Passages of the texts with the lowest hashes in each language. Copies count once.
+
+    ``estimates`` of each language's distinct texts with a letter let only about twice its quota
+    past the scan. A language that falls short is scanned again with a wider chance, until it has
+    its quota or all its texts, so the sample does not depend on the estimates.
+    """
+    quota = max(1, max_documents // len(estimates))
+    chances = {language: 2 * quota / texts for language, texts in estimates.items()}
+    samples = []
+    while chances:
+        found, wider = _scan_passages(labelled, chances, quota, seed).toArrow(), {}
+        for language, chance in chances.items():
+            own = found.filter(pc.equal(found["label"], language))
+            if chance >= 1 or len(own["draw"].unique()) == quota:
+                samples.append(own)
+            else:
+                wider[language] = 4 * chance
+        chances = wider
+    return pa.concat_tables(samples)
+
+
+def _scan_passages(
+    labelled: DataFrame, chances: dict[str, float], quota: int, seed: int
 ) -> DataFrame:
-    """Passages of the texts with the lowest hashes in each language. Copies count once."""
-    quota = max(1, max_documents // max(1, len(sizes)))
+    """Passages of up to ``quota`` texts a language, the lowest of those drawn below its chance."""
     room = F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))
     starts = (F.pmod(F.xxhash64("draw", F.lit(n)), room) + 1 for n in range(PASSAGES_PER_DOCUMENT))
     passages = F.array(*(F.substring("text", start.cast("int"), PASSAGE_CHARS) for start in starts))
-    # Only about twice the quota get past the scan, however many documents a language has.
-    chances = (F.when(F.col("label") == name, 2 * quota / size) for name, size in sizes.items())
+    limits = (F.when(F.col("label") == name, chance) for name, chance in chances.items())
     drawn = (
         labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
-        .where(F.col("draw") / 2.0**53 < F.coalesce(*chances, F.lit(0.0)))
-        .where(F.col("text").rlike(r"\p{L}"))
+        .where(F.col("draw") / 2.0**53 < F.coalesce(*limits, F.lit(0.0)))
+        .where(_has_letter())
         .select("label", "draw", passages.alias("passages"))
         .distinct()
     )

@@ -55,6 +55,25 @@ def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
     assert again.languages == LANGUAGES and np.array_equal(again.votes, model.votes)
 
 
+@pytest.mark.parametrize("filler", ["schung berkeit", "1 2 3"])
+def test_copies_and_letterless_rows_do_not_crowd_out_a_small_language(spark, filler):
+    draw = random.Random(2)
+    rows = [(prose(draw, 20, lang), lang) for lang in ("aa", "bb") * 30] + [(filler, "bb")]
+    plain, crowded = (
+        fit_language_model(spark.createDataFrame(some, LABELLED), max_documents=40)
+        for some in (rows, rows + rows[-1:] * 9939)
+    )
+    assert crowded.languages == ("aa", "bb") and np.array_equal(crowded.votes, plain.votes)
+    assert np.exp(crowded.log_prior) == pytest.approx([0.003, 0.997])
+
+
+def test_a_language_that_the_first_scan_misses_is_still_learned(spark):
+    languages = tuple(f"l{number:02}" for number in range(40))
+    rows = [(f"{lang} text {number}", lang) for lang in languages for number in range(30)]
+    model = fit_language_model(spark.createDataFrame(rows, LABELLED), max_documents=40)
+    assert model.languages == languages
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], []), ([("ka", None)], ["und"]), ([("ka", "aa")], ["aa"])]
 )
