@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from hydrospark.llm import batches, count_tree, tasks
 
 _SKETCH_CELLS = 1 << 22
+_STRIP_CELLS = 1 << 12
 _HASH_BITS = 57
 _MAX_SPELLING = (1 << 63 - _HASH_BITS) - 1
 # The odd number closest to 2^64 over the golden ratio, for multiplicative hashing.
@@ -111,22 +113,46 @@ def _shingle_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _recurrence(rows: DataFrame, ngram: int) -> np.ndarray:
-    """A table of fixed size that tells, by hash, roughly how many documents repeat a shingle."""
+    """A table of fixed size that tells, by hash, roughly how many documents repeat a shingle.
 
-    def repeated(texts: tasks.Batches) -> tasks.Batches:
-        for batch in batches.sliced(texts, "text"):
-            tokens, counts = np.unique(_shingle_sets(batch["text"], ngram)[0], return_counts=True)
-            yield pa.record_batch({"token": tokens[counts > 1], "n": counts[counts > 1]})
+    Every shingle of every document is counted in its cell, and the tasks' counts are added up a
+    strip of cells at a time. Unrelated shingles share cells, so a cell's level is the logarithm of
+    what it holds beyond the median cell of its strip.
+    """
 
-    cells = (
+    def count(texts: tasks.Batches) -> tasks.Batches:
+        counts = np.zeros(_SKETCH_CELLS, np.uint32)
+        for batch in batches.sliced(texts, "text"):
+            np.add.at(counts, _shingle_sets(batch["text"], ngram)[0] % _SKETCH_CELLS, np.uint32(1))
+        filled = counts.reshape(-1, _STRIP_CELLS) > 0
+        offsets = batches.offsets_of(filled.sum(axis=1))
+        places = np.broadcast_to(np.arange(_STRIP_CELLS, dtype=np.uint16), filled.shape)
+        yield pa.record_batch(
+            {
+                "strip": np.arange(len(filled)),
+                "places": batches.as_binary(places[filled], offsets),
+                "counts": batches.as_binary(counts[filled.ravel()], offsets),
+            }
+        ).filter(np.diff(offsets) > 0)
+
+    def add_up(partials: tasks.Batches) -> tasks.Batches:
+        totals = defaultdict(lambda: np.zeros(_STRIP_CELLS, np.int64))
+        for batch in partials:
+            for row in zip(*batch.columns):
+                strip, places, counts = (field.as_py() for field in row)
+                totals[strip][np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+        for strip, total in totals.items():
+            levels = 4 * np.log2(np.maximum(total - np.median(total), 1))
+            yield pa.record_batch({"strip": [strip], "levels": [levels.astype(np.uint8).tobytes()]})
+
+    strips = (
         rows.select("text")
-        .transform(tasks.map_batches, repeated, "token long, n long")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"))
-        .groupBy((F.col("token") % _SKETCH_CELLS).cast("int").alias("cell"))
-        .agg(F.floor(4 * F.log2(F.max("n"))).cast("short").alias("level"))
-        .toArrow()
+        .transform(tasks.map_batches, count, "strip long, places binary, counts binary")
+        .repartition("strip")
+        .transform(tasks.map_batches, add_up, "strip long, levels binary")
+        .collect()
     )
     sketch = np.zeros(_SKETCH_CELLS, np.uint8)
-    sketch[cells["cell"].to_numpy()] = cells["level"].to_numpy()
+    for strip, levels in strips:
+        sketch.reshape(-1, _STRIP_CELLS)[strip] = np.frombuffer(levels, np.uint8)
     return sketch

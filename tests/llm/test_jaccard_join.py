@@ -10,7 +10,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from hydrospark.llm import batches, count_tree, jaccard_join, queries
+from hydrospark.llm import batches, count_tree, jaccard_join, queries, shingles
 from hydrospark.llm.jaccard_join import drop_near_copies, jaccard_groups
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, scattered, sql_rows, words
@@ -108,3 +108,13 @@ def test_a_table_without_words_has_no_links(spark, texts):
 def test_the_query_matches_its_sql(spark, realistic_dir):
     expected = sql_rows(realistic_dir, "near_copies")
     assert_same_rows(queries.near_copies(spark, realistic_dir), expected)
+
+
+def test_a_passage_that_recurs_only_across_tasks_is_no_route(spark):
+    passage = "extraordinarily longwinded boilerplate"
+    own = "array_join(transform(sequence(1, 20), n -> concat(id, '_', n)), ' ')"
+    one_a_task = spark.range(12, numPartitions=12)
+    rows = one_a_task.selectExpr("id AS key", f"concat('{passage} ', {own}) AS text")
+    signed = shingles.signatures(rows, 3, Fraction(9, 10)).collect()
+    routes = [route for row in signed for route in row.routes]
+    assert len(set(routes)) == len(routes) == 12 * 3
