@@ -2,7 +2,7 @@
 
 A text starts as single characters. An agenda holds the adjacent pairs that spell a piece, and the
 pair with the highest score, the leftmost of equals, is merged until none is left. The sentencepiece
-library supplies the vocabulary and the normalisation, and checks the results of every batch.
+library supplies the vocabulary and the normalisation, and checks the result of every text.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from hydrospark.llm import batches, tasks
 from hydrospark.llm.frames import with_fields
 
-CHECK_EVERY = 200
+CHECK_EVERY = 1
 
 _SPACE = "▁"
 _SHORT_WORD = 32
@@ -41,9 +41,9 @@ def encode_pieces(
     """Add each whole text's ``ids``, between a begin and an end id, and their count ``n_tokens``.
 
     ``ids`` is an array of int or, if ``packed``, little-endian unsigned 32-bit integers. With
-    ``decode``, the same pass turns the ids back into the text ``decoded``. The first row of each
-    batch and every ``check_every``-th after it also go through the library, and a difference fails
-    the job; 1 checks all rows.
+    ``decode``, the same pass turns the ids back into the text ``decoded``. Every row also goes
+    through the library, and a difference fails the job. A ``check_every`` above 1 checks only the
+    first row of each batch and every so many after it.
 
     Nothing is shuffled, and every row stays, repeated or not. Null is encoded as the empty text.
     The added columns replace any of the same names.

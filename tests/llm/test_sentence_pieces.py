@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from hydrospark.llm import batches, queries
 from hydrospark.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -67,6 +70,18 @@ def test_a_difference_from_the_library_is_noticed(model):
         model.check(texts, ids, offsets, None, 1)
 
 
+def test_a_difference_in_any_row_fails_the_job(spark, model, model_file):
+    # The fault is made up for the test: it shows only in a text that falls back to bytes.
+    faulty = copy.copy(model)
+    faulty.byte_ids = np.roll(model.byte_ids, 1)
+    docs = documents(spark, ["one text", "rare \U0010fffd", "another"]).coalesce(1)
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", return_value=context.broadcast(faulty)):
+        encoded = encode_pieces(docs, model_file)
+    with pytest.raises(PythonException, match="encodes 'rare"):
+        encoded.collect()
+
+
 def test_an_empty_table_gives_no_rows(spark, model_file):
     assert encode_pieces(documents(spark, []), model_file).collect() == []
 
