@@ -19,6 +19,10 @@ class Work:
     plans: list[str] = field(default_factory=list)
     rows_scanned: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
+    bytes_written: int = 0
+    most_rows_in_a_task: int = 0
+    most_memory_in_a_task: int = 0
 
 
 @contextmanager
@@ -52,6 +56,16 @@ def recorded(spark: SparkSession, scratch: Path) -> Iterator[Work]:
             counters = event["Task Info"]["Accumulables"]
             work.rows_scanned += sum(int(c["Update"]) for c in counters if c["ID"] in scans)
             work.rows_written += event["Task Metrics"]["Output Metrics"]["Records Written"]
+            _add_footprint(work, event["Task Metrics"])
+
+
+def _add_footprint(work: Work, task: dict) -> None:
+    scanned, fetched = task["Input Metrics"], task["Shuffle Read Metrics"]
+    rows = scanned["Records Read"] + fetched["Total Records Read"]
+    work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    work.bytes_written += task["Output Metrics"]["Bytes Written"]
+    work.most_rows_in_a_task = max(work.most_rows_in_a_task, rows)
+    work.most_memory_in_a_task = max(work.most_memory_in_a_task, task["Peak Execution Memory"])
 
 
 def _scan_counters(node: dict) -> Iterator[int]:
