@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydrospark.operators import cleaning, rainfall, sample_rain
 from hydrospark.schemas import SOURCE_TABLES
-from hydrospark.session import apply_defaults
+from hydrospark.session import GAUGE_TASK_SIZES, apply_defaults
 from hydrospark.sources import files
 
 # A stream works off a large backlog in steps of this size, each of which saves its progress.
@@ -17,7 +17,7 @@ class Network:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per source table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_defaults(spark, GAUGE_TASK_SIZES)
         self.folder = str(folder)
 
     def raw(self, name: str) -> DataFrame:

@@ -16,6 +16,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# Spark sizes tasks by compressed bytes. A stored reading takes about 5 of them, and some 150 once a
+# task sorts it, so at Spark's own sizes a task would hold gigabytes.
+GAUGE_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+}
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -35,9 +41,9 @@ def build_session(
     return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the runtime defaults that the session leaves unset. None changes a result."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Fill in the runtime defaults, and any ``more``, where unset. None changes a result."""
+    for key, value in {**RUNTIME_DEFAULTS, **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import cached, scratch_folder
 from hydrospark.distributed.joins import unseen
+from hydrospark.session import GAUGE_TASK_SIZES, apply_defaults
 from hydrospark.sources import files
 from hydrospark.sources.monthly_table import MONTH, MonthlyTable, monthly_writer, months_in
 
@@ -56,7 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a prefix may hold only letters, digits and underscores: {prefix!r}")
-        self.spark = spark
+        self.spark = apply_defaults(spark, GAUGE_TASK_SIZES)
         self.root = files.absolute(spark, str(root))
         self.prefix = f"{prefix}_" if prefix else ""
         for layer in LAYERS:

@@ -70,3 +70,12 @@ def awkward(spark: SparkSession, awkward_dir: str) -> Network:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def busy_spark(spark: SparkSession) -> SparkSession:
+    """A new session that cuts tasks by size alone, as when the input far exceeds the cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
