@@ -19,6 +19,14 @@ def deal_out(df: DataFrame) -> DataFrame:
     return df.hint("repartition")
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """One side of a join of two tables that both grow with the network; neither is broadcast.
+
+    Spark judges a side by its compressed files, and would give every task millions of rows.
+    """
+    return df.hint("merge")
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import deal_out, fan_out
+from hydrospark.distributed.joins import deal_out, fan_out, never_broadcast
 from hydrospark.models.features import RAIN_FEATURES, rain_features
 from hydrospark.models.training import GroupedModel, train_and_score
 from hydrospark.operators.closures import public_gauges
@@ -53,9 +53,10 @@ def turbidity_from_rain(
     The model works on ``ln(1 + turbidity)``, and its quality is reported on that scale.
     """
     label = F.when(F.col(TURBIDITY) >= 0, F.log1p(TURBIDITY))
-    cases = samples.join(
-        rain_features(readings).withColumnRenamed(DAY, SAMPLE_DATE), STATION_DATE
-    ).select(*VISIT, DAILY_MM, TURBIDITY, label.alias("label"), *RAIN_FEATURES)
+    rain_by_date = rain_features(readings).withColumnRenamed(DAY, SAMPLE_DATE)
+    cases = samples.join(never_broadcast(rain_by_date), STATION_DATE).select(
+        *VISIT, DAILY_MM, TURBIDITY, label.alias("label"), *RAIN_FEATURES
+    )
     model = GroupedModel(folder, SITE, RAIN_FEATURES, logistic=False, prior_cases=3)
     estimate = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_EXPONENT)))
     return train_and_score(model, deal_out(cases), SAMPLE_DATE, split).select(

@@ -20,6 +20,8 @@ RUNTIME_DEFAULTS = {
 # task sorts it, so at Spark's own sizes a task would hold gigabytes.
 GAUGE_TASK_SIZES = {
     "spark.sql.files.maxPartitionBytes": "8m",
+    # After a shuffle, one task often holds its days in an aggregate, a window and a join at once.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 STARTUP_DEFAULTS = {

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from hydrospark.operators import sample_rain, versions
 from hydrospark.plans import medallion, tables
+from hydrospark.plans.network import Network
+from hydrospark.queries import all_queries
 from hydrospark.session import setting
 from hydrospark.sources.csv_files import read_readings
 from hydrospark.sources.snapshots import SnapshotStore
@@ -52,3 +56,27 @@ def test_gold_shuffles_each_day_once(spark, awkward, warehouse, tmp_path):
 def test_crowded_stations_get_the_same_rain_as_the_others(awkward):
     fact = sample_rain.quality_fact_by_station(awkward.samples(), awkward.daily(), max_rows=10)
     assert_same_rows(fact, awkward.fact())
+
+
+def work_of(name, spark, data_dir, scratch):
+    with recorded(spark, scratch) as work:
+        assert all_queries()[name](spark, data_dir).collect()
+    return work
+
+
+def broadcasts_station_days(work):
+    return bool(re.search(r"BroadcastExchange\nInput .*nomeestacao.*data", "".join(work.plans)))
+
+
+def test_the_turbidity_model_broadcasts_neither_samples_nor_days(spark, half_year_dir, tmp_path):
+    assert not broadcasts_station_days(work_of("turbidity_model", spark, half_year_dir, tmp_path))
+
+
+def test_many_station_days_are_totalled_in_bounded_tasks(busy_spark, tmp_path):
+    days = 240_000
+    busy_spark.range(days, numPartitions=16).selectExpr(
+        "sha2(string(id), 512) AS nomeestacao", "'2025-03-01 08:00:00' AS datahora"
+    ).write.parquet(str(tmp_path / "rain_readings.parquet"))
+    with recorded(busy_spark, tmp_path) as work:
+        assert Network(busy_spark, tmp_path).daily().count() == days
+    assert work.most_rows_in_a_task < days / 2
