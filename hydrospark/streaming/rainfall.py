@@ -76,10 +76,10 @@ class SampleRainJoin(StreamJob):
         return samples.unionByName(self.rain.prepare(gauge_lines), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.rain.apply(cleaning.timed(batch), batch_id)
-            samples = batch.where(F.col(READING_TIME).isNull())
-            self.samples.add(samples.select(*self._SAMPLE), batch_id)
+        # The batch's files are read twice: cached, its readings would take many times their size.
+        self.rain.apply(cleaning.timed(batch), batch_id)
+        samples = batch.where(F.col(READING_TIME).isNull())
+        self.samples.add(samples.select(*self._SAMPLE), batch_id)
 
     def result(self) -> DataFrame:
         days = rainfall.flag_rain(self.rain.result())

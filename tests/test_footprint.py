@@ -80,3 +80,8 @@ def test_many_station_days_are_totalled_in_bounded_tasks(busy_spark, tmp_path):
     with recorded(busy_spark, tmp_path) as work:
         assert Network(busy_spark, tmp_path).daily().count() == days
     assert work.most_rows_in_a_task < days / 2
+
+
+def test_the_sample_stream_does_not_cache_its_readings(spark, awkward_dir, tmp_path):
+    work = work_of("stream_sample_rain_join", spark, awkward_dir, tmp_path)
+    assert "InMemoryTableScan" not in "".join(work.plans)
