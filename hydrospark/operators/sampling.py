@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize
+from hydrospark.distributed.joins import never_broadcast
 from hydrospark.functions.rain import is_wet
 from hydrospark.operators.rainfall import dated
 from hydrospark.operators.sample_rain import STATION_DATE, calendar_days, station_calendar
@@ -70,7 +71,7 @@ def rain_targeted_visits(
     )
     return (
         _visits(samples)
-        .join(choices, STATION_DATE)
+        .join(never_broadcast(choices), STATION_DATE)
         .select(
             SITE,
             *STATION_DATE,
