@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrospark.distributed.joins import by_group_size
 from hydrospark.functions import rain
 from hydrospark.operators.cleaning import timed
 from hydrospark.operators.fields import as_rows
@@ -30,6 +31,9 @@ from hydrospark.schemas import (
     WET,
 )
 
+# A day's readings are sorted, never gathered in a row, so one task can take many.
+MAX_DAY_READINGS = 500_000
+
 
 def with_day(readings: DataFrame) -> DataFrame:
     """Add the day of each reading, with no zone shift."""
@@ -91,31 +95,33 @@ def rain_context(daily: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFram
     )
 
 
-def deduplicated_daily_totals(readings: DataFrame) -> DataFrame:
+def deduplicated_daily_totals(readings: DataFrame, max_rows: int = MAX_DAY_READINGS) -> DataFrame:
     """Daily totals with each reading counted once, beside the totals as delivered.
 
     Of a station's readings for one time, the last to arrive counts; on a tie, the greatest.
+
+    A station-day of at most ``max_rows`` readings goes to one task, which both picks the versions
+    and adds them up. Larger ones are spread over tasks by time, at the cost of a second shuffle.
     """
-    versions = (
-        timed(readings)
-        .groupBy(STATION, READING_TIME)
-        .agg(
+
+    def totals(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*STATION_DAY, READING_TIME).agg(
             F.max(F.struct("received_at", DEPTH))[DEPTH].alias("latest_mm"),
             F.sum(DEPTH).alias("delivered_mm"),
             F.count("*").alias("copies"),
         )
-    )
-    totals = (
-        with_day(versions)
-        .groupBy(*STATION_DAY)
-        .agg(
+        return versions.groupBy(*STATION_DAY).agg(
             rain.round_total(F.sum("latest_mm")).alias(DAILY_MM),
             F.count("*").alias(READING_COUNT),
             rain.round_total(F.sum("delivered_mm")).alias("delivered_mm"),
             F.sum("copies").alias("delivered_readings"),
         )
-    )
-    return classify_coverage(totals).select(*DAILY_COLUMNS, "delivered_mm", "delivered_readings")
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return totals(rows.repartition(*STATION_DAY))
+
+    days = by_group_size(with_day(timed(readings)), STATION_DAY, in_one_task, totals, max_rows)
+    return classify_coverage(days).select(*DAILY_COLUMNS, "delivered_mm", "delivered_readings")
 
 
 def file_totals(lines: DataFrame) -> DataFrame:

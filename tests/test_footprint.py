@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 
-from hydrospark.operators import sample_rain, versions
+from hydrospark.operators import rainfall, sample_rain, versions
 from hydrospark.plans import medallion, tables
 from hydrospark.plans.network import Network
-from hydrospark.queries import all_queries
+from hydrospark.queries import all_queries, check_sql
 from hydrospark.session import setting
 from hydrospark.sources.csv_files import read_readings
 from hydrospark.sources.snapshots import SnapshotStore
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.events import recorded
+from tests.made_up import reading, write_network
 
 
 def test_versions_with_equal_checksums_are_still_compared_exactly(spark):
@@ -90,3 +91,16 @@ def test_the_sample_stream_does_not_cache_its_readings(spark, awkward_dir, tmp_p
 def test_targeted_visits_broadcast_neither_visits_nor_days(spark, awkward_dir, tmp_path):
     work = work_of("rain_targeted_visits", spark, awkward_dir, tmp_path)
     assert not broadcasts_station_days(work)
+
+
+def test_deduplication_shuffles_the_readings_once(spark, tmp_path):
+    lines = [reading(str(n // 5), f"2025-03-01 0{n % 5}:00:00", "1") for n in range(1000)]
+    folder = write_network(tmp_path, rain_readings=lines)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        work = work_of("deduplicated_daily_rainfall", spark, folder, tmp_path)
+    assert work.rows_shuffled < 1.3 * len(lines)
+
+
+def test_crowded_days_are_deduplicated_like_the_others(awkward):
+    days = rainfall.deduplicated_daily_totals(awkward.readings(), max_rows=3)
+    assert assert_matches_sql(days, awkward.folder, check_sql("deduplicated_daily_rainfall"))
