@@ -10,6 +10,7 @@ from hydrospark.operators.cleaning import checked_readings
 from hydrospark.operators.register import completed_register
 from hydrospark.plans import tables
 from hydrospark.schemas import DEPTH, RAW_TIME, READING_TIME
+from hydrospark.session import setting
 from hydrospark.sources import bulletins
 from hydrospark.sources.warehouse import Warehouse
 
@@ -32,7 +33,9 @@ def quarantine_readings(
         if example := checked.where(garbled_time | (reason == "bad_value")).first():
             raise UnreadableReading(f"unreadable cell in {example}")
     outcome = F.when(reason.isNull(), "valid").otherwise("quarantined")
-    warehouse.replace_table(checked.withColumn("outcome", outcome), tables.CHECKED_READINGS)
+    # Unless a task may keep more files open than there are outcomes, it sorts all its lines first.
+    with setting(warehouse.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        warehouse.replace_table(checked.withColumn("outcome", outcome), tables.CHECKED_READINGS)
     return _with_outcome(warehouse, "quarantined").drop(READING_TIME, DEPTH)
 
 

@@ -104,3 +104,8 @@ def test_deduplication_shuffles_the_readings_once(spark, tmp_path):
 def test_crowded_days_are_deduplicated_like_the_others(awkward):
     days = rainfall.deduplicated_daily_totals(awkward.readings(), max_rows=3)
     assert assert_matches_sql(days, awkward.folder, check_sql("deduplicated_daily_rainfall"))
+
+
+def test_the_quarantine_holds_no_lines_in_memory(spark, awkward_dir, tmp_path):
+    assert work_of("reading_quarantine", spark, awkward_dir, tmp_path).most_memory_in_a_task == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
