@@ -76,10 +76,15 @@ class SampleRainJoin(StreamJob):
         return samples.unionByName(self.rain.prepare(gauge_lines), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch's files are read twice: cached, its readings would take many times their size.
-        self.rain.apply(cleaning.timed(batch), batch_id)
-        samples = batch.where(F.col(READING_TIME).isNull())
-        self.samples.add(samples.select(*self._SAMPLE), batch_id)
+        # One pass folds the readings into days, so that only those and the samples are cached.
+        # Each sample is a group of its own; as text, its turbidity keeps the sign of a zero.
+        line = F.when(F.col(READING_TIME).isNull(), F.monotonically_increasing_id())
+        keyed = batch.withColumns({"line": line, TURBIDITY: F.col(TURBIDITY).cast("string")})
+        with cached(rainfall.daily_sums(keyed, (*self._SAMPLE, "line")).drop("line")) as sums:
+            days = rainfall.dated(sums).select(*STATION_DAY, DEPTH, READING_COUNT)
+            self.rain.days.add(days, batch_id)
+            samples = sums.where(F.col(DAY).isNull()).select(*self._SAMPLE)
+            self.samples.add(cleaning.cast_measures(samples, [TURBIDITY]), batch_id)
 
     def result(self) -> DataFrame:
         days = rainfall.flag_rain(self.rain.result())

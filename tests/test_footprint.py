@@ -85,7 +85,8 @@ def test_many_station_days_are_totalled_in_bounded_tasks(busy_spark, tmp_path):
 
 def test_the_sample_stream_does_not_cache_its_readings(spark, awkward_dir, tmp_path):
     work = work_of("stream_sample_rain_join", spark, awkward_dir, tmp_path)
-    assert "InMemoryTableScan" not in "".join(work.plans)
+    kept = re.findall(r"InMemoryRelation\nArguments: \[(.*?)\]", "".join(work.plans))
+    assert kept and not [columns for columns in kept if "reading_time" in columns]
 
 
 def test_targeted_visits_broadcast_neither_visits_nor_days(spark, awkward_dir, tmp_path):
