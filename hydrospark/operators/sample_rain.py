@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hydrospark.distributed.joins import MAX_GROUP_ROWS, broadcast_if_small, by_group_size
+from hydrospark.distributed.joins import (
+    MAX_GROUP_ROWS,
+    broadcast_if_small,
+    by_group_size,
+    never_broadcast,
+)
 from hydrospark.functions import rain
 from hydrospark.operators.rainfall import dated, rain_context
 from hydrospark.schemas import (
@@ -52,7 +57,7 @@ def attach_rain(
 
     If the gauge was silent that day all rain columns are null, even after a wet day.
     """
-    rain_by_date = context.select(*keys, F.col(DAY).alias(SAMPLE_DATE), *cols)
+    rain_by_date = never_broadcast(context.select(*keys, F.col(DAY).alias(SAMPLE_DATE), *cols))
     return samples.join(rain_by_date, [*keys, SAMPLE_DATE], "left").select(*samples.columns, *cols)
 
 

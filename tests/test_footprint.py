@@ -110,3 +110,8 @@ def test_crowded_days_are_deduplicated_like_the_others(awkward):
 def test_the_quarantine_holds_no_lines_in_memory(spark, awkward_dir, tmp_path):
     assert work_of("reading_quarantine", spark, awkward_dir, tmp_path).most_memory_in_a_task == 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_the_robust_fit_broadcasts_neither_samples_nor_days(spark, half_year_dir, tmp_path):
+    work = work_of("robust_turbidity_fit", spark, half_year_dir, tmp_path)
+    assert not broadcasts_station_days(work)
