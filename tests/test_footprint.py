@@ -8,7 +8,7 @@ from hydrospark.operators import rainfall, sample_rain, versions
 from hydrospark.plans import medallion, tables
 from hydrospark.plans.network import Network
 from hydrospark.queries import all_queries, check_sql
-from hydrospark.session import setting
+from hydrospark.session import MAX_OPEN_FILES, setting
 from hydrospark.sources.csv_files import read_readings
 from hydrospark.sources.snapshots import SnapshotStore
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -43,6 +43,24 @@ def test_gauge_files_in_parts_are_read_from_several_deliveries(spark, tmp_path):
     assert_same_rows(lines, [("first", "data_first.csv"), ("second", "data_second.csv")])
 
 
+def test_landing_sorts_no_lines_however_large_the_sessions_tasks(spark, warehouse, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    rows = [(str(n), None, "1", f"data_{n}.csv") for n in range(2 * MAX_OPEN_FILES)]
+    for station, _, _, name in rows:
+        (folder / name).write_text(f"nomeEstacao;datahora;valorMedida\n{station};;1")
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "128m"),
+        setting(spark, "spark.sql.files.minPartitionNum", "1"),
+    ):
+        settings = spark.conf.getAll
+        with recorded(spark, tmp_path) as work:
+            landed = medallion.land_readings(warehouse, read_readings(spark, str(folder)))
+        assert spark.conf.getAll == settings
+    assert_same_rows(landed, rows)
+    assert work.most_memory_in_a_task == 0
+
+
 def test_gold_shuffles_each_day_once(spark, awkward, warehouse, tmp_path):
     lines = spark.range(20_000).selectExpr(
         "string(id) AS nomeestacao", "'2025-03-01 08:00:00' AS datahora", "'1' AS valormedida"
