Land a backlog in fewer passes in stream_reading_dedup

Symptom: stream_reading_dedup went over a batch of readings four times, through two caches, before writing it.
Evidence: On 14.0 million readings it ran 8 stages and read 664 MB from caches; one stage only filled the second cache and one only sampled it for range bounds.
Fix: A batch's own folder is rebalanced by month, which needs no sample, so the first batch needs no second cache. Merged folders keep their ranges; until a batch is merged, a lookup reads a page or two of each file of its month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1603 -> 1425 s, shuffle 6.95 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 3.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9931 -> 8998 s, shuffle 40.39 -> 32.89 GB, spill 20.48 -> 9.34 GB, read 59.22 -> 31.89 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 537 -> 463 MB; with hot keys, at 1 GB of input CPU 1359 -> 1284 s, shuffle 6.17 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 11.38 -> 4.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -39,6 +39,19 @@ class Layout:
             "_bucket": F.pmod(F.hash(self.owner), BUCKETS),
         }
 
+    def arrange(self, rows: DataFrame, in_ranges: bool) -> DataFrame:
+        """The rows with their `place` and sorted by it; a large month is split over tasks.
+
+        ``in_ranges``, a month's files do not overlap, so a lookup reads a page of one file rather
+        than of each. Finding the ranges computes the rows twice, which pays for folders that last.
+        """
+        place = self.place()
+        if in_ranges:
+            dealt = rows.withColumns(place).repartitionByRange(*place, F.xxhash64(*rows.columns))
+        else:
+            dealt = rows.withColumn(MONTH, place[MONTH]).hint("rebalance", MONTH).withColumns(place)
+        return dealt.sortWithinPartitions(*place)
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -62,11 +75,8 @@ class BatchTable:
         rows = (self._merged(rows) if absorbed else rows).to(earlier.schema)
         writer = rows.write
         if self.layout:
-            place = self.layout.place()
             writer = (
-                rows.withColumns(place)
-                .repartitionByRange(*place, F.xxhash64(*rows.columns))
-                .sortWithinPartitions(*place)
+                self.layout.arrange(rows, in_ranges=bool(absorbed))
                 .write.partitionBy(MONTH)
                 .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
             )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,5 +86,6 @@ def latest(keys: Sequence[str]) -> Merge:
 
 def add_unseen(table: BatchTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add the rows, one per key, whose key no earlier batch has stored."""
-    with cached(rows):
+    # The first batch, often a whole backlog, has nothing to look up and uses its rows only once.
+    with cached(rows) if batch_id else nullcontext():
         table.add(unseen(rows, table.read(near=rows, before=batch_id), keys), batch_id)

@@ -17,6 +17,7 @@ class Work:
     """The plan of every query that ran, checkpoints and writes included, and the rows moved."""
 
     plans: list[str] = field(default_factory=list)
+    stages: int = 0
     rows_scanned: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
@@ -52,6 +53,8 @@ def recorded(spark: SparkSession, scratch: Path) -> Iterator[Work]:
         if "sparkPlanInfo" in event:
             work.plans.append(event["physicalPlanDescription"])
             scans.update(_scan_counters(event["sparkPlanInfo"]))
+        elif event["Event"] == "SparkListenerStageCompleted":
+            work.stages += 1
         elif "Task Metrics" in event:
             counters = event["Task Info"]["Accumulables"]
             work.rows_scanned += sum(int(c["Update"]) for c in counters if c["ID"] in scans)

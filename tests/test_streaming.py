@@ -11,7 +11,7 @@ from hydrospark.plans.network import Network
 from hydrospark.queries import check_sql
 from hydrospark.sources.batch_table import ROWS_PER_PAGE
 from hydrospark.streaming.jobs import JOBS, open_job
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.events import recorded
 from tests.faults import stop_within_batch
 from tests.made_up import awkward_tables, reading, write_network, write_table
@@ -123,3 +123,27 @@ def test_a_window_across_a_month_end_adds_up_readings_of_different_batches(spark
     assert feed.catch_up(files_per_batch=1).collect() == [
         ("A", datetime(2025, 1, 31, 23, 30), datetime(2025, 2, 1, 0, 30), 20.0, 2)
     ]
+
+
+def test_a_backlog_is_landed_without_a_second_cache_or_a_sampling_pass(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "reading_dedup", **awkward_tables())
+    with recorded(spark, tmp_path) as work:
+        feed.catch_up()
+    # The quarantine, both halves of the deduplication, and the write.
+    assert work.stages == 4
+
+
+def test_odd_readings_land_once_across_batches_and_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hydrospark.sources.batch_table.FAN_IN", 2)
+    time = datetime(2025, 1, 31, 12)
+    # The corrupted cells are made up for the test.
+    unusable = [reading(None, time, "1"), reading("", time, "1"), reading("A", "noon", "1")]
+    feed = Feed(spark, tmp_path, "reading_dedup")
+    for depths in (["0,2", "0.20", None, "x"], ["", "0,2", "0,0"], ["-0", "0,4", None]):
+        feed.deliver(rain_readings=2 * (unusable + [reading("A", time, mm) for mm in depths]))
+        landed = feed.catch_up()
+    expected = [("A", time, mm) for mm in (None, 0.0, 0.2, 0.4)]
+    assert_same_rows(landed, expected)
+    feed.deliver(rain_readings=[])
+    assert_same_rows(feed.catch_up(), expected)
+    assert feed.job.quarantine().count() == 6 * len(unusable)
