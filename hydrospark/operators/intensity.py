Stop reading a batch back in stream_heavy_rain_alerts

Symptom: stream_heavy_rain_alerts stored each batch's readings, then read them back, deduplicated them again and joined them to their own hours.
Evidence: On 14.0 million readings it read 17.0 million rows in 15 stages; the way back through the table shuffled 196 MB.
Fix: A batch is deduplicated once, cached while it is processed, and used for both the table and the windows. Only earlier batches are looked up. The join used to bring an hour's readings together, so the window sums now do that themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1169 -> 789 s, shuffle 5.50 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.67 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 148 -> 84 MB; at 6 GB of input CPU 5800 -> 3944 s, shuffle 35.98 -> 22.82 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 25.91 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 554 -> 369 MB; with hot keys, at 1 GB of input CPU 1090 -> 800 s, shuffle 4.80 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 148 -> 84 MB.

@@ -145,7 +145,8 @@ def sliding_totals(depths: DataFrame, length: timedelta, step: timedelta) -> Dat
     """Rain in windows of one length that start at every multiple of ``step`` on the clock.
 
     The windows that start in one slot of that length are summed side by side, so a reading is
-    copied to two slots rather than to each of its windows.
+    copied to two slots rather than to each of its windows. A slot's readings are brought together
+    before they are summed, as one reading is far narrower than a row of partial sums.
     """
     if length % step:
         raise ValueError(f"a window of {length} is not a whole number of steps of {step}")
@@ -161,6 +162,7 @@ def sliding_totals(depths: DataFrame, length: timedelta, step: timedelta) -> Dat
         depths.withColumn("step", slot_number(READING_TIME, step))
         .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
         .withColumn("offset", F.col("step") - F.col("slot") * steps)
+        .repartition(STATION, "slot")
         .groupBy(STATION, "slot")
         .agg(as_rows(map(window, range(steps))))
         .where(F.col("readings") > 0)

@@ -57,10 +57,11 @@ class HeavyRainAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stale = F.col("received_at") - F.col(READING_TIME) > interval(self.stale_after)
-        with cached(batch):
+        fresh = batch.where(~stale)
+        with cached(batch), cached(intensity.distinct_depths(fresh)) as added:
             self.too_late.add(batch.where(stale), batch_id)
-            self.readings.add(intensity.distinct_depths(batch.where(~stale)), batch_id)
-            depths = self._stored_around(batch.where(~stale))
+            self.readings.add(added, batch_id)
+            depths = self._stored_around(fresh, added, batch_id)
             alerts = (
                 intensity.sliding_totals(depths, self.WINDOW, self.STEP)
                 .where(F.col(DEPTH) >= self.heavy_mm)
@@ -75,13 +76,19 @@ class HeavyRainAlerts(StreamJob):
         """The wet readings that arrived too late to be used."""
         return self.too_late.read()
 
-    def _stored_around(self, fresh: DataFrame) -> DataFrame:
-        """The stored readings of the clock hours that can share a window with a fresh one."""
+    def _stored_around(self, fresh: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+        """The stored readings of the clock hours that can share a window with a fresh one.
+
+        Those that this batch ``added`` are at hand, so only earlier batches' are read.
+        """
+        if batch_id == 0:
+            return added
         hour = slot_number(READING_TIME, self.WINDOW)
         hours = fresh.select(STATION, F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
         near = hours.withColumn(READING_TIME, slot_start("hour", self.WINDOW))
-        stored = self.readings.read(near).withColumn("hour", hour)
-        return stored.join(hours.distinct(), [STATION, "hour"], "semi")
+        stored = self.readings.read(near, before=batch_id).withColumn("hour", hour)
+        earlier = stored.join(hours.distinct(), [STATION, "hour"], "semi").drop("hour")
+        return intensity.distinct_depths(earlier.unionByName(added))
 
 
 class LimitAlerts(StreamJob):

@@ -92,8 +92,8 @@ def test_one_line_costs_a_few_pages_however_large_its_month(spark, tmp_path, nam
     feed = Feed(spark, tmp_path, name, rain_readings=month)
     with recorded(spark, tmp_path) as backlog:
         feed.catch_up()
-    # Beyond one scan of the source, two jobs read back what they have just stored.
-    reads_back = name in ("heavy_rain_alerts", "station_status")
+    # Beyond one scan of the source, one job reads back what it has just stored.
+    reads_back = name == "station_status"
     assert len(month) <= backlog.rows_scanned < (1.1 + reads_back) * len(month)
 
     feed.deliver(rain_readings=[line(7, 15) | {"valormedida": "30,0"}])
@@ -147,3 +147,35 @@ def test_odd_readings_land_once_across_batches_and_a_merge(spark, tmp_path, monk
     feed.deliver(rain_readings=[])
     assert_same_rows(feed.catch_up(), expected)
     assert feed.job.quarantine().count() == 6 * len(unusable)
+
+
+def test_alerts_count_copies_once_within_and_across_batches(spark, tmp_path):
+    def at(minute):
+        return datetime(2025, 1, 1, 12, minute)
+
+    def line(minute, depth, station="A"):
+        return reading(station, at(minute), depth, received_at=at(minute))
+
+    stale = reading("A", at(20), "50")
+    # The corrupted cells are made up for the test.
+    unused = [line(0, "50", None), line(0, "50", ""), line(10, "x"), stale | {"received_at": None}]
+    feed = Feed(spark, tmp_path, "heavy_rain_alerts")
+    for lines, total in [
+        ([line(0, "9"), line(0, "12"), line(0, "12"), line(50, "8")], 20.0),
+        ([line(50, "9"), line(50, "10")], 22.0),
+        ([line(0, "1"), line(50, "11")], 23.0),
+        ([], 23.0),
+    ]:
+        feed.deliver(rain_readings=[*lines, *unused, stale, stale])
+        assert feed.catch_up().collect() == [("A", at(0), datetime(2025, 1, 1, 13), total, 2)]
+    assert feed.job.stale().count() == 8
+
+
+def test_copies_of_one_reading_are_folded_before_any_shuffle(spark, tmp_path):
+    time = datetime(2025, 1, 1, 12)
+    copies = 5000 * [reading("A", time, "25,0", received_at=time)]
+    feed = Feed(spark, tmp_path, "heavy_rain_alerts", rain_readings=copies)
+    with recorded(spark, tmp_path) as work:
+        alerts = feed.catch_up()
+    assert work.rows_shuffled < 10
+    assert alerts.select("rain_mm", "readings").collect() == 6 * [(25.0, 1)]
