Shuffle fewer rows for the joins of gold_fact_refresh

Symptom: gold_fact_refresh shuffled 453 MB for 0.09 GB of input.
Evidence: Three joins with the late data moved whole daily and gold months (116 MB) though few of their rows could match, and the days moved a second time (26 MB) between their window and the join with the samples.
Fix: Only rows that may share a station and month with a change enter those joins, picked by a broadcast of at most 2^20 hash buckets. Samples meet the days where the window left them, crowded stations apart; the revised stations are broadcast only if a count finds them few. daily_rainfall_upsert shares the merge.
Effect: at 1 GB of input CPU 1208 -> 1300 s, shuffle 4.91 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 238 MB; at 6 GB of input CPU 6331 -> 4860 s, shuffle 34.11 -> 25.88 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 14.87 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 155 MB; with hot keys, at 1 GB of input CPU 1466 -> 1334 s, shuffle 4.85 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.65 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 238 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import cached, materialize
@@ -12,6 +12,7 @@ from hydrospark.distributed.execution import cached, materialize
 MAX_BROADCAST_ROWS = 100_000
 MAX_GROUP_ROWS = 50_000
 MEMBERS_PER_SLICE = 32
+SIEVE_BUCKETS = 2**20
 
 
 def deal_out(df: DataFrame) -> DataFrame:
@@ -90,6 +91,20 @@ def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how:
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_listed_{key}")) for key in keys], how)
 
 
+def sieve(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows where they lie: those whose key may be listed, and those whose key surely is not.
+
+    Only the listed keys' hash buckets are broadcast, which are `SIEVE_BUCKETS` numbers at most.
+    Other keys can share a bucket, so the first part still needs an exact join.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), SIEVE_BUCKETS)
+    buckets = F.broadcast(listed.select(bucket.alias("_listed_bucket")).distinct())
+    matches = bucket == F.col("_listed_bucket")
+    return rows.join(buckets, matches, "semi"), rows.join(buckets, matches, "anti")
+
+
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Two nulls are equal.
 

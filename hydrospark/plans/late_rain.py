@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrospark.distributed.execution import materialize, run_together
+from hydrospark.distributed.joins import broadcast_if_small, sieve
 from hydrospark.operators import rainfall
-from hydrospark.operators.sample_rain import STATION_DATE
+from hydrospark.operators.sample_rain import STATION_DATE, quality_fact_by_station
 from hydrospark.plans.tables import BULLETIN_TOTALS, DAILY_REVISIONS, GOLD_FACT, SILVER_DAILY
 from hydrospark.schemas import (
     DAILY_MM,
@@ -19,7 +20,8 @@ from hydrospark.schemas import (
     STATION,
     STATION_DAY,
 )
-from hydrospark.sources.monthly_table import months_in
+from hydrospark.session import setting
+from hydrospark.sources.monthly_table import month_key, months_in
 from hydrospark.sources.warehouse import Warehouse
 
 _KEY = list(STATION_DAY)
@@ -40,7 +42,8 @@ def upsert_daily_rainfall(warehouse: Warehouse, bulletin_lines: DataFrame) -> Da
         earlier = warehouse.monthly(BULLETIN_TOTALS).read(months)
         rivals = incoming.unionByName(earlier.join(incoming, _KEY, "semi"))
 
-    known = daily.read(months).select(*_KEY, F.lit("updated").alias("action"))
+    nearby, _ = _near_and_far(daily.read(months), incoming, DAY)
+    known = nearby.select(*_KEY, F.lit("updated").alias("action"))
     winners = rainfall.newest_file_totals(rivals).join(known, _KEY, "left")
     file_day = [*_KEY, "received_at", "file_name"]
     run_together(
@@ -49,7 +52,12 @@ def upsert_daily_rainfall(warehouse: Warehouse, bulletin_lines: DataFrame) -> Da
         lambda: warehouse.replace_table(winners.fillna({"action": "inserted"}), DAILY_REVISIONS),
     )
     revisions = warehouse.read_table(DAILY_REVISIONS)
-    daily.update(months, lambda stored: rainfall.with_revisions(stored, revisions))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        near, far = _near_and_far(stored, revisions, DAY)
+        return far.unionByName(rainfall.with_revisions(near, revisions))
+
+    daily.update(months, revise)
     warehouse.refresh(SILVER_DAILY)
     return revisions
 
@@ -72,15 +80,16 @@ def refresh_gold(warehouse: Warehouse, revised: DataFrame | None = None) -> Data
     gold.recover()
     daily, samples = warehouse.read_table(SILVER_DAILY), gold.read().dropna(subset=STATION_DATE)
     if revised is not None:
-        stations = revised.select(STATION).distinct()
+        stations = broadcast_if_small(revised.select(STATION).distinct())
         daily, samples = (rows.join(stations, STATION, "semi") for rows in (daily, samples))
-    current = rainfall.rain_context(daily).withColumnRenamed(DAY, SAMPLE_DATE)
-    changes = materialize(
-        samples.select(SITE, *STATION_DATE, F.struct(*RAIN_CONTEXT).alias("old"))
-        .join(current, STATION_DATE, "left")
-        .select(SITE, *STATION_DATE, "old", F.struct(*RAIN_CONTEXT).alias("new"))
-        .where(F.col("old") != F.col("new"))
-    )
+    before = samples.select(SITE, *STATION_DATE, F.struct(*RAIN_CONTEXT).alias("old"))
+    # The days are grouped by station for their context, and need not move again for the join.
+    with setting(warehouse.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        changes = materialize(
+            quality_fact_by_station(before, daily)
+            .select(SITE, *STATION_DATE, "old", F.struct(*RAIN_CONTEXT).alias("new"))
+            .where(F.col("old") != F.col("new"))
+        )
 
     def revise(stored: DataFrame) -> DataFrame:
         new = F.col("new")
@@ -88,10 +97,19 @@ def refresh_gold(warehouse: Warehouse, revised: DataFrame | None = None) -> Data
             name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in RAIN_CONTEXT
         }
         patches = changes.select(*STATION_DATE, "new").distinct()
-        joined = stored.join(patches, STATION_DATE, "left")
-        return joined.withColumns(patched).select(*stored.columns)
+        near, far = _near_and_far(stored, changes, SAMPLE_DATE)
+        joined = near.join(patches, STATION_DATE, "left")
+        return far.unionByName(joined.withColumns(patched).select(*stored.columns))
 
     gold.update(months_in(changes, SAMPLE_DATE), revise)
     warehouse.refresh(GOLD_FACT)
     earlier = (F.col("old")[name].alias(f"old_{name}") for name in (DAILY_MM, DAYS_SINCE_RAIN))
     return changes.select(SITE, *STATION_DATE, "new.*", *earlier)
+
+
+def _near_and_far(stored: DataFrame, changed: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a station and month with a change, and those that do not.
+
+    Only the first need to be shuffled for a join with the changes.
+    """
+    return sieve(stored, changed, [F.col(STATION), month_key(day)])

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import re
 
-from hydrospark.operators import rainfall, sample_rain, versions
-from hydrospark.plans import medallion, tables
+import pytest
+from pyspark.sql import functions as F
+
+from hydrospark.distributed import joins
+from hydrospark.operators import cleaning, rainfall, sample_rain, versions
+from hydrospark.plans import late_rain, medallion, tables
 from hydrospark.plans.network import Network
 from hydrospark.queries import all_queries, check_sql
 from hydrospark.session import MAX_OPEN_FILES, setting
+from hydrospark.sources.bulletins import accepted_lines
 from hydrospark.sources.csv_files import read_readings
 from hydrospark.sources.snapshots import SnapshotStore
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.events import recorded
-from tests.made_up import reading, write_network
+from tests.made_up import reading, sample, write_network
 
 
 def test_versions_with_equal_checksums_are_still_compared_exactly(spark):
@@ -133,3 +138,59 @@ def test_the_quarantine_holds_no_lines_in_memory(spark, awkward_dir, tmp_path):
 def test_the_robust_fit_broadcasts_neither_samples_nor_days(spark, half_year_dir, tmp_path):
     work = work_of("robust_turbidity_fit", spark, half_year_dir, tmp_path)
     assert not broadcasts_station_days(work)
+
+
+def test_late_rain_joins_only_the_station_months_that_it_touches(spark, warehouse, tmp_path):
+    dates = [f"2025-{month:02}-{day}" for month in range(1, 13) for day in range(10, 29)]
+    days = [(str(n), day) for n in range(24) for day in dates]
+    lines = [reading(station, f"{day} 08:00:00", "1") for station, day in days]
+    samples = [sample(1, day, station) for station, day in days]
+    network = Network(spark, write_network(tmp_path, rain_readings=lines, water_samples=samples))
+    medallion.publish_layers(warehouse, network.raw("water_samples"), network.raw("rain_readings"))
+    late = [f"{n};2025-{n % 12 + 1:02}-10 08:00:00;5" for n in range(24)]
+    text = "\n".join(["nomeEstacao;datahora;valorMedida", *late])
+    delivered = spark.createDataFrame([("data_2.csv", text)], "file_name string, file_text string")
+    bulletin = accepted_lines(delivered.withColumn("received_at", F.expr("TIMESTAMP_NTZ '2026'")))
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with recorded(spark, tmp_path) as merge:
+            revised = late_rain.upsert_daily_rainfall(warehouse, bulletin)
+        with recorded(spark, tmp_path) as refresh:
+            assert late_rain.refresh_gold(warehouse, revised).count() == len(late)
+    # The merge moves a day once, to write it. The refresh moves a day and its sample once each to
+    # compare them, and the sample again to write it.
+    assert merge.rows_shuffled < 1.3 * len(days)
+    assert refresh.rows_shuffled < 3.3 * len(days)
+
+
+@pytest.mark.parametrize("buckets", [3, joins.SIEVE_BUCKETS])
+def test_late_rain_keeps_null_keys_and_repeats_whichever_buckets_they_share(
+    awkward, warehouse, monkeypatch, buckets
+):
+    monkeypatch.setattr(joins, "SIEVE_BUCKETS", buckets)
+    medallion.publish_layers(warehouse, awkward.raw("water_samples"), awkward.raw("rain_readings"))
+    lines = accepted_lines(awkward.raw("rain_bulletins"))
+    revised = late_rain.upsert_daily_rainfall(warehouse, lines)
+    changes = late_rain.refresh_gold(warehouse, revised)
+    assert assert_matches_sql(changes, awkward.folder, check_sql("gold_fact_refresh"))
+    daily = warehouse.read_table(tables.SILVER_DAILY)
+    assert_same_rows(daily, rainfall.with_revisions(awkward.daily(), revised))
+    rebuilt = sample_rain.quality_fact(warehouse.read_table(tables.SILVER_SAMPLES), daily)
+    assert_same_rows(warehouse.read_table(tables.GOLD_FACT), rebuilt)
+
+
+def test_late_rain_takes_an_empty_delivery_and_a_name_in_another_encoding(
+    spark, warehouse, tmp_path
+):
+    lines, samples = [reading("Sé", "2025-03-01 08:00:00", "5")], [sample(1, "2025-03-01", "Sé")]
+    network = Network(spark, write_network(tmp_path, rain_readings=lines, water_samples=samples))
+    in_latin1 = F.encode("nomeestacao", "ISO-8859-1").cast("string")
+    sheets = network.raw("water_samples").withColumn("nomeestacao", in_latin1)
+    late = network.raw("rain_readings").withColumns(
+        {"nomeestacao": in_latin1, "file_name": F.col("source_file")}
+    )
+    medallion.publish_layers(warehouse, sheets, late.limit(0))
+    for delivered, expected in [(late.limit(0), []), (late, [(5.0,)])]:
+        revised = late_rain.upsert_daily_rainfall(warehouse, cleaning.typed_readings(delivered))
+        changes = late_rain.refresh_gold(warehouse, revised)
+        assert changes.select("precipitacao_mm").collect() == expected
